@@ -6,7 +6,7 @@ point and range lookups on zones, and the calendar rollup of orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geomart.functions.dates import date_parts
@@ -44,3 +44,125 @@ FROM t GROUP BY GROUPING SETS ((y, m, d), (y, m), (y))
 UNION ALL
 SELECT NULL, NULL, NULL, 7, COUNT(order_id) FROM t
 """
+
+
+def _count_rows(df: DataFrame, label: str, label_col: str, count_col: str) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias(count_col)).select(F.lit(label).alias(label_col), count_col)
+
+
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of sellers, customers, products and order_headers as given."""
+    names = ("sellers", "customers", "products", "order_headers")
+    frames = [_count_rows(read_table(spark, data_dir, n), n, "table_name", "row_count") for n in names]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+TABLE_COUNTS_SQL = """
+SELECT 'sellers' AS table_name, count(*) AS row_count FROM sellers
+UNION ALL SELECT 'customers', count(*) FROM customers
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'order_headers', count(*) FROM order_headers
+"""
+
+
+def filtered_counts(spark: SparkSession, data_dir: str, max_weight: int = 100,
+                    max_zone: int = 1050) -> DataFrame:
+    """Light products and sellers in low zones: the two filters of the three-table join."""
+    products = read_table(spark, data_dir, "products").where(F.col("product_weight_g") < max_weight)
+    sellers = read_table(spark, data_dir, "sellers").where(F.col("seller_zip_code_prefix") < max_zone)
+    return (_count_rows(products, f"products_under_{max_weight}g", "measure", "row_count")
+            .unionByName(_count_rows(sellers, f"sellers_zone_under_{max_zone}", "measure", "row_count")))
+
+
+FILTERED_COUNTS_SQL = """
+SELECT 'products_under_100g' AS measure, count(*) AS row_count FROM products WHERE product_weight_g < 100
+UNION ALL SELECT 'sellers_zone_under_1050', count(*) FROM sellers WHERE seller_zip_code_prefix < 1050
+"""
+
+
+def customer_zip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest, mean and largest customer zone, and the number of customer rows."""
+    zone = F.col("customer_zip_code_prefix")
+    return read_table(spark, data_dir, "customers").agg(
+        F.min(zone).alias("min_zip"), F.avg(zone).alias("avg_zip"),
+        F.max(zone).alias("max_zip"), F.count(F.lit(1)).alias("rows"))
+
+
+CUSTOMER_ZIP_PROFILE_SQL = """
+SELECT min(customer_zip_code_prefix) AS min_zip, avg(customer_zip_code_prefix) AS avg_zip,
+       max(customer_zip_code_prefix) AS max_zip, count(*) AS rows
+FROM customers
+"""
+
+
+def customers_in_zone(spark: SparkSession, data_dir: str, zone: int = 1310) -> DataFrame:
+    """Point lookup: every customer row of one zone (the filter reaches the Parquet scan)."""
+    return read_table(spark, data_dir, "customers").where(F.col("customer_zip_code_prefix") == F.lit(zone))
+
+
+CUSTOMERS_IN_ZONE_SQL = "SELECT * FROM customers WHERE customer_zip_code_prefix = 1310"
+
+
+def customers_below_zone(spark: SparkSession, data_dir: str, bound: int = 1500) -> DataFrame:
+    """Range lookup: ids of customers whose zone is strictly below ``bound``."""
+    return (read_table(spark, data_dir, "customers")
+            .where(F.col("customer_zip_code_prefix") < F.lit(bound))
+            .select("customer_id", "customer_unique_id"))
+
+
+CUSTOMERS_BELOW_ZONE_SQL = """
+SELECT customer_id, customer_unique_id FROM customers WHERE customer_zip_code_prefix < 1500
+"""
+
+
+def orders_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` orders under an explicit total order (purchase time, id, then
+    the other columns; NULLs last). Planned as a per-task top-n, then a merge."""
+    orders = read_table(spark, data_dir, "order_headers")
+    first = ["order_purchase_timestamp", "order_id"]
+    rest = [c for c in orders.columns if c not in first]
+    return orders.orderBy(*[F.col(c).asc_nulls_last() for c in first + rest]).limit(n)
+
+
+ORDERS_PREVIEW_SQL = """
+SELECT * FROM order_headers
+ORDER BY order_purchase_timestamp NULLS LAST, order_id NULLS LAST, customer_id NULLS LAST,
+         order_status NULLS LAST, order_approved_at NULLS LAST, order_delivered_carrier_date NULLS LAST,
+         order_delivered_customer_date NULLS LAST, order_estimated_delivery_date NULLS LAST
+LIMIT 5
+"""
+
+
+def keep_first_orders(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """Cut orders down to the first ``n`` rows in load order.
+
+    Order headers carry no load-order column, so the Parquet row position
+    (file, then row index within the file) stands for it. Rows are numbered with
+    the range-split dense numbering, so a large ``n`` needs no single-task sort.
+    """
+    from geomart.operators.identity import with_position
+    orders = read_table(spark, data_dir, "order_headers")
+    cols = orders.columns
+    ordered = orders.select("*", F.col("_metadata.file_path").alias("_file"),
+                            F.col("_metadata.row_index").alias("_row"))
+    # Files are ranked by name (one row per file, a small table), then each row's
+    # load position is (file rank, row index within the file).
+    file_rank = (ordered.select("_file").distinct()
+                 .withColumn("_file_rank", F.row_number().over(Window.orderBy("_file")) - 1))
+    ordered = ordered.join(file_rank, "_file")
+    load = F.col("_file_rank").cast("bigint") * F.lit(1 << 40) + F.col("_row")
+    numbered = with_position(ordered.withColumn("_load", load), "_load", "_pos")
+    return numbered.where(F.col("_pos") <= n).select(*cols)
+
+
+def approx_distinct_buyers_by_state(spark: SparkSession, data_dir: str,
+                                    relative_error: float = 0.01) -> DataFrame:
+    """Approximate distinct persons per buyer state (HyperLogLog++ sketches merged
+    across tasks; memory per state is fixed whatever the number of customers)."""
+    customers = read_table(spark, data_dir, "customers")
+    return customers.groupBy("customer_state").agg(
+        F.approx_count_distinct("customer_unique_id", rsd=relative_error)
+        .cast("double").alias("approx_persons"))

@@ -51,12 +51,12 @@ def _norm(v):
         return ("ts", v.isoformat())
     if isinstance(v, datetime.date):
         return ("date", v.isoformat())
-    if isinstance(v, (list, tuple)):
-        return ("list", tuple(_norm(x) for x in v))
-    if isinstance(v, dict):
-        return ("dict", tuple(sorted((k, _norm(x)) for k, x in v.items())))
     if hasattr(v, "asDict"):
         return _norm(v.asDict())
+    if isinstance(v, dict):
+        return ("list", tuple(_norm(x) for _, x in sorted(v.items())))
+    if isinstance(v, (list, tuple)):
+        return ("list", tuple(_norm(x) for x in v))
     return ("str", str(v))
 
 
