@@ -12,11 +12,11 @@ The cleaning follows the source's load script, re-planned as Spark jobs:
    product and order, payments and reviews by order. Products are never
    pruned, and a NULL child key is never removed.
 
-``clean_tables`` builds this lazily, so an analytical job that needs only
-orders and customers reads and shuffles only those. ``clean_model`` runs it
-end to end: it writes all tables into one fresh version folder, audits the
-written tables against all fourteen keys, and publishes the version only when
-every count is zero.
+``clean_tables`` builds this lazily. ``publish_clean_model`` runs it end to
+end: it writes all tables into one fresh version folder, audits the written
+tables against all fourteen keys, and publishes the version only when every
+count is zero. Analytical jobs read a published version (``cleaned_model``),
+as a data team would: clean once, query many times.
 """
 
 from __future__ import annotations
@@ -92,9 +92,31 @@ def clean_tables(typed: dict[str, DataFrame]) -> CleanModel:
     return CleanModel({name: t[name] for name in MODEL_TABLES}, quarantine)
 
 
-def cleaned_model(spark: SparkSession, data_dir: str) -> CleanModel:
-    """The cleaned model built lazily from the raw tables in ``data_dir``."""
-    return clean_tables(typed_tables(read_tables(spark, data_dir)))
+# Published cleaned-model versions of this process, by session and input fingerprint.
+_PUBLISHED: dict[tuple, str] = {}
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, names=MODEL_TABLES) -> tuple:
+    """Path, size and modification time of every raw input file (listing only)."""
+    from geomart.sources.tables import table_path
+    files = (spark.read.format("binaryFile").load([table_path(data_dir, n) for n in names])
+             .select("path", "length", "modificationTime").collect())
+    return tuple(sorted((r.path, r.length, str(r.modificationTime)) for r in files))
+
+
+def cleaned_model(spark: SparkSession, data_dir: str, reuse: bool = True) -> CleanModel:
+    """The cleaned model of the raw tables in ``data_dir``, read from a published version.
+
+    The first call in a session cleans, audits and publishes the model (see
+    ``publish_clean_model``); later calls over unchanged inputs read the same
+    published Parquet tables, so analytical jobs do not repeat the cleaning.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), input_fingerprint(spark, data_dir))
+    version = _PUBLISHED.get(key) if reuse else None
+    if version is None:
+        version = publish_clean_model(spark, data_dir)
+        _PUBLISHED[key] = version
+    return CleanModel({name: spark.read.parquet(f"{version}/{name}") for name in MODEL_TABLES})
 
 
 def cleaned_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,42 +181,52 @@ class ModelAuditError(RuntimeError):
     """Raised when the cleaned model breaks a declared key; nothing is published."""
 
 
-def clean_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The load script end to end: raw tables to a keyed, orphan-free, audited model.
-
-    Writes the nine cleaned tables and the quarantined rows (with their table
-    name) into one new version folder, audits the written tables against all
-    fourteen declared keys, and publishes the version with a commit marker only
-    if every count is zero. A stopped or failed run leaves an unpublished
-    folder that no reader uses; a rerun writes a new complete version. The raw
-    tables are only read.
+def publish_clean_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Clean, write, audit and publish the model; returns the version folder.
 
-    Returns one row per table: ``raw_rows``, ``quarantined_rows`` and
-    ``clean_rows``.
+    The nine cleaned tables and the quarantined rows (with their table name)
+    go into one new version folder. The written tables are audited against all
+    fourteen declared keys, and only when every count is zero is the version
+    published with a commit marker. A stopped or failed run leaves an
+    unpublished folder that no reader uses; a rerun writes a new complete
+    version. The raw tables are only read.
     """
     from geomart.plans.integrity import audit_counts
 
     version = out_dir or new_work_dir(spark, "clean_model")
-    raw = read_tables(spark, data_dir)
-    model = clean_tables(typed_tables(raw))
+    model = clean_tables(typed_tables(read_tables(spark, data_dir)))
     for name in MODEL_TABLES:
         write_parquet(model.tables[name], f"{version}/{name}")
     for name, rows in model.quarantine.items():
-        write_parquet(rows.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*rows.columns)).alias("row")),
+        write_parquet(rows.select(F.lit(name).alias("table_name"),
+                                  F.to_json(F.struct(*rows.columns)).alias("row")),
                       f"{version}/quarantine/{name}")
     written = {name: spark.read.parquet(f"{version}/{name}") for name in MODEL_TABLES}
     broken = [(r.constraint_name, r.violations) for r in audit_counts(written).collect()
               if r.violations]
     if broken:
         raise ModelAuditError(f"cleaned model breaks keys {broken}; version {version} not published")
-    write_commit_marker(spark, version, {"tables": list(MODEL_TABLES)})
+    write_commit_marker(spark, version, {"tables": list(MODEL_TABLES), "source": data_dir})
+    return version
+
+
+def clean_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The load script end to end: raw tables to a keyed, orphan-free, audited model.
+
+    Publishes a new version (``publish_clean_model``) and returns one row per
+    table: ``raw_rows``, ``quarantined_rows`` and ``clean_rows``.
+    """
+    version = publish_clean_model(spark, data_dir, out_dir)
+    _PUBLISHED[(spark.sparkContext.applicationId, data_dir.rstrip("/"),
+                input_fingerprint(spark, data_dir))] = version
+    raw = read_tables(spark, data_dir)
     measures = []
     for name in MODEL_TABLES:
         measures.append(_count_as(raw[name], name, "raw_rows"))
-        if name in model.quarantine:
+        if name in ENTITY_KEYS:
             measures.append(_count_as(spark.read.parquet(f"{version}/quarantine/{name}"),
                                       name, "quarantined_rows"))
-        measures.append(_count_as(written[name], name, "clean_rows"))
+        measures.append(_count_as(spark.read.parquet(f"{version}/{name}"), name, "clean_rows"))
     long = measures[0]
     for m in measures[1:]:
         long = long.unionByName(m)
