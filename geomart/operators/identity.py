@@ -38,12 +38,15 @@ def _range_bounds(df: DataFrame, order_col: str, rows_per_range: int) -> list[fl
 
 
 def with_position(df: DataFrame, order_col: str, out_col: str, keys: list[str] | None = None,
-                  rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+                  rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+                  tiebreak: list[str] | None = None) -> DataFrame:
     """Add ``out_col``: the 1-based position of each row within its ``keys`` group
-    (the whole table when ``keys`` is empty) ordered by ``order_col``.
+    (the whole table when ``keys`` is empty) ordered by ``order_col``, then by
+    the ``tiebreak`` columns.
 
-    Positions are dense and independent of file or partition layout as long as
-    ``order_col`` is unique within a group. NULL keys form one group.
+    ``order_col`` must be numeric; it decides the ranges. Positions are dense
+    and independent of file or partition layout as long as the ordering is
+    unique within a group. NULL keys form one group.
     """
     keys = list(keys or [])
     bounds = _range_bounds(df, order_col, rows_per_range)
@@ -69,7 +72,7 @@ def with_position(df: DataFrame, order_col: str, out_col: str, keys: list[str] |
     else:
         # At most MAX_RANGES rows: a proven bound, so the offsets are broadcast.
         joined = ranged.join(F.broadcast(offsets), on="_range", how="inner")
-    in_range = Window.partitionBy(*keys, "_range").orderBy(order_col)
+    in_range = Window.partitionBy(*keys, "_range").orderBy(order_col, *(tiebreak or []))
     return (joined.withColumn(out_col, (F.row_number().over(in_range) + F.col("_offset")).cast("bigint"))
             .drop("_range_key", "_range", "_offset"))
 
