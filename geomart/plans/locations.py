@@ -364,10 +364,11 @@ ZIP_PAIR_DISTANCES_SQL = """
 WITH z AS (SELECT min(geolocation_zip_code_prefix) AS lo, max(geolocation_zip_code_prefix) AS hi FROM geolocation),
 a AS (SELECT g.* FROM geolocation g, z WHERE g.geolocation_zip_code_prefix = z.lo),
 b AS (SELECT g.* FROM geolocation g, z WHERE g.geolocation_zip_code_prefix = z.hi)
-SELECT a.load_seq AS load_seq_a, b.load_seq AS load_seq_b,
-       2 * 6371008.7714 * asin(sqrt(least(1.0,
-           pow(sin(radians(b.geolocation_lat - a.geolocation_lat) / 2), 2)
-           + cos(radians(a.geolocation_lat)) * cos(radians(b.geolocation_lat))
-             * pow(sin(radians(b.geolocation_lng - a.geolocation_lng) / 2), 2)))) / 1000 AS distance_km
-FROM a, b
+SELECT load_seq_a, load_seq_b,
+       2 * 6371008.7714 * asin(sqrt(CASE WHEN h > 1 THEN 1.0 ELSE h END)) / 1000 AS distance_km
+FROM (SELECT a.load_seq AS load_seq_a, b.load_seq AS load_seq_b,
+             pow(sin(radians(b.geolocation_lat - a.geolocation_lat) / 2), 2)
+             + cos(radians(a.geolocation_lat)) * cos(radians(b.geolocation_lat))
+               * pow(sin(radians(b.geolocation_lng - a.geolocation_lng) / 2), 2) AS h
+      FROM a, b)
 """
