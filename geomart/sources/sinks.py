@@ -21,16 +21,21 @@ class UnsafeWriteError(ValueError):
     """Raised when a write would replace data the job itself reads."""
 
 
-def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    return p[len("file:"):] if p.startswith("file:") else p
+def normalize_path(path: str) -> str:
+    """A path without a local-file scheme or trailing slash, for comparisons."""
+    p = path
+    if p.startswith("file://"):
+        p = p[len("file://"):]
+    elif p.startswith("file:"):
+        p = p[len("file:"):]
+    return p.rstrip("/")
 
 
 def assert_not_reading(df: DataFrame, target: str) -> None:
     """Refuse ``target`` if it is, contains or lies inside any input of ``df``."""
-    t = _norm(target)
+    t = normalize_path(target)
     for f in df.inputFiles():
-        src = _norm(f)
+        src = normalize_path(f)
         if src == t or src.startswith(t + "/") or t.startswith(src + "/"):
             raise UnsafeWriteError(f"refusing to write to {target}: the job reads {f}")
 
