@@ -32,11 +32,13 @@ def normalize_path(path: str) -> str:
 
 
 def assert_not_reading(df: DataFrame, target: str) -> None:
-    """Refuse ``target`` if it is, contains or lies inside any input of ``df``."""
+    """Refuse ``target`` if it holds any input file of ``df`` or lies inside a
+    folder that does (writing there would replace or corrupt the input)."""
     t = normalize_path(target)
     for f in df.inputFiles():
         src = normalize_path(f)
-        if src == t or src.startswith(t + "/") or t.startswith(src + "/"):
+        folder = src.rsplit("/", 1)[0]
+        if src == t or src.startswith(t + "/") or t == folder or t.startswith(folder + "/"):
             raise UnsafeWriteError(f"refusing to write to {target}: the job reads {f}")
 
 
