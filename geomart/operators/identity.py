@@ -50,14 +50,15 @@ def with_position(df: DataFrame, order_col: str, out_col: str, keys: list[str] |
     """
     keys = list(keys or [])
     bounds = _range_bounds(df, order_col, rows_per_range)
+    if not bounds:
+        # Small enough for one range: number each group directly.
+        w = Window.partitionBy(*keys).orderBy(order_col, *(tiebreak or []))
+        return df.withColumn(out_col, F.row_number().over(w).cast("bigint"))
     ordered = df.withColumn("_range_key", F.coalesce(F.col(order_col).cast("double"),
                                                      F.lit(float("-inf"))))
-    if bounds:
-        splits = [float("-inf")] + bounds + [float("inf")]
-        ranged = Bucketizer(splits=splits, inputCol="_range_key", outputCol="_range",
-                            handleInvalid="keep").transform(ordered)
-    else:
-        ranged = ordered.withColumn("_range", F.lit(0.0))
+    splits = [float("-inf")] + bounds + [float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol="_range_key", outputCol="_range",
+                        handleInvalid="keep").transform(ordered)
     counts = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_range_rows"))
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_range",
