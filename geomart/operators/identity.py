@@ -78,15 +78,29 @@ def with_position(df: DataFrame, order_col: str, out_col: str, keys: list[str] |
             .drop("_range_key", "_range", "_offset"))
 
 
-def keep_first(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+def keep_first(df: DataFrame, keys: list[str], order_col: str, bounded_groups: bool = False) -> DataFrame:
     """Per ``keys`` group, the whole row with the smallest ``order_col``.
 
-    Runs as one hash aggregate of ``min(struct(order_col, ...))``: partial
-    aggregation keeps only one candidate per group per task before the shuffle,
-    so a group holding a large share of the rows costs no more than any other.
-    Unlike ``dropDuplicates`` the survivor is defined, not arbitrary.
+    Unlike ``dropDuplicates`` the survivor is defined, not arbitrary, and no
+    window is used, so a group holding a large share of the rows costs no
+    more than any other.
+
+    * ``bounded_groups``: the number of groups has a proven bound (zones, for
+      example). The smallest ``order_col`` per group is a hash aggregate with
+      partial aggregation, and the rows carrying it are picked by a broadcast
+      join against that small table; no row is sorted.
+    * otherwise: one aggregate of ``min(struct(order_col, ...))``, partially
+      aggregated in every task before a single shuffle.
     """
     rest = [c for c in df.columns if c not in keys and c != order_col]
+    if bounded_groups:
+        firsts = df.groupBy(*keys).agg(F.min(order_col).alias("_first_order"))
+        cond = [df[k].eqNullSafe(firsts[k]) for k in keys] + [df[order_col] == firsts["_first_order"]]
+        picked = df.join(F.broadcast(firsts), cond, "left_semi")
+        if not rest:
+            return picked.select(*df.columns)
+        # Ties on the ordering column (not expected) are broken by the other columns.
+        df = picked
     first = F.min(F.struct(F.col(order_col).alias(order_col), *[F.col(c) for c in rest]))
     return (df.groupBy(*keys).agg(first.alias("_first"))
             .select(*[F.col(c) for c in keys], *[F.col(f"_first.{c}").alias(c)

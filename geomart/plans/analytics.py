@@ -322,6 +322,47 @@ WHERE cs.seller_zip_code_prefix < 1550 AND cp.product_weight_g < 100
 """
 
 
+def light_product_sellers_reordered(spark: SparkSession, data_dir: str, max_zone: int = 1550,
+                                    max_weight: int = 100) -> DataFrame:
+    """The three-table join written sellers first: the same bag of rows as
+    ``light_product_sellers`` whatever the order the tables are listed in."""
+    m = cleaned_model(spark, data_dir).tables
+    sellers = m["sellers"].where(F.col("seller_zip_code_prefix") < max_zone).select("seller_id")
+    products = m["products"].where(F.col("product_weight_g") < max_weight).select("product_id")
+    return (sellers.join(m["order_items"].select("seller_id", "product_id"), "seller_id")
+            .join(products, "product_id").select("seller_id"))
+
+
+def seller_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: delivered orders it took part in, how many arrived after the
+    estimate, the late share and the mean delivery days, to rank sellers."""
+    m = cleaned_model(spark, data_dir).tables
+    orders = _delivered_orders(m["order_headers"]).select(
+        "order_id", (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("late"),
+        days_between("order_delivered_customer_date", "order_purchase_timestamp").alias("days"))
+    seller_orders = (m["order_items"].where(F.col("seller_id").isNotNull())
+                     .select("seller_id", "order_id").distinct().join(orders, "order_id"))
+    return (seller_orders.groupBy("seller_id")
+            .agg(F.count(F.lit(1)).alias("delivered_orders"),
+                 F.count(F.when(F.col("late"), 1)).alias("late_orders"),
+                 F.avg("days").alias("avg_delivery_days"))
+            .select("seller_id", "delivered_orders", "late_orders",
+                    (F.col("late_orders") / F.col("delivered_orders")).alias("late_share"),
+                    "avg_delivery_days"))
+
+
+SELLER_DELIVERY_PERFORMANCE_SQL = CLEANED_MODEL_CTE + """
+, so AS (SELECT DISTINCT seller_id, order_id FROM ci WHERE seller_id IS NOT NULL)
+SELECT seller_id, count(*) AS delivered_orders,
+       count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date) AS late_orders,
+       (count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date)) / count(*) AS late_share,
+       avg(order_delivered_customer_date - order_purchase_timestamp) AS avg_delivery_days
+FROM so JOIN co USING (order_id)
+WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL AND customer_id IS NOT NULL
+GROUP BY seller_id
+"""
+
+
 def approx_price_quantiles_by_category(spark: SparkSession, data_dir: str,
                                        accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of item price per category.

@@ -63,7 +63,7 @@ def split_conflicting_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFram
 
 def located_zones(geolocation: DataFrame) -> DataFrame:
     """The located-zone table: the first-loaded row of every zone."""
-    return keep_first(geolocation, [ZONE], "load_seq")
+    return keep_first(geolocation, [ZONE], "load_seq", bounded_groups=True)
 
 
 def clean_tables(typed: dict[str, DataFrame]) -> CleanModel:

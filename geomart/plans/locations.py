@@ -61,7 +61,7 @@ FROM geolocation
 def located_zone_table(geo: DataFrame) -> DataFrame:
     """First-loaded row of every zone with its dense load-order id."""
     numbered = with_position(geo.select(*LOCATION_COLUMNS), "load_seq", "id")
-    first = keep_first(numbered, [ZONE], "load_seq")
+    first = keep_first(numbered, [ZONE], "load_seq", bounded_groups=True)
     return first.select(ZONE, "load_seq", "id", "geolocation_lat", "geolocation_lng",
                         "geolocation_city", "geolocation_state")
 
@@ -92,7 +92,7 @@ def dedup_reconciliation(spark: SparkSession, data_dir: str, zone: int | None =
     if zone is not None:
         geo = geo.where(F.col(ZONE) == F.lit(zone))
     raw = geo.groupBy(ZONE).agg(F.count(F.lit(1)).alias("raw_rows"))
-    kept = (keep_first(geo.select(*LOCATION_COLUMNS), [ZONE], "load_seq")
+    kept = (keep_first(geo.select(*LOCATION_COLUMNS), [ZONE], "load_seq", bounded_groups=True)
             .groupBy(ZONE).agg(F.count(F.lit(1)).alias("kept_rows")))
     return (raw.join(kept, ZONE, "left")
             .select(ZONE, "raw_rows", F.coalesce("kept_rows", F.lit(0)).cast("bigint").alias("kept_rows"))
@@ -123,7 +123,7 @@ def merge_new_zones(spark: SparkSession, table_path: str, extract: DataFrame) ->
     Returns the number of inserted rows.
     """
     current = spark.read.parquet(table_path)
-    inserts = (keep_first(extract.select(*current.columns), [ZONE], "load_seq")
+    inserts = (keep_first(extract.select(*current.columns), [ZONE], "load_seq", bounded_groups=True)
                .join(current.select(ZONE), ZONE, "left_anti")
                .select(*current.columns)).checkpoint()
     added = inserts.count()
@@ -140,7 +140,7 @@ def merge_new_geolocation(spark: SparkSession, data_dir: str, cut: int | None =
                                        "geolocation_city", "geolocation_state")
     cut = _half_cut(geo) if cut is None else cut
     path = out_dir or new_work_dir(spark, "located_zones_merge")
-    write_parquet(keep_first(geo.where(F.col("load_seq") <= cut), [ZONE], "load_seq"), path)
+    write_parquet(keep_first(geo.where(F.col("load_seq") <= cut), [ZONE], "load_seq", bounded_groups=True), path)
     merge_new_zones(spark, path, geo.where(F.col("load_seq") > cut))
     return spark.read.parquet(path)
 

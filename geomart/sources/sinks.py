@@ -63,3 +63,31 @@ def is_committed(spark: SparkSession, version_dir: str) -> bool:
         return spark.read.text(f"{version_dir.rstrip('/')}/{COMMIT_MARKER}").count() == 1
     except Exception:
         return False
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """``DROP TABLE IF EXISTS`` then rebuild: overwrite ``path`` with ``df``.
+
+    Refused when ``df`` reads ``path`` (Spark would delete the input first).
+    """
+    write_parquet(df, path, partition_by, mode="overwrite")
+
+
+def clone_empty(df: DataFrame, path: str) -> None:
+    """``SELECT * INTO t2 FROM t WHERE 1 = 0``: a table with ``df``'s columns and no rows."""
+    write_parquet(df.limit(0), path)
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """``INSERT INTO t2 SELECT * FROM t``: append by position, repeats kept.
+
+    The target's columns decide the names; ``df`` must have as many columns.
+    """
+    spark = df.sparkSession
+    target = spark.read.parquet(path)
+    if len(target.columns) != len(df.columns):
+        raise ValueError(f"{path} has {len(target.columns)} columns, the rows have {len(df.columns)}")
+    assert_not_reading(df, path)
+    aligned = df.select(*[df[c].cast(t.dataType).alias(t.name)
+                          for c, t in zip(df.columns, target.schema.fields)])
+    aligned.write.mode("append").parquet(path)

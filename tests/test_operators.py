@@ -49,8 +49,11 @@ def test_positions_are_dense_across_ranges_and_groups(spark, partitions):
 def test_keep_first_keeps_whole_first_row(spark):
     df = spark.createDataFrame([(5, 1, "b"), (2, 1, "a"), (9, 2, "c"), (3, None, "n"), (1, None, "m")],
                                "seq long, zip int, city string")
-    out = sorted((tuple(r) for r in keep_first(df, ["zip"], "seq").collect()), key=lambda t: t[0])
-    assert out == [(1, None, "m"), (2, 1, "a"), (9, 2, "c")]
+    for bounded in (False, True):
+        out = sorted((tuple(r) for r in keep_first(df, ["zip"], "seq", bounded).collect()), key=lambda t: t[0])
+        assert out == [(1, None, "m"), (2, 1, "a"), (9, 2, "c")]
+    ties = spark.createDataFrame([(1, 1, "b"), (1, 1, "a"), (1, 1, "a")], "seq long, zip int, city string")
+    assert [tuple(r) for r in keep_first(ties, ["zip"], "seq", True).collect()] == [(1, 1, "a")]
 
 
 @pytest.mark.parametrize("a,b,km", [
