@@ -47,15 +47,23 @@ def typed_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: conform(df, name) for name, df in raw.items() if name in SCHEMAS}
 
 
-def split_conflicting_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split distinct rows into (kept, quarantined) by whether ``key`` is shared.
+def key_versions(df: DataFrame, key: str) -> DataFrame:
+    """Distinct rows with ``_versions``: how many different rows share their ``key``.
 
     The input is hash-partitioned on the key once; collapsing identical rows and
     counting the versions of each key both reuse that partitioning, so the table
     is shuffled a single time.
     """
-    versions = (df.repartition(key).dropDuplicates()
-                .withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key))))
+    return (df.repartition(key).dropDuplicates()
+            .withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key))))
+
+
+def split_conflicting_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split distinct rows into (kept, quarantined) by whether ``key`` is shared."""
+    return _split_versions(key_versions(df, key))
+
+
+def _split_versions(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
     kept = versions.where(F.col("_versions") == 1).drop("_versions")
     quarantined = versions.where(F.col("_versions") > 1).drop("_versions")
     return kept, quarantined
@@ -66,29 +74,46 @@ def located_zones(geolocation: DataFrame) -> DataFrame:
     return keep_first(geolocation, [ZONE], "load_seq", bounded_groups=True)
 
 
-def clean_tables(typed: dict[str, DataFrame]) -> CleanModel:
-    """The cleaned model, lazily, from conformed raw tables."""
+def _no_stage(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
+def clean_tables(typed: dict[str, DataFrame], stage=_no_stage) -> CleanModel:
+    """The cleaned model from conformed raw tables.
+
+    ``stage(name, df)`` is applied to every intermediate and final table as it
+    is produced, parents before children. The default keeps everything lazy;
+    ``publish_clean_model`` writes each table and continues from the written
+    copy, so no table is computed twice and every child is built from its
+    already-cleaned parents.
+    """
     kept, quarantine = {}, {}
     for name, key in ENTITY_KEYS.items():
         if name in typed:
-            kept[name], quarantine[name] = split_conflicting_keys(typed[name], key)
+            versions = stage(f"_staging/{name}_versions", key_versions(typed[name], key))
+            kept[name], quarantine[name] = _split_versions(versions)
     t = {}
-    geo = located_zones(typed["geolocation"])
+    geo = stage("geolocation", located_zones(typed["geolocation"]))
     t["geolocation"] = geo
-    t["sellers"] = keep_referenced(kept["sellers"], "seller_zip_code_prefix", geo, ZONE, parent_unique=True)
-    t["customers"] = keep_referenced(kept["customers"], "customer_zip_code_prefix", geo, ZONE, parent_unique=True)
-    t["products"] = kept["products"]
-    t["product_category_name_translation"] = typed["product_category_name_translation"].dropDuplicates()
-    t["order_headers"] = keep_referenced(kept["order_headers"], "customer_id",
-                                         t["customers"], "customer_id", parent_unique=True)
+    t["sellers"] = stage("sellers", keep_referenced(kept["sellers"], "seller_zip_code_prefix", geo, ZONE,
+                                                    parent_unique=True))
+    t["customers"] = stage("customers", keep_referenced(kept["customers"], "customer_zip_code_prefix", geo,
+                                                        ZONE, parent_unique=True))
+    t["products"] = stage("products", kept["products"])
+    t["product_category_name_translation"] = stage(
+        "product_category_name_translation", typed["product_category_name_translation"].dropDuplicates())
+    t["order_headers"] = stage("order_headers", keep_referenced(
+        kept["order_headers"], "customer_id", t["customers"], "customer_id", parent_unique=True))
     items = typed["order_items"].dropDuplicates()
     items = keep_referenced(items, "seller_id", t["sellers"], "seller_id", parent_unique=True)
     items = keep_referenced(items, "product_id", t["products"], "product_id", parent_unique=True)
-    t["order_items"] = keep_referenced(items, "order_id", t["order_headers"], "order_id", parent_unique=True)
-    t["order_payments"] = keep_referenced(typed["order_payments"].dropDuplicates(), "order_id",
-                                          t["order_headers"], "order_id", parent_unique=True)
-    t["order_reviews"] = keep_referenced(kept["order_reviews"], "order_id",
-                                         t["order_headers"], "order_id", parent_unique=True)
+    t["order_items"] = stage("order_items", keep_referenced(
+        items, "order_id", t["order_headers"], "order_id", parent_unique=True))
+    t["order_payments"] = stage("order_payments", keep_referenced(
+        typed["order_payments"].dropDuplicates(), "order_id", t["order_headers"], "order_id",
+        parent_unique=True))
+    t["order_reviews"] = stage("order_reviews", keep_referenced(
+        kept["order_reviews"], "order_id", t["order_headers"], "order_id", parent_unique=True))
     return CleanModel({name: t[name] for name in MODEL_TABLES}, quarantine)
 
 
@@ -194,9 +219,12 @@ def publish_clean_model(spark: SparkSession, data_dir: str, out_dir: str | None
     from geomart.plans.integrity import audit_counts
 
     version = out_dir or new_work_dir(spark, "clean_model")
-    model = clean_tables(typed_tables(read_tables(spark, data_dir)))
-    for name in MODEL_TABLES:
-        write_parquet(model.tables[name], f"{version}/{name}")
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        write_parquet(df, f"{version}/{name}")
+        return spark.read.parquet(f"{version}/{name}")
+
+    model = clean_tables(typed_tables(read_tables(spark, data_dir)), stage)
     for name, rows in model.quarantine.items():
         write_parquet(rows.select(F.lit(name).alias("table_name"),
                                   F.to_json(F.struct(*rows.columns)).alias("row")),
