@@ -25,7 +25,9 @@ def csv_extract_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     root = out_dir or new_work_dir(spark, "csv_extracts")
     results = []
     for name in MODEL_TABLES:
-        raw = read_table(spark, data_dir, name).checkpoint()
+        # Reading the same files twice gives the same splits in the same order,
+        # so partition i of the table is the extract's part i.
+        raw = read_table(spark, data_dir, name)
         path = f"{root}/{name}"
         write_csv_extract(raw, path)
         expected = _with_file_position(conform(raw, name), "_part", "_row")

@@ -5,8 +5,8 @@ from the reviewed order: delivery timing against the estimate, order status,
 items, money, payments, product sizes and whether seller and buyer share a
 state; the review itself contributes only its key and label. Features are
 aggregated per order with grouped aggregates and joined to the reviews, then
-a gradient-boosted tree classifier (Spark ML) is fitted on the training
-reviews and scores the held-out ones.
+a random-forest classifier (Spark ML) is fitted on the training reviews
+and scores the held-out ones.
 """
 
 from __future__ import annotations
@@ -21,12 +21,15 @@ from geomart.plans.cleaning import cleaned_model
 TEST_PREFIXES = ("0", "1", "2", "3")
 
 FEATURES = [
-    "delivered", "late", "delivery_days", "days_past_estimate", "estimated_days", "approval_days",
+    "delivered", "late", "lateness", "delivery_days", "days_past_estimate", "estimated_days", "approval_days",
     "carrier_days", "status_code", "items", "sellers", "products", "order_price", "order_freight",
     "freight_share", "max_weight", "total_weight", "mean_photos", "payments", "max_installments",
     "paid_total", "uses_voucher", "paid_gap", "same_state_share", "purchase_dow",
 ]
 
+# Lateness, in days, given to orders that never arrived.
+NOT_DELIVERED_LATENESS = 60.0
+
 # Order statuses in lifecycle order, used as a numeric feature.
 STATUSES = ["created", "approved", "invoiced", "processing", "shipped", "delivered",
             "unavailable", "canceled"]
@@ -44,6 +47,9 @@ def review_features(m: dict) -> DataFrame:
         (delivered > F.col("order_estimated_delivery_date")).cast("double").alias("late"),
         days_between(delivered, "order_purchase_timestamp").cast("double").alias("delivery_days"),
         days_between(delivered, "order_estimated_delivery_date").cast("double").alias("days_past_estimate"),
+        # Days past the estimate, with an undelivered order counted as very late.
+        F.coalesce(days_between(delivered, "order_estimated_delivery_date").cast("double"),
+                   F.lit(NOT_DELIVERED_LATENESS)).alias("lateness"),
         days_between("order_estimated_delivery_date", "order_purchase_timestamp").cast("double").alias("estimated_days"),
         days_between("order_approved_at", "order_purchase_timestamp").cast("double").alias("approval_days"),
         days_between("order_delivered_carrier_date", "order_purchase_timestamp").cast("double").alias("carrier_days"),
@@ -88,7 +94,7 @@ def held_out(review_id) -> F.Column:
 def review_score_model(spark: SparkSession, data_dir: str, seed: int = 11) -> DataFrame:
     """Probability that each held-out review is low (score <= 2)."""
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
@@ -97,8 +103,8 @@ def review_score_model(spark: SparkSession, data_dir: str, seed: int = 11) -> Da
     test = data.where(held_out(F.col("review_id")))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=3,
-                      stepSize=0.1, subsamplingRate=0.8, seed=seed),
+        RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=100, maxDepth=5,
+                               minInstancesPerNode=5, seed=seed),
     ])
     model = pipeline.fit(train)
     return model.transform(test).select(
