@@ -10,7 +10,7 @@ counts stay within a constant factor of the true pairs.
 
 Nearest neighbours grow the radius: a left point whose best candidate lies
 within the current radius is final (anything closer would have been found);
-the others retry with twice the radius, until the radius covers the globe.
+the others retry with a radius ``growth`` times larger, until it covers the globe.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ def within_radius(left: DataFrame, right: DataFrame, radius_km: float,
             .where(F.col("distance_km") <= F.lit(radius_km)))
 
 
-def nearest(left: DataFrame, right: DataFrame, start_km: float = 50.0,
+def nearest(left: DataFrame, right: DataFrame, start_km: float = 50.0, growth: float = 4.0,
             left_cols=("id_a", "lat_a", "lng_a"), right_cols=("id_b", "lat_b", "lng_b")) -> DataFrame:
     """For every left point, the right point at the least distance (ties: smallest id_b).
 
@@ -82,7 +82,7 @@ def nearest(left: DataFrame, right: DataFrame, start_km: float = 50.0,
         remaining = remaining.join(best.select(ia), ia, "left_anti").checkpoint()
         if remaining.isEmpty():
             break
-        radius = min(radius * 2, HALF_CIRCUMFERENCE_KM)
+        radius = min(radius * growth, HALF_CIRCUMFERENCE_KM)
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
