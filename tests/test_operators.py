@@ -2,7 +2,6 @@ import math
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from geomart.functions.geo import haversine_km, make_point, set_srid
 from geomart.operators.identity import keep_first, with_position
@@ -129,3 +128,42 @@ def _hav(la1, lo1, la2, lo2):
     p1, p2 = math.radians(la1), math.radians(la2)
     h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lo2 - lo1) / 2) ** 2
     return 2 * 6371008.7714 * math.asin(math.sqrt(min(1.0, h))) / 1000
+
+
+def test_sphere_distance_of_points_refuses_mixed_reference_systems(spark):
+    from pyspark.sql import functions as F
+    from geomart.functions.geo import distance_sphere_m
+    df = spark.createDataFrame([(0.0, 0.0, 1.0, 0.0)], "x1 double, y1 double, x2 double, y2 double")
+    a = set_srid(make_point("x1", "y1"), 4326)
+    metres = df.select(distance_sphere_m(a, set_srid(make_point("x2", "y2"), 4326))).first()[0]
+    assert metres == pytest.approx(111195.080, abs=1e-3)
+    with pytest.raises(Exception):
+        df.select(distance_sphere_m(a, make_point("x2", "y2"))).collect()
+    assert df.select(F.col("x1")).count() == 1
+
+
+def test_table_sinks_clone_append_replace(spark):
+    import tempfile
+    from geomart.sources.sinks import UnsafeWriteError, append_rows, clone_empty, replace_table
+    root = tempfile.mkdtemp(prefix="geomart-sink-test-")
+    src = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k int, v string")
+    clone_empty(src, f"{root}/copy")
+    copy = spark.read.parquet(f"{root}/copy")
+    assert copy.columns == ["k", "v"] and copy.count() == 0
+    append_rows(src, f"{root}/copy")
+    append_rows(src.select("k", "v"), f"{root}/copy")
+    assert spark.read.parquet(f"{root}/copy").count() == 6
+    replace_table(src.limit(1), f"{root}/copy")
+    assert spark.read.parquet(f"{root}/copy").count() == 1
+    with pytest.raises(UnsafeWriteError):
+        replace_table(spark.read.parquet(f"{root}/copy"), f"{root}/copy")
+    assert spark.read.parquet(f"{root}/copy").count() == 1
+
+
+def test_date_parts_drop_time_of_day(spark):
+    import datetime as dt
+    from geomart.functions.dates import date_parts, days_between
+    df = spark.createDataFrame([(dt.datetime(2024, 2, 29, 23, 59, 59), dt.datetime(2024, 3, 1, 0, 0, 1))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    row = df.select(*date_parts("a"), days_between("b", "a").alias("d")).first()
+    assert (row.year, row.month, row.day, row.d) == (2024, 2, 29, 1)

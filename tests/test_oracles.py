@@ -2,7 +2,7 @@
 
 import pytest
 
-from geomart.plans import analytics, cleaning, geo_analytics, integrity, locations, price_changes, profiles
+from geomart.plans import analytics, cleaning, geo_analytics, integrity, locations, profiles
 
 CASES = [
     (profiles.orders_calendar_rollup, profiles.ORDERS_CALENDAR_ROLLUP_SQL),

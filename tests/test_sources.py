@@ -1,13 +1,12 @@
 import glob
 import os
 import tempfile
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from geomart.plans import cleaning, extracts, integrity, profiles
-from geomart.sources.extracts import key_below, key_equals, load_csv, read_csv_text, write_csv_extract
+from geomart.sources.extracts import key_below, key_equals, load_csv, write_csv_extract
 from geomart.sources.model import conform
 from geomart.sources.sinks import UnsafeWriteError, write_parquet
 
