@@ -52,6 +52,7 @@ CASES = [
     (geo_analytics.freight_per_km_by_state, geo_analytics.FREIGHT_PER_KM_BY_STATE_SQL),
     (geo_analytics.sellers_near_customers, geo_analytics.SELLERS_NEAR_CUSTOMERS_SQL),
     (geo_analytics.nearest_seller_zone, geo_analytics.NEAREST_SELLER_ZONE_SQL),
+    (geo_analytics.delivery_lateness_by_distance, geo_analytics.DELIVERY_LATENESS_BY_DISTANCE_SQL),
 ]
 
 
