@@ -103,8 +103,10 @@ def test_distance_join_and_nearest_match_brute_force(spark):
     assert {r.id_a: r.id_b for r in nearest(left, right, 50.0).collect()} == best
 
 
-def test_zip_point_outliers_matches_brute_force(spark, small_dir):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_zip_point_outliers_matches_brute_force(spark, which, small_dir, odd_dir):
     from geomart.plans.geo_analytics import zip_point_outliers
+    small_dir = {"small": small_dir, "odd": odd_dir}[which]
     geo = pd.read_parquet(f"{small_dir}/geolocation.parquet")
     geo = geo.dropna(subset=["geolocation_lat", "geolocation_lng"])
     expected = {}
@@ -122,6 +124,7 @@ def test_zip_point_outliers_matches_brute_force(spark, small_dir):
            for r in zip_point_outliers(spark, small_dir).collect()}
     for zone, counts in expected.items():
         assert got[zone] == counts
+    assert any(dropped for _, dropped in expected.values())
 
 
 def _hav(la1, lo1, la2, lo2):
