@@ -14,13 +14,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job in this package is designed around: adaptive execution
-# (runtime re-planning, partition coalescing, skewed-join splitting) and
-# UTC session time.
+# (runtime re-planning, partition coalescing, skewed-join splitting), UTC
+# session time, and streaming state kept in RocksDB (off-heap, spills to local
+# disk, so large deduplication state does not live on the JVM heap).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
