@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.operators.identity import keep_first
@@ -47,26 +47,19 @@ def typed_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: conform(df, name) for name, df in raw.items() if name in SCHEMAS}
 
 
-def key_versions(df: DataFrame, key: str) -> DataFrame:
-    """Distinct rows with ``_versions``: how many different rows share their ``key``.
+def split_conflicting_keys(distinct: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split distinct rows into (kept, quarantined) by whether ``key`` is shared.
 
-    The input is hash-partitioned on the key once; collapsing identical rows and
-    counting the versions of each key both reuse that partitioning, so the table
-    is shuffled a single time.
+    The keys held by two or more different rows come from one partially
+    aggregated count per key; they are normally few, so adaptive execution
+    turns both joins against them into broadcasts at run time, and a key
+    carried by very many rows is never gathered into one task. A NULL key
+    counts as a value of its own.
     """
-    return (df.repartition(key).dropDuplicates()
-            .withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key))))
-
-
-def split_conflicting_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split distinct rows into (kept, quarantined) by whether ``key`` is shared."""
-    return _split_versions(key_versions(df, key))
-
-
-def _split_versions(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    kept = versions.where(F.col("_versions") == 1).drop("_versions")
-    quarantined = versions.where(F.col("_versions") > 1).drop("_versions")
-    return kept, quarantined
+    shared = (distinct.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+              .where(F.col("_rows") > 1).select("_key"))
+    on = distinct[key].eqNullSafe(shared["_key"])
+    return distinct.join(shared, on, "left_anti"), distinct.join(shared, on, "left_semi")
 
 
 def located_zones(geolocation: DataFrame) -> DataFrame:
@@ -90,8 +83,8 @@ def clean_tables(typed: dict[str, DataFrame], stage=_no_stage) -> CleanModel:
     kept, quarantine = {}, {}
     for name, key in ENTITY_KEYS.items():
         if name in typed:
-            versions = stage(f"_staging/{name}_versions", key_versions(typed[name], key))
-            kept[name], quarantine[name] = _split_versions(versions)
+            distinct = stage(f"_staging/{name}_distinct", typed[name].dropDuplicates())
+            kept[name], quarantine[name] = split_conflicting_keys(distinct, key)
     t = {}
     geo = stage("geolocation", located_zones(typed["geolocation"]))
     t["geolocation"] = geo
