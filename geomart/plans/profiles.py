@@ -158,6 +158,9 @@ def keep_first_orders(spark: SparkSession, data_dir: str, n: int = 1000) -> Data
     return numbered.where(F.col("_pos") <= n).select(*cols)
 
 
+KEEP_FIRST_ORDERS_SQL = "SELECT * FROM order_headers LIMIT 1000"
+
+
 def approx_distinct_buyers_by_state(spark: SparkSession, data_dir: str,
                                     relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct persons per buyer state (HyperLogLog++ sketches merged
