@@ -115,11 +115,14 @@ _PUBLISHED: dict[tuple, str] = {}
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, names=MODEL_TABLES) -> tuple:
-    """Path, size and modification time of every raw input file (listing only)."""
+    """Number of raw input files and a hash of their paths, sizes and modification
+    times, computed from the file listing on the executors (no file is read)."""
     from geomart.sources.tables import table_path
-    files = (spark.read.format("binaryFile").load([table_path(data_dir, n) for n in names])
-             .select("path", "length", "modificationTime").collect())
-    return tuple(sorted((r.path, r.length, str(r.modificationTime)) for r in files))
+    files = spark.read.format("binaryFile").load([table_path(data_dir, n) for n in names])
+    row = files.agg(F.count(F.lit(1)).alias("n"),
+                    F.sum(F.xxhash64("path", "length", "modificationTime")
+                          .cast("decimal(38,0)")).alias("h")).first()
+    return (row.n, str(row.h))
 
 
 def cleaned_model(spark: SparkSession, data_dir: str, reuse: bool = True) -> CleanModel:
