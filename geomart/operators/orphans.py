@@ -1,6 +1,6 @@
 """Orphan rows: children whose key has no parent.
 
-Two semantics are offered because the source used both:
+Two semantics are offered because both occur in practice:
 
 * foreign-key semantics (``keep_referenced`` / ``unreferenced``): a NULL child
   key always passes; a non-NULL key must equal some parent key.

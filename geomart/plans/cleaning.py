@@ -1,6 +1,7 @@
 """From the raw extracts to a keyed, orphan-free model.
 
-The cleaning follows the source's load script, re-planned as Spark jobs:
+The cleaning mirrors the operational database's load procedure, re-planned as
+Spark jobs:
 
 1. every table is conformed to its declared types and text limits;
 2. identical rows collapse to one;
@@ -235,7 +236,7 @@ def publish_clean_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def clean_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The load script end to end: raw tables to a keyed, orphan-free, audited model.
+    """Load, clean and constrain end to end: raw tables to a keyed, orphan-free, audited model.
 
     Publishes a new version (``publish_clean_model``) and returns one row per
     table: ``raw_rows``, ``quarantined_rows`` and ``clean_rows``.
@@ -264,7 +265,7 @@ def _count_as(df: DataFrame, table: str, measure: str) -> DataFrame:
         F.lit(table).alias("table_name"), F.lit(measure).alias("measure"), "value")
 
 
-# Reference SQL of the cleaned model, as common table expressions over the raw
+# DuckDB SQL of the cleaned model, as common table expressions over the raw
 # tables: cs sellers, cc customers, cp products, co orders, ci items,
 # cpay payments, cr reviews, geo2 located zones.
 CLEANED_MODEL_CTE = """

@@ -1,4 +1,4 @@
-"""Round trips through the source's CSV format, and a zone-clustered copy of customers."""
+"""Round trips through the operational database's CSV extract format, and a zone-clustered copy of customers."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ def csv_extract_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def cluster_customers_by_zone(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write customers laid out by zone (block folders, range-sorted files) and read
-    the copy back with the source's columns."""
+    the copy back with the table's own columns."""
     customers = read_table(spark, data_dir, "customers")
     path = out_dir or new_work_dir(spark, "customers_by_zone")
     write_clustered(customers, path, "customer_zip_code_prefix")

@@ -1,7 +1,7 @@
 """Key audits of the marketplace model.
 
-The source declared six primary and eight foreign keys after cleaning. Here
-they are checked as jobs over any set of model tables: the raw extracts (with
+The model declares six primary and eight foreign keys, added after cleaning.
+Here they are checked as jobs over any set of model tables: the raw extracts (with
 the raw locations standing in for the located-zone table) show what cleaning
 must fix, and the cleaned model must come out with every count at zero.
 """

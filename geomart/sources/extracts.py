@@ -1,4 +1,4 @@
-"""CSV extracts like the source's, bulk loads by declared schema, and
+"""CSV extracts like the operational database's, bulk loads by declared schema, and
 zone-clustered copies for fast lookups.
 
 The extract format: UTF-8 with a byte-order mark, LF line ends, a header

@@ -1,7 +1,7 @@
 """The declared marketplace model: column types, text limits and keys.
 
-The source database declared every table up front (typed columns, character
-limits, six primary keys and eight foreign keys) and added the keys only after
+The operational database declares every table up front (typed columns, character
+limits, six primary keys and eight foreign keys), the keys only after
 cleaning. Here the declaration is data: ``conform`` casts a raw table to it and
 fails on values that break it, and the audit operators check its keys.
 """

@@ -24,7 +24,7 @@ def sf_dir(scale: str) -> str:
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run reference SQL in DuckDB with every table registered as a view."""
+    """Run DuckDB SQL in DuckDB with every table registered as a view."""
     con = duckdb.connect()
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")

@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every job with DuckDB SQL gives the same rows as DuckDB over the same tables."""
 
 import pytest
 
