@@ -1,4 +1,4 @@
-"""Shared test helpers: DuckDB reference runs and order-insensitive comparison."""
+"""Shared test helpers: DuckDB runs and order-insensitive comparison."""
 
 from __future__ import annotations
 

@@ -58,7 +58,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_job_matches_reference_sql(spark, job, sql, which, small_dir, odd_dir):
+def test_job_matches_duckdb_sql(spark, job, sql, which, small_dir, odd_dir):
     from tests.helpers import assert_matches_sql
     d = {"small": small_dir, "odd": odd_dir}[which]
     assert_matches_sql(job(spark, d), d, sql)
