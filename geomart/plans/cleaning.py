@@ -203,7 +203,8 @@ class ModelAuditError(RuntimeError):
     """Raised when the cleaned model breaks a declared key; nothing is published."""
 
 
-def publish_clean_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+def publish_clean_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        max_orders: int | None = None) -> str:
     """Clean, write, audit and publish the model; returns the version folder.
 
     The nine cleaned tables and the quarantined rows (with their table name)
@@ -211,7 +212,8 @@ def publish_clean_model(spark: SparkSession, data_dir: str, out_dir: str | None
     fourteen declared keys, and only when every count is zero is the version
     published with a commit marker. A stopped or failed run leaves an
     unpublished folder that no reader uses; a rerun writes a new complete
-    version. The raw tables are only read.
+    version. The raw tables are only read. ``max_orders`` optionally keeps only
+    the first orders in stored order before pruning (no cap by default).
     """
     from geomart.plans.integrity import audit_counts
 
@@ -221,7 +223,13 @@ def publish_clean_model(spark: SparkSession, data_dir: str, out_dir: str | None
         write_parquet(df, f"{version}/{name}")
         return spark.read.parquet(f"{version}/{name}")
 
-    model = clean_tables(typed_tables(read_tables(spark, data_dir)), stage)
+    raw = read_tables(spark, data_dir)
+    if max_orders is not None:
+        # Optional cap, applied before orders are pruned by customer: only the
+        # first orders in stored order are kept, to shrink a trial model.
+        from geomart.plans.profiles import first_rows_in_file_order
+        raw["order_headers"] = first_rows_in_file_order(raw["order_headers"], max_orders)
+    model = clean_tables(typed_tables(raw), stage)
     for name, rows in model.quarantine.items():
         write_parquet(rows.select(F.lit(name).alias("table_name"),
                                   F.to_json(F.struct(*rows.columns)).alias("row")),

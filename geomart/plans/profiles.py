@@ -136,18 +136,17 @@ LIMIT 5
 """
 
 
-def keep_first_orders(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
-    """Cut orders down to the first ``n`` rows in load order.
+def first_rows_in_file_order(table: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows of a Parquet-backed table in stored order: by file
+    name, then row position inside the file.
 
-    Order headers carry no load-order column, so the Parquet row position
-    (file, then row index within the file) stands for it. Rows are numbered with
-    the range-split dense numbering, so a large ``n`` needs no single-task sort.
+    Rows are numbered with the range-split dense numbering, so a large ``n``
+    needs no single-task sort.
     """
     from geomart.operators.identity import with_position
-    orders = read_table(spark, data_dir, "order_headers")
-    cols = orders.columns
-    ordered = orders.select("*", F.col("_metadata.file_path").alias("_file"),
-                            F.col("_metadata.row_index").alias("_row"))
+    cols = table.columns
+    ordered = table.select("*", F.col("_metadata.file_path").alias("_file"),
+                           F.col("_metadata.row_index").alias("_row"))
     # Files are ranked by name (one row per file, a small table), then each row's
     # load position is (file rank, row index within the file).
     file_rank = (ordered.select("_file").distinct()
@@ -158,6 +157,15 @@ def keep_first_orders(spark: SparkSession, data_dir: str, n: int = 1000) -> Data
     return numbered.where(F.col("_pos") <= n).select(*cols)
 
 
+def keep_first_orders(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """Cut orders down to the first ``n`` rows in load order.
+
+    Order headers carry no load-order column, so the Parquet file and row
+    position stand for it.
+    """
+    return first_rows_in_file_order(read_table(spark, data_dir, "order_headers"), n)
+
+
 KEEP_FIRST_ORDERS_SQL = "SELECT * FROM order_headers LIMIT 1000"
 
 

@@ -112,3 +112,14 @@ def test_clean_model_audits_clean_and_is_idempotent(spark, odd_dir):
     again = cleaning.clean_tables(cleaning.typed_tables(model)).tables
     for name, df in model.items():
         assert df.count() == again[name].count(), name
+
+
+def test_order_cap_applies_before_pruning(spark, small_dir):
+    from geomart.plans.cleaning import publish_clean_model
+    version = publish_clean_model(spark, small_dir, max_orders=100)
+    orders = spark.read.parquet(f"{version}/order_headers")
+    first = profiles.keep_first_orders(spark, small_dir, n=100).select("order_id").distinct()
+    assert orders.count() <= 100
+    assert orders.join(first, "order_id", "left_anti").count() == 0
+    items = spark.read.parquet(f"{version}/order_items")
+    assert items.where("order_id IS NOT NULL").join(orders, "order_id", "left_anti").count() == 0
