@@ -43,3 +43,10 @@ def test_keep_first_is_an_aggregate_not_a_window(spark, small_dir):
     assert "Window" not in plan and "HashAggregate" in plan and "BroadcastHashJoin" in plan
     plan = _plan(keep_first(geo, ["geolocation_zip_code_prefix"], "load_seq"))
     assert "Window" not in plan
+
+
+def test_command_line_lists_every_job(capsys):
+    from geomart import cli
+    cli.main(["list"])
+    listed = {line.split()[0] for line in capsys.readouterr().out.splitlines() if line.strip()}
+    assert listed == set(cli.JOBS) and len(listed) >= 70
