@@ -70,6 +70,7 @@ JOBS = {
     "light_product_sellers": analytics.light_product_sellers,
     "light_product_sellers_reordered": analytics.light_product_sellers_reordered,
     "seller_delivery_performance": analytics.seller_delivery_performance,
+    "installment_interest_by_plan": analytics.installment_interest_by_plan,
     "approx_price_quantiles_by_category": analytics.approx_price_quantiles_by_category,
     "price_to_freight_shift": price_changes.price_to_freight_shift,
     "shipping_date_half_price": price_changes.shipping_date_half_price,

@@ -363,6 +363,37 @@ GROUP BY seller_id
 """
 
 
+def installment_interest_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What long instalment plans cost buyers: per largest instalment count of an
+    order, the orders, their item value (price plus freight), what was paid, and
+    the surcharge as a share of the item value."""
+    m = cleaned_model(spark, data_dir).tables
+    items = (m["order_items"].where(F.col("order_id").isNotNull()).groupBy("order_id")
+             .agg(F.sum(F.col("price") + F.coalesce(F.col("freight_value"), F.lit(0))).alias("items_total")))
+    paid = (m["order_payments"].where(F.col("order_id").isNotNull()).groupBy("order_id")
+            .agg(F.sum("payment_value").alias("paid_total"),
+                 F.max("payment_installments").alias("installments")))
+    per_order = items.join(paid, "order_id")
+    return (per_order.groupBy("installments")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.sum("items_total").cast(MONEY_SUM).alias("items_total"),
+                 F.sum("paid_total").cast(MONEY_SUM).alias("paid_total"))
+            .withColumn("surcharge_share",
+                        ((F.col("paid_total") - F.col("items_total")) / F.col("items_total")).cast("double")))
+
+
+INSTALLMENT_INTEREST_BY_PLAN_SQL = CLEANED_MODEL_CTE + """
+, i AS (SELECT order_id, sum(price + coalesce(freight_value, 0)) AS items_total FROM ci
+        WHERE order_id IS NOT NULL GROUP BY 1),
+p AS (SELECT order_id, sum(payment_value) AS paid_total, max(payment_installments) AS installments FROM cpay
+      WHERE order_id IS NOT NULL GROUP BY 1)
+SELECT installments, count(*) AS orders, CAST(sum(items_total) AS DECIMAL(29,2)) AS items_total,
+       CAST(sum(paid_total) AS DECIMAL(29,2)) AS paid_total,
+       CAST((sum(paid_total) - sum(items_total)) / sum(items_total) AS DOUBLE) AS surcharge_share
+FROM i JOIN p USING (order_id) GROUP BY installments
+"""
+
+
 def approx_price_quantiles_by_category(spark: SparkSession, data_dir: str,
                                        accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of item price per category.

@@ -48,6 +48,7 @@ CASES = [
     (analytics.buyer_cohort_retention, analytics.BUYER_COHORT_RETENTION_SQL),
     (analytics.state_to_state_flows, analytics.STATE_TO_STATE_FLOWS_SQL),
     (analytics.light_product_sellers, analytics.LIGHT_PRODUCT_SELLERS_SQL),
+    (analytics.installment_interest_by_plan, analytics.INSTALLMENT_INTEREST_BY_PLAN_SQL),
     (geo_analytics.customer_seller_distance, geo_analytics.CUSTOMER_SELLER_DISTANCE_SQL),
     (geo_analytics.freight_per_km_by_state, geo_analytics.FREIGHT_PER_KM_BY_STATE_SQL),
     (geo_analytics.sellers_near_customers, geo_analytics.SELLERS_NEAR_CUSTOMERS_SQL),
