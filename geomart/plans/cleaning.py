@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from geomart.operators.identity import keep_first
 from geomart.operators.orphans import keep_referenced
-from geomart.session import new_work_dir
+from geomart.session import new_work_dir, run_concurrently
 from geomart.sources.model import ENTITY_KEYS, SCHEMAS, conform
 from geomart.sources.sinks import write_commit_marker, write_parquet
 from geomart.sources.tables import MODEL_TABLES, read_tables
@@ -81,33 +81,50 @@ def clean_tables(typed: dict[str, DataFrame], stage=_no_stage) -> CleanModel:
     copy, so no table is computed twice and every child is built from its
     already-cleaned parents.
     """
+    def level(builders: dict) -> dict:
+        # Tables of one level depend only on earlier levels: when they are
+        # written, they are written side by side.
+        names = list(builders)
+        calls = [lambda n=n: stage(n, builders[n]()) for n in names]
+        outs = run_concurrently(calls) if stage is not _no_stage else [c() for c in calls]
+        return dict(zip(names, outs))
+
+    entities = [name for name in ENTITY_KEYS if name in typed]
+    first = level({
+        **{f"_staging/{n}_distinct": (lambda n=n: typed[n].dropDuplicates()) for n in entities},
+        "geolocation": lambda: located_zones(typed["geolocation"]),
+        "product_category_name_translation":
+            lambda: typed["product_category_name_translation"].dropDuplicates(),
+    })
     kept, quarantine = {}, {}
-    for name, key in ENTITY_KEYS.items():
-        if name in typed:
-            distinct = stage(f"_staging/{name}_distinct", typed[name].dropDuplicates())
-            kept[name], quarantine[name] = split_conflicting_keys(distinct, key)
-    t = {}
-    geo = stage("geolocation", located_zones(typed["geolocation"]))
-    t["geolocation"] = geo
-    t["sellers"] = stage("sellers", keep_referenced(kept["sellers"], "seller_zip_code_prefix", geo, ZONE,
-                                                    parent_unique=True))
-    t["customers"] = stage("customers", keep_referenced(kept["customers"], "customer_zip_code_prefix", geo,
-                                                        ZONE, parent_unique=True))
-    t["products"] = stage("products", kept["products"])
-    t["product_category_name_translation"] = stage(
-        "product_category_name_translation", typed["product_category_name_translation"].dropDuplicates())
-    t["order_headers"] = stage("order_headers", keep_referenced(
-        kept["order_headers"], "customer_id", t["customers"], "customer_id", parent_unique=True))
-    items = typed["order_items"].dropDuplicates()
-    items = keep_referenced(items, "seller_id", t["sellers"], "seller_id", parent_unique=True)
-    items = keep_referenced(items, "product_id", t["products"], "product_id", parent_unique=True)
-    t["order_items"] = stage("order_items", keep_referenced(
-        items, "order_id", t["order_headers"], "order_id", parent_unique=True))
-    t["order_payments"] = stage("order_payments", keep_referenced(
-        typed["order_payments"].dropDuplicates(), "order_id", t["order_headers"], "order_id",
-        parent_unique=True))
-    t["order_reviews"] = stage("order_reviews", keep_referenced(
-        kept["order_reviews"], "order_id", t["order_headers"], "order_id", parent_unique=True))
+    for n in entities:
+        kept[n], quarantine[n] = split_conflicting_keys(first[f"_staging/{n}_distinct"], ENTITY_KEYS[n])
+    geo = first["geolocation"]
+    t = {"geolocation": geo,
+         "product_category_name_translation": first["product_category_name_translation"]}
+    t.update(level({
+        "sellers": lambda: keep_referenced(kept["sellers"], "seller_zip_code_prefix", geo, ZONE,
+                                           parent_unique=True),
+        "customers": lambda: keep_referenced(kept["customers"], "customer_zip_code_prefix", geo, ZONE,
+                                             parent_unique=True),
+        "products": lambda: kept["products"],
+    }))
+    t.update(level({"order_headers": lambda: keep_referenced(
+        kept["order_headers"], "customer_id", t["customers"], "customer_id", parent_unique=True)}))
+
+    def items():
+        x = typed["order_items"].dropDuplicates()
+        x = keep_referenced(x, "seller_id", t["sellers"], "seller_id", parent_unique=True)
+        x = keep_referenced(x, "product_id", t["products"], "product_id", parent_unique=True)
+        return keep_referenced(x, "order_id", t["order_headers"], "order_id", parent_unique=True)
+
+    t.update(level({
+        "order_items": items,
+        "order_payments": lambda: keep_referenced(typed["order_payments"].dropDuplicates(), "order_id",
+                                                  t["order_headers"], "order_id", parent_unique=True),
+        "order_reviews": lambda: keep_referenced(kept["order_reviews"], "order_id", t["order_headers"],
+                                                 "order_id", parent_unique=True),
+    }))
     return CleanModel({name: t[name] for name in MODEL_TABLES}, quarantine)
 
 
@@ -183,8 +200,7 @@ def load_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     version = out_dir or new_work_dir(spark, "typed_tables")
     typed = typed_tables(read_tables(spark, data_dir))
-    for name in MODEL_TABLES:
-        write_parquet(typed[name], f"{version}/{name}")
+    run_concurrently([lambda n=name: write_parquet(typed[n], f"{version}/{n}") for name in MODEL_TABLES])
     write_commit_marker(spark, version, {"tables": list(MODEL_TABLES)})
     return _row_counts(spark, version, MODEL_TABLES)
 
@@ -230,10 +246,11 @@ def publish_clean_model(spark: SparkSession, data_dir: str, out_dir: str | None
         from geomart.plans.profiles import first_rows_in_file_order
         raw["order_headers"] = first_rows_in_file_order(raw["order_headers"], max_orders)
     model = clean_tables(typed_tables(raw), stage)
-    for name, rows in model.quarantine.items():
-        write_parquet(rows.select(F.lit(name).alias("table_name"),
-                                  F.to_json(F.struct(*rows.columns)).alias("row")),
-                      f"{version}/quarantine/{name}")
+    run_concurrently([
+        lambda n=name, rows=rows: write_parquet(
+            rows.select(F.lit(n).alias("table_name"), F.to_json(F.struct(*rows.columns)).alias("row")),
+            f"{version}/quarantine/{n}")
+        for name, rows in model.quarantine.items()])
     written = {name: spark.read.parquet(f"{version}/{name}") for name in MODEL_TABLES}
     broken = [(r.constraint_name, r.violations) for r in audit_counts(written).collect()
               if r.violations]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geomart.session import new_work_dir
+from geomart.session import new_work_dir, run_concurrently
 from geomart.sources.extracts import load_csv, write_clustered, write_csv_extract
 from geomart.sources.model import conform
 from geomart.sources.tables import MODEL_TABLES, read_table
@@ -23,39 +23,45 @@ def csv_extract_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     declared schema, and count per column the rows whose loaded value differs
     from the typed table's value (rows matched in file order)."""
     root = out_dir or new_work_dir(spark, "csv_extracts")
-    results = []
-    for name in MODEL_TABLES:
-        # Reading the same files twice gives the same splits in the same order,
-        # so partition i of the table is the extract's part i.
-        raw = read_table(spark, data_dir, name)
-        path = f"{root}/{name}"
-        write_csv_extract(raw, path)
-        expected = _with_file_position(conform(raw, name), "_part", "_row")
-        loaded = load_csv(spark, path, name).withColumn("_file", F.col("_metadata.file_name")) \
-            .withColumn("_mono", F.monotonically_increasing_id())
-        loaded = (loaded.withColumn("_part", F.regexp_extract("_file", r"^part-(\d+)", 1).cast("int"))
-                  .withColumn("_row", (F.row_number().over(Window.partitionBy("_file").orderBy("_mono")) - 1)
-                              .cast("bigint"))
-                  .drop("_file", "_mono"))
-        cols = [c for c in expected.columns if c not in ("_part", "_row")]
-        e = expected.select("_part", "_row", *[F.col(c).alias(f"e_{c}") for c in cols])
-        lo = loaded.select("_part", "_row", *[F.col(c).alias(f"l_{c}") for c in cols],
-                           F.lit(1).alias("_loaded"))
-        joined = e.join(lo, ["_part", "_row"], "full")
-        counts = joined.agg(
-            F.count("_loaded").alias("rows_loaded"),
-            *[F.count(F.when(~F.col(f"e_{c}").eqNullSafe(F.col(f"l_{c}")), 1)).alias(c) for c in cols])
-        results.append(counts.select(
-            F.lit(name).alias("table_name"),
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("mismatches"))
-                                for c in cols])).alias("m"), "rows_loaded")
-            .select("table_name", "m.column_name", F.col("rows_loaded").cast("bigint"), "m.mismatches"))
+    # The nine round trips are independent; run them side by side.
+    results = run_concurrently([lambda n=name: _round_trip(spark, data_dir, root, n) for name in MODEL_TABLES])
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
     return out
 
 
+def _round_trip(spark: SparkSession, data_dir: str, root: str, name: str) -> DataFrame:
+    """Write one table's extract, load it back and count mismatches per column."""
+    # Reading the same files twice gives the same splits in the same order,
+    # so partition i of the table is the extract's part i.
+    raw = read_table(spark, data_dir, name)
+    path = f"{root}/{name}"
+    write_csv_extract(raw, path)
+    expected = _with_file_position(conform(raw, name), "_part", "_row")
+    loaded = load_csv(spark, path, name).withColumn("_file", F.col("_metadata.file_name")) \
+        .withColumn("_mono", F.monotonically_increasing_id())
+    loaded = (loaded.withColumn("_part", F.regexp_extract("_file", r"^part-(\d+)", 1).cast("int"))
+              .withColumn("_row", (F.row_number().over(Window.partitionBy("_file").orderBy("_mono")) - 1)
+                          .cast("bigint"))
+              .drop("_file", "_mono"))
+    cols = [c for c in expected.columns if c not in ("_part", "_row")]
+    e = expected.select("_part", "_row", *[F.col(c).alias(f"e_{c}") for c in cols])
+    lo = loaded.select("_part", "_row", *[F.col(c).alias(f"l_{c}") for c in cols],
+                       F.lit(1).alias("_loaded"))
+    joined = e.join(lo, ["_part", "_row"], "full")
+    counts = joined.agg(
+        F.count("_loaded").alias("rows_loaded"),
+        *[F.count(F.when(~F.col(f"e_{c}").eqNullSafe(F.col(f"l_{c}")), 1)).alias(c) for c in cols])
+    # Materialised here so the comparison runs inside this task's thread.
+    return counts.select(
+        F.lit(name).alias("table_name"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("mismatches"))
+                            for c in cols])).alias("m"), "rows_loaded") \
+        .select("table_name", "m.column_name", F.col("rows_loaded").cast("bigint"), "m.mismatches") \
+        .checkpoint()
+
+
 def cluster_customers_by_zone(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write customers laid out by zone (block folders, range-sorted files) and read
     the copy back with the table's own columns."""

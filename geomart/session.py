@@ -65,3 +65,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used location for one job's output under the shared folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/geomart/{name}/{uuid.uuid4().hex}"
+
+
+def run_concurrently(tasks, max_workers: int = 4) -> list:
+    """Run independent Spark actions from a few driver threads and return their
+    results in order. Small tables then share the cluster instead of each
+    leaving most of it idle; an error in any task is raised."""
+    from concurrent.futures import ThreadPoolExecutor
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
