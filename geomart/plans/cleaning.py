@@ -31,7 +31,7 @@ from geomart.operators.identity import keep_first
 from geomart.operators.orphans import keep_referenced
 from geomart.session import new_work_dir, run_concurrently
 from geomart.sources.model import ENTITY_KEYS, SCHEMAS, conform
-from geomart.sources.sinks import write_commit_marker, write_parquet
+from geomart.sources.sinks import write_bucketed_table, write_commit_marker, write_parquet
 from geomart.sources.tables import MODEL_TABLES, read_tables
 
 ZONE = "geolocation_zip_code_prefix"
@@ -155,7 +155,27 @@ def cleaned_model(spark: SparkSession, data_dir: str, reuse: bool = True) -> Cle
     if version is None:
         version = publish_clean_model(spark, data_dir)
         _PUBLISHED[key] = version
-    return CleanModel({name: spark.read.parquet(f"{version}/{name}") for name in MODEL_TABLES})
+    return CleanModel({name: read_published(spark, version, name) for name in MODEL_TABLES})
+
+
+# Tables keyed or referenced by order_id: published bucketed on it, so the
+# order-level joins and aggregates between them need no shuffle.
+ORDER_KEYED = ("order_headers", "order_items", "order_payments", "order_reviews")
+
+
+def bucketed_table_name(version: str, name: str) -> str:
+    """Catalog name of a published bucketed table (unique per version folder)."""
+    import hashlib
+    digest = hashlib.sha1(version.rstrip("/").encode()).hexdigest()[:16]
+    return f"geomart_{digest}_{name}"
+
+
+def read_published(spark: SparkSession, version: str, name: str) -> DataFrame:
+    """A published cleaned table: the bucketed catalog table when the session
+    knows it, otherwise the Parquet files of the version folder."""
+    if name in ORDER_KEYED and spark.catalog.tableExists(bucketed_table_name(version, name)):
+        return spark.table(bucketed_table_name(version, name))
+    return spark.read.parquet(f"{version}/{name}")
 
 
 def cleaned_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,8 +254,12 @@ def publish_clean_model(spark: SparkSession, data_dir: str, out_dir: str | None
     from geomart.plans.integrity import audit_counts
 
     version = out_dir or new_work_dir(spark, "clean_model")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def stage(name: str, df: DataFrame) -> DataFrame:
+        if name in ORDER_KEYED:
+            return write_bucketed_table(df, f"{version}/{name}", bucketed_table_name(version, name),
+                                        "order_id", buckets)
         write_parquet(df, f"{version}/{name}")
         return spark.read.parquet(f"{version}/{name}")
 

@@ -91,3 +91,17 @@ def append_rows(df: DataFrame, path: str) -> None:
     aligned = df.select(*[df[c].cast(t.dataType).alias(t.name)
                           for c, t in zip(df.columns, target.schema.fields)])
     aligned.write.mode("append").parquet(path)
+
+
+def write_bucketed_table(df: DataFrame, path: str, table: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` as a catalog table at ``path``, hash-bucketed and sorted by ``key``.
+
+    Tables bucketed the same way on the same key join and aggregate on it
+    without a shuffle. Rows are first partitioned into exactly ``buckets``
+    partitions on the key, so every task writes one bucket file (and the
+    partitioning of an upstream join on the key is reused). Returns the table.
+    """
+    assert_not_reading(df, path)
+    (df.repartition(buckets, key).write.mode("errorifexists").format("parquet")
+     .bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table))
+    return df.sparkSession.table(table)
