@@ -123,3 +123,18 @@ def test_order_cap_applies_before_pruning(spark, small_dir):
     assert orders.join(first, "order_id", "left_anti").count() == 0
     items = spark.read.parquet(f"{version}/order_items")
     assert items.where("order_id IS NOT NULL").join(orders, "order_id", "left_anti").count() == 0
+
+
+def test_merging_the_same_extract_twice_changes_nothing(spark, small_dir):
+    from geomart.plans.locations import ZONE, merge_new_zones
+    from geomart.operators.identity import keep_first
+    geo = spark.read.parquet(f"{small_dir}/geolocation.parquet").select(
+        ZONE, "load_seq", "geolocation_lat", "geolocation_lng", "geolocation_city", "geolocation_state")
+    path = os.path.join(_fresh(), "located")
+    keep_first(geo.where("load_seq <= 300"), [ZONE], "load_seq", True).write.parquet(path)
+    extract = geo.where("load_seq > 300")
+    first = merge_new_zones(spark, path, extract)
+    again = merge_new_zones(spark, path, extract)
+    merged = spark.read.parquet(path)
+    assert first > 0 and again == 0
+    assert merged.count() == merged.select(ZONE).distinct().count() == geo.select(ZONE).distinct().count()
