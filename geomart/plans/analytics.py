@@ -225,26 +225,42 @@ WHERE rank <= 3
 """
 
 
-def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
-    """Pairs of different products found together in at least ``min_orders`` orders.
-
-    A pair can only reach ``min_orders`` if each of its products does, so
-    products below it are dropped before pairing. Pairs are built by joining
-    each order's distinct products with themselves (``a < b``) and counted
-    with partial aggregation; adaptive execution splits the join partition of
-    an unusually large order.
+def co_occurring_pairs(lines: DataFrame, group: str, item: str, min_groups: int = 2,
+                       chunk: int = 1_000) -> DataFrame:
+    """Pairs of different items found together in at least ``min_groups`` groups.
+
+    ``lines`` holds (group, item) rows. An item below ``min_groups`` groups
+    cannot be in a qualifying pair, so it is dropped before pairing. Pairs are
+    built per group by an equi-join, with large groups salted: a group of k
+    items is split into ceil(k / chunk) chunks by item hash, and every pair of
+    chunks is joined on its own key, so no join key carries more than
+    chunk x chunk candidate pairs however large one group is. Pair counts are
+    partially aggregated before the final shuffle.
+
+    Returns ``item_a``, ``item_b`` (item_a < item_b) and ``groups``.
     """
+    lines = lines.select(group, item).where(F.col(group).isNotNull() & F.col(item).isNotNull()).distinct()
+    frequent = (lines.groupBy(item).agg(F.count(F.lit(1)).alias("_groups"))
+                .where(F.col("_groups") >= min_groups).select(item))
+    lines = lines.join(frequent, item, "left_semi")
+    sizes = lines.groupBy(group).agg(F.count(F.lit(1)).alias("_k"))
+    salted = (lines.join(sizes, group)
+              .withColumn("_chunks", F.ceil(F.col("_k") / F.lit(chunk)).cast("int"))
+              .withColumn("_chunk", F.pmod(F.xxhash64(item), F.col("_chunks")).cast("int")))
+    every = F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))
+    a = salted.select(group, F.col(item).alias("item_a"), F.col("_chunk").alias("_ca"), every.alias("_cb"))
+    b = salted.select(group, F.col(item).alias("item_b"), F.col("_chunk").alias("_cb"), every.alias("_ca"))
+    return (a.join(b, [group, "_ca", "_cb"]).where(F.col("item_a") < F.col("item_b"))
+            .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("groups"))
+            .where(F.col("groups") >= min_groups))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
+    """Pairs of different products found together in at least ``min_orders`` orders."""
     m = cleaned_model(spark, data_dir).tables
-    lines = (m["order_items"].where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
-             .select("order_id", "product_id").distinct())
-    frequent = (lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
-                .where(F.col("_orders") >= min_orders).select("product_id"))
-    lines = lines.join(frequent, "product_id", "left_semi")
-    a = lines.select("order_id", F.col("product_id").alias("product_a"))
-    b = lines.select("order_id", F.col("product_id").alias("product_b"))
-    return (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
-            .where(F.col("orders") >= min_orders))
+    pairs = co_occurring_pairs(m["order_items"], "order_id", "product_id", min_orders)
+    return pairs.select(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
+                        F.col("groups").alias("orders"))
 
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = CLEANED_MODEL_CTE + """

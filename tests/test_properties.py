@@ -61,3 +61,20 @@ def test_rollup_levels_add_up(spark, rows):
     assert sum(r.n for r in by_level.get(0, [])) == len(rows)
     assert sum(r.n for r in by_level.get(1, [])) == len(rows)
     assert (by_level[3][0].total or 0) == sum(v for _, _, v in rows)
+
+
+@SETTINGS
+@given(baskets=st.lists(st.lists(st.integers(0, 12), max_size=9), max_size=8), chunk=st.integers(1, 4))
+def test_co_occurring_pairs_match_brute_force_with_salted_groups(spark, baskets, chunk):
+    from itertools import combinations
+
+    from geomart.plans.analytics import co_occurring_pairs
+    rows = [(g, f"p{i:02d}") for g, basket in enumerate(baskets) for i in basket]
+    df = spark.createDataFrame(rows, "g int, item string")
+    counts = {}
+    for g, basket in enumerate(baskets):
+        for a, b in combinations(sorted({f"p{i:02d}" for i in basket}), 2):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+    expected = {k: v for k, v in counts.items() if v >= 2}
+    got = {(r.item_a, r.item_b): r.groups for r in co_occurring_pairs(df, "g", "item", 2, chunk).collect()}
+    assert got == expected
