@@ -204,7 +204,12 @@ UNION ALL SELECT NULL, NULL, 3, CAST(sum(price) AS DECIMAL(29,2)), count(*) FROM
 
 
 def top_sellers_per_state(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """The ``k`` sellers with the most revenue in each seller state (ties: smaller id)."""
+    """The ``k`` sellers with the most revenue in each seller state (ties: smaller id).
+
+    The filter on the rank lets Spark keep only the top ``k`` of each state in
+    every task before the shuffle (a window group limit), so a state with very
+    many sellers is never sorted whole in one task.
+    """
     m = cleaned_model(spark, data_dir).tables
     per_seller = (m["order_items"].join(m["sellers"].select("seller_id", "seller_state"), "seller_id")
                   .groupBy("seller_state", "seller_id")
