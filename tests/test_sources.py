@@ -138,3 +138,29 @@ def test_merging_the_same_extract_twice_changes_nothing(spark, small_dir):
     merged = spark.read.parquet(path)
     assert first > 0 and again == 0
     assert merged.count() == merged.select(ZONE).distinct().count() == geo.select(ZONE).distinct().count()
+
+
+def test_location_points_are_written_laid_out_by_zone(spark, mid_dir):
+    import pyarrow.parquet as pq
+
+    from geomart.plans.locations import geolocation_points
+    # Small test data would be coalesced into one file; keep the range partitions.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = geolocation_points(spark, mid_dir)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = sorted({f[len("file:"):] if f.startswith("file:") else f for f in df.inputFiles()})
+    ranges = []
+    for f in files:
+        meta = pq.ParquetFile(f.replace("///", "/")).metadata
+        col = meta.schema.names.index("geolocation_zip_code_prefix")
+        stats = [meta.row_group(i).column(col).statistics for i in range(meta.num_row_groups)]
+        ranges.append((min(s.min for s in stats), max(s.max for s in stats)))
+    ranges.sort()
+    # Range-partitioned by zone: file zone ranges do not overlap.
+    assert len(ranges) > 1
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    point = df.where("geolocation_zip_code_prefix = 1310")
+    assert "PushedFilters: [IsNotNull(geolocation_zip_code_prefix), EqualTo(geolocation_zip_code_prefix,1310)]" \
+        in point._jdf.queryExecution().executedPlan().toString()
