@@ -164,3 +164,21 @@ def test_location_points_are_written_laid_out_by_zone(spark, mid_dir):
     point = df.where("geolocation_zip_code_prefix = 1310")
     assert "PushedFilters: [IsNotNull(geolocation_zip_code_prefix), EqualTo(geolocation_zip_code_prefix,1310)]" \
         in point._jdf.queryExecution().executedPlan().toString()
+
+
+def test_conform_keeps_text_and_drops_time_of_day(spark):
+    import datetime as dt
+    # Made-up order header with padded and accented text.
+    rows = [(" o1 ", "c1", "Delivered", dt.datetime(2023, 11, 24, 23, 59, 59), None, None, None,
+             dt.datetime(2023, 12, 1, 0, 0))]
+    df = spark.createDataFrame(rows, "order_id string, customer_id string, order_status string, "
+                                     "order_purchase_timestamp timestamp_ntz, order_approved_at timestamp_ntz, "
+                                     "order_delivered_carrier_date timestamp_ntz, "
+                                     "order_delivered_customer_date timestamp_ntz, "
+                                     "order_estimated_delivery_date timestamp_ntz")
+    out = conform(df, "order_headers").first()
+    assert out.order_id == " o1 " and out.order_status == "Delivered"
+    assert out.order_purchase_timestamp == dt.date(2023, 11, 24) and out.order_approved_at is None
+    too_long = df.withColumn("order_status", F.lit("x" * 21))
+    with pytest.raises(Exception):
+        conform(too_long, "order_headers").collect()
