@@ -161,6 +161,15 @@ def cleaned_model(spark: SparkSession, data_dir: str, reuse: bool = True) -> Cle
 # Tables keyed or referenced by order_id: published bucketed on it, so the
 # order-level joins and aggregates between them need no shuffle.
 ORDER_KEYED = ("order_headers", "order_items", "order_payments", "order_reviews")
+# Orders per bucket the bucket count aims for.
+ORDERS_PER_BUCKET = 500_000
+
+
+def order_bucket_count(spark: SparkSession, orders: int) -> int:
+    """Buckets for the order tables: about ORDERS_PER_BUCKET orders each, at most
+    the session's shuffle partitions (all four tables share the count)."""
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(limit, -(-orders // ORDERS_PER_BUCKET)))
 
 
 def bucketed_table_name(version: str, name: str) -> str:
@@ -254,7 +263,8 @@ def publish_clean_model(spark: SparkSession, data_dir: str, out_dir: str | None
     from geomart.plans.integrity import audit_counts
 
     version = out_dir or new_work_dir(spark, "clean_model")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    raw = read_tables(spark, data_dir)
+    buckets = order_bucket_count(spark, raw["order_headers"].count())
 
     def stage(name: str, df: DataFrame) -> DataFrame:
         if name in ORDER_KEYED:
@@ -263,7 +273,6 @@ def publish_clean_model(spark: SparkSession, data_dir: str, out_dir: str | None
         write_parquet(df, f"{version}/{name}")
         return spark.read.parquet(f"{version}/{name}")
 
-    raw = read_tables(spark, data_dir)
     if max_orders is not None:
         # Optional cap, applied before orders are pruned by customer: only the
         # first orders in stored order are kept, to shrink a trial model.
