@@ -182,3 +182,11 @@ def test_conform_keeps_text_and_drops_time_of_day(spark):
     too_long = df.withColumn("order_status", F.lit("x" * 21))
     with pytest.raises(Exception):
         conform(too_long, "order_headers").collect()
+
+
+def test_order_bucket_count_grows_with_orders_up_to_the_cap(spark):
+    from geomart.plans.cleaning import ORDERS_PER_BUCKET, order_bucket_count
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert order_bucket_count(spark, 0) == 1
+    assert order_bucket_count(spark, ORDERS_PER_BUCKET + 1) == min(cap, 2)
+    assert order_bucket_count(spark, ORDERS_PER_BUCKET * 10_000) == cap
