@@ -46,8 +46,9 @@ BLOCK_lengthS, BLOCK_SETS = 1 << 20, 1024  # of a block of a candidate group
 class Likeness:
     """When two documents link."""
 
-    words: int = 5  # of a shingle
-    percent: int = 80  # of the union that both must share
+    words: int = 4  # of a shingle
+    percent: int = 85  # of the union that both must share; links are exact for
+    # any value, but below 85 common passages make candidate groups larger
 
 
 @cache
@@ -62,7 +63,7 @@ def bands(percent: int) -> dict[str, np.ndarray]:
             segments = (apart + 2) // 2
         else:
             segments = apart + 1
-            while True:  # spare segments for the usual number of small ones
+            while segments < 1.5 * apart:  # spare segments for the usual number of small ones
                 load = low / segments
                 few = segments * math.exp(-load) * (1 + load)
                 if segments - apart >= few + 2 * math.sqrt(few):
@@ -281,7 +282,7 @@ def one_of_each_group(docs: DataFrame, when: Likeness = Likeness(), id_col: str
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the smallest id that links connect it to; documents
     link that share 85% of their 4-word shingles."""
-    rows = fixed(similar_groups(read_table(spark, data_dir, "documents"), Likeness(4, 85)))
+    rows = fixed(similar_groups(read_table(spark, data_dir, "documents")))
     least = rows.where("group IS NOT NULL").groupBy("group").agg(F.min("id").alias("least"))
     return rows.join(least, "group", "left").select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
