@@ -88,7 +88,7 @@ def count_corpus(texts: DataFrame) -> Counts:
             yield pa.RecordBatch.from_arrays([pa.array(slot), batch["n"]], ["slot", "n"])
 
     sums = words.mapInArrow(by_context, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    contexts = np.zeros(CONTEXTS, np.int64)
+    contexts = np.zeros(CONTEXTS, np.float32)  # exact to 2^24, then to seven digits
     contexts[sums["slot"].to_numpy(np.int64)] = sums["n"]
     return Counts(int(total), int(distinct), contexts, frequent["word"].to_numpy(np.int64).view(np.uint64)[order],
                   frequent["n"].to_numpy(np.int64)[order], max(1, math.ceil(total / PART_TOKENS)))
@@ -103,34 +103,71 @@ def _frequent_at(words: np.ndarray, counts: Counts) -> tuple[np.ndarray, np.ndar
     return at, (counts.frequent[at] == words if len(counts.frequent) else np.zeros(len(words), bool))
 
 
+def _parts_of(words: np.ndarray, context: np.ndarray, counts: Counts) -> np.ndarray:
+    """The part of the vocabulary that counts each occurrence."""
+    spread = np.where(_frequent_at(words, counts)[1], mix(words + context.astype(np.uint64)), words)
+    return (spread >> np.uint64(32)).astype(np.int64) % counts.parts
+
+
+def _by_part(of: np.ndarray, words: np.ndarray, counts: Counts, last: np.ndarray | int = 0, bits: int = 0) -> np.ndarray:
+    """An order by part, then word, then ``last`` (of so many bits)."""
+    high = counts.parts.bit_length()
+    key = (of.astype(np.uint64) << np.uint64(64 - high)) | (words >> np.uint64(high + bits) << np.uint64(bits)) | np.uint64(last)
+    return np.argsort(key)
+
+
+def _lists(of: np.ndarray, first: np.ndarray, words: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """The parts in ``of`` (in order), and per part a list of the distinct words,
+    of how many entries each has, and of each column's entries."""
+    parts, start = np.unique(of, return_index=True)
+    by_word = pa.array(np.append(np.searchsorted(first, start), len(first)), pa.int32())
+    by_entry = pa.array(np.append(start, len(of)), pa.int32())
+    runs = np.diff(np.append(first, len(of))).astype(np.int32)
+    return parts, [pa.ListArray.from_arrays(by_word, pa.array(words[first].view(np.int64))), pa.ListArray.from_arrays(by_word, pa.array(runs)),
+                   *[pa.ListArray.from_arrays(by_entry, pa.array(c)) for c in columns]]
+
+
+_PAIRS = "part long, words array<long>, runs array<int>, contexts array<int>, n array<int>"
+
+
+def _pairs(batches: Iterator[pa.RecordBatch], counts: Counts) -> Iterator[pa.RecordBatch]:
+    """How often each word follows each context in a slice of documents, per
+    part of the vocabulary."""
+    for batch in batches:
+        for part in slices(batch, "text", 16 << 20):
+            words, before, _ = _tokens(part["text"])
+            context = _context(before)
+            of = _parts_of(words, context, counts)
+            order = _by_part(of, words, counts, context.astype(np.uint64), 20)
+            words, of, context = words[order], of[order], context[order]
+            new_word = np.concatenate([[True], (words[1:] != words[:-1]) | (of[1:] != of[:-1])])
+            pair = np.flatnonzero(new_word | np.concatenate([[True], context[1:] != context[:-1]]))
+            n = np.diff(np.append(pair, len(words))).astype(np.int32)
+            parts, lists = _lists(of[pair], np.flatnonzero(new_word[pair]), words[pair], context[pair].astype(np.int32), n)
+            yield pa.RecordBatch.from_arrays([pa.array(parts), *lists], ["part", "words", "runs", "contexts", "n"])
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch], counts: Counts) -> Iterator[pa.RecordBatch]:
     """Per slice of documents: a row with its documents, and one for each part of
     the vocabulary with the distinct words, how often each follows, and per
     occurrence its document, whether that is held out, and the context."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        for part in slices(batch, "text", most_rows=_ROWS):
+        for part in slices(batch, "text", 8 << 20, _ROWS):
             number += 1
             words, before, rows = _tokens(part["text"])
             context = _context(before)
             held = part["held_out"].to_numpy(zero_copy_only=False)
-            spread = np.where(_frequent_at(words, counts)[1], mix(words + context.astype(np.uint64)), words)
-            of = (spread >> np.uint64(32)).astype(np.int64) % counts.parts
-            order = np.lexsort((words, of))
+            of = _parts_of(words, context, counts)
+            order = _by_part(of, words, counts)
             words, of = words[order], of[order]
             places = ((rows << 21) | (held[rows].astype(np.int64) << 20) | context)[order].astype(np.uint32).view(np.int32)
             first = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (of[1:] != of[:-1])]))
-            parts, start = np.unique(of, return_index=True)
-            runs = np.diff(np.append(first, len(words))).astype(np.int32)
-            cut = lambda at, size: pa.array(np.append(at, size), pa.int32())
-            n = len(parts)
-            none = lambda kind: pa.nulls(n, pa.list_(kind))
-            word_cuts = cut(np.searchsorted(first, start), len(first))
+            parts, lists = _lists(of, first, words, places)
+            none = lambda kind: pa.nulls(len(parts), pa.list_(kind))
             names = ["part", "slice", "ids", "held", "tokens", "words", "runs", "places"]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(parts), pa.array(np.full(n, number)), none(pa.int64()), none(pa.bool_()), none(pa.int64()),
-                pa.ListArray.from_arrays(word_cuts, pa.array(words[first].view(np.int64))), pa.ListArray.from_arrays(word_cuts, pa.array(runs)),
-                pa.ListArray.from_arrays(cut(start, len(places)), pa.array(places))], names)
+            yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(np.full(len(parts), number)), none(pa.int64()), none(pa.bool_()),
+                                              none(pa.int64()), *lists], names)
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), values)
             yield pa.RecordBatch.from_arrays([
                 pa.array([number % counts.parts]), pa.array([number]), one(part["id"]), one(part["held_out"]),
@@ -173,16 +210,20 @@ def _bucket(n_context: np.ndarray) -> np.ndarray:
 def _ratios(group: pa.Table, counts: Counts) -> pa.Table:
     """How many held-out occurrences fall into each cell of context bucket and
     rounded ratios of the mixture's parts."""
-    group = group.filter(group["words"].is_valid())
-    cells, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    if group.num_rows:
-        part = _counted(group, counts)
-        use = ~part.held
-        context = part.n_context[use] - 1
-        pair = np.where(context > 0, (part.n_pair[use] - 1) / np.maximum(context, 1), 0)
-        word = (part.n_word[use] - 1) / max(counts.total - 1, 1)
-        level = lambda p: np.where(p > 0, np.clip(np.rint(2 * np.log2(np.maximum(p * (counts.words + 1), 1e-30))) + RATIOS // 4, 1, RATIOS - 1), 0).astype(np.int64)
-        cells, n = np.unique((_bucket(context) * RATIOS + level(pair)) * RATIOS + level(word), return_counts=True)
+    words, runs, contexts, n = (group[c].combine_chunks().flatten().to_numpy() for c in ("words", "runs", "contexts", "n"))
+    distinct, place = np.unique(words.view(np.uint64), return_inverse=True)
+    place = np.repeat(place, runs)
+    n_word = np.bincount(place, n, len(distinct))
+    at, known = _frequent_at(distinct, counts)
+    n_word[known] = counts.frequent_n[at[known]]
+    pairs, place = np.unique(place * CONTEXTS + contexts, return_inverse=True)
+    n_pair = np.bincount(place, n)
+    context = counts.contexts[pairs % CONTEXTS] - 1
+    pair = np.where(context > 0, (n_pair - 1) / np.maximum(context, 1), 0)
+    word = (n_word[pairs // CONTEXTS] - 1) / max(counts.total - 1, 1)
+    level = lambda p: np.where(p > 0, np.clip(np.rint(2 * np.log2(np.maximum(p * (counts.words + 1), 1e-30))) + RATIOS // 4, 1, RATIOS - 1), 0).astype(np.int64)
+    cells, place = np.unique((_bucket(context) * RATIOS + level(pair)) * RATIOS + level(word), return_inverse=True)
+    n = np.bincount(place, n_pair).astype(np.int64)
     return pa.table({"cell": cells, "n": n})
 
 
@@ -262,9 +303,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("id", "text", "held_out")
     counts = count_corpus(docs.where("NOT held_out"))
-    parts = docs.mapInArrow(partial(_occurrences, counts=counts), _OCCURRENCES).groupBy("part")
-    cells = parts.applyInArrow(per_group(_ratios, counts=counts), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    pairs = docs.where("NOT held_out").select("text").mapInArrow(partial(_pairs, counts=counts), _PAIRS)
+    cells = pairs.groupBy("part").applyInArrow(per_group(_ratios, counts=counts), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     weights = learn_weights(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(np.float64))
+    parts = docs.mapInArrow(partial(_occurrences, counts=counts), _OCCURRENCES).groupBy("part")
     sums = parts.applyInArrow(per_group(_score_part, counts=counts, weights=weights), _SUMS)
     rows = sums.groupBy("slice").applyInArrow(_gather, "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return rows.withColumn("train_tokens", F.lit(counts.total).cast("long"))
