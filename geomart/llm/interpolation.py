@@ -12,7 +12,7 @@ slice of documents is turned into arrays of word occurrences, grouped by word;
 a part of the vocabulary then meets all its occurrences in one task, which has
 the counts and returns sums per document. Words that make up more than a
 65,536th of the corpus are spread further by their context. Contexts are
-counted by a 20-bit hash, which keeps their table at a fixed size.
+counted by an 18-bit hash, which keeps their table at a fixed size.
 """
 
 from __future__ import annotations
@@ -32,12 +32,13 @@ from geomart.llm.columns import fixed
 from geomart.llm.wordhash import mix, per_group, slices, word_hashes
 from geomart.sources.tables import read_table
 
-CONTEXTS = 1 << 20
+_BITS = 18
+CONTEXTS = 1 << _BITS
 FREQUENT = 1 << 16  # words with a larger share than one in so many are spread by context
 PART_TOKENS = 2_000_000
 END = np.uint64(0x5851F42D4C957F2D)  # the end of a text, a word like others; also the context of a first word
 BUCKETS, RATIOS = 40, 80
-_ROWS = 2048  # documents of a slice: 11 bits beside the context's 20 and one for held out
+_ROWS = 1 << (31 - _BITS)  # documents of a slice, beside a context and a bit for held out
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _context(words: np.ndarray) -> np.ndarray:
-    return (mix(words) >> np.uint64(44)).astype(np.int64)
+    return (mix(words) >> np.uint64(64 - _BITS)).astype(np.int64)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +139,7 @@ def _pairs(batches: Iterator[pa.RecordBatch], counts: Counts) -> Iterator[pa.Rec
             words, before, _ = _tokens(part["text"])
             context = _context(before)
             of = _parts_of(words, context, counts)
-            order = _by_part(of, words, counts, context.astype(np.uint64), 20)
+            order = _by_part(of, words, counts, context.astype(np.uint64), _BITS)
             words, of, context = words[order], of[order], context[order]
             new_word = np.concatenate([[True], (words[1:] != words[:-1]) | (of[1:] != of[:-1])])
             pair = np.flatnonzero(new_word | np.concatenate([[True], context[1:] != context[:-1]]))
@@ -161,7 +162,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch], counts: Counts) -> Iterator[
             of = _parts_of(words, context, counts)
             order = _by_part(of, words, counts)
             words, of = words[order], of[order]
-            places = ((rows << 21) | (held[rows].astype(np.int64) << 20) | context)[order].astype(np.uint32).view(np.int32)
+            places = ((rows << (_BITS + 1)) | (held[rows].astype(np.int64) << _BITS) | context)[order].astype(np.uint32).view(np.int32)
             first = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (of[1:] != of[:-1])]))
             parts, lists = _lists(of, first, words, places)
             none = lambda kind: pa.nulls(len(parts), pa.list_(kind))
@@ -190,7 +191,7 @@ def _counted(group: pa.Table, counts: Counts) -> _Part:
     words, runs = (group[c].combine_chunks().flatten().to_numpy() for c in ("words", "runs"))
     places = group["places"].combine_chunks()
     packed = places.flatten().to_numpy().view(np.uint32)
-    context, held, row = (packed & np.uint32(CONTEXTS - 1)).astype(np.int64), (packed >> np.uint32(20)) & np.uint32(1) == 1, (packed >> np.uint32(21)).astype(np.int64)
+    context, held, row = (packed & np.uint32(CONTEXTS - 1)).astype(np.int64), (packed >> np.uint32(_BITS)) & np.uint32(1) == 1, (packed >> np.uint32(_BITS + 1)).astype(np.int64)
     words = words.view(np.uint64)
     distinct, place = np.unique(words, return_inverse=True)
     place = np.repeat(place, runs)
