@@ -135,7 +135,7 @@ def _pairs(batches: Iterator[pa.RecordBatch], counts: Counts) -> Iterator[pa.Rec
     """How often each word follows each context in a slice of documents, per
     part of the vocabulary."""
     for batch in batches:
-        for part in slices(batch, "text", 16 << 20):
+        for part in slices(batch, "text", 6 << 20):
             words, before, _ = _tokens(part["text"])
             context = _context(before)
             of = _parts_of(words, context, counts)
@@ -154,7 +154,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch], counts: Counts) -> Iterator[
     occurrence its document, whether that is held out, and the context."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        for part in slices(batch, "text", 8 << 20, _ROWS):
+        for part in slices(batch, "text", 6 << 20, _ROWS):
             number += 1
             words, before, rows = _tokens(part["text"])
             context = _context(before)
