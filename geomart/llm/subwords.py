@@ -138,15 +138,19 @@ class Lattice:
         left = np.repeat(self.stop, size) - np.arange(total)
         place = np.arange(total) + np.repeat(start - self.start, size)
         self.piece = np.full((total, LONGEST), -1, np.int32)
+        score = np.full((total, LONGEST), -np.inf, np.float32)
         for length in range(1, LONGEST + 1):
             fits = np.flatnonzero(left >= length)
             if not len(fits):
                 break
             p = place[fits]
-            self.piece[fits, length - 1] = _find(vocabulary, mix((sums[p + length] - sums[p]) * inverse[p]))
-        bare = self.piece[:, 0] < 0
-        self.piece[bare, 0] = vocabulary.byte_ids[text[place[bare]]]
-        score = np.where(self.piece >= 0, vocabulary.logp[self.piece], np.float32(-np.inf))
+            ids = _find(vocabulary, mix((sums[p + length] - sums[p]) * inverse[p]))
+            if length == 1:
+                ids = np.where(ids < 0, vocabulary.byte_ids[text[p]], ids)
+            hit = np.flatnonzero(ids >= 0)
+            self.piece[fits[hit], length - 1] = ids[hit]
+            score[fits[hit], length - 1] = vocabulary.logp[ids[hit]]
+        self.upto = np.full((total, LONGEST), np.inf, np.float32)
         # From the end of each word back: the log of the sum over all ways on.
         onward = np.zeros(total + LONGEST + 1, np.float32)
         order = np.argsort(left, kind="stable")
@@ -159,10 +163,11 @@ class Lattice:
             ahead[:, -1] = 0 if left[i[0]] <= LONGEST else ahead[:, -1]
             value = value + ahead
             top = value.max(1)
-            onward[i] = top + np.log(np.exp(value - top[:, None]).sum(1))
+            upto = np.cumsum(np.exp(value - top[:, None]), 1)
+            onward[i] = top + np.log(upto[:, -1])
             score[i, :ways] = value - onward[i][:, None]
+            self.upto[i, :ways] = upto / upto[:, -1:]
         self.logp = score
-        self.upto = np.cumsum(np.exp(score), 1, dtype=np.float32)
 
     def draw(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One segmentation per text: piece ids, their number and log-probability per text."""
@@ -173,8 +178,8 @@ class Lattice:
         while len(active):
             noise = mix(noise + np.uint64(1))
             i = place[active]
-            u = (noise >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24) * self.upto[i, -1]
-            length = np.minimum((self.upto[i] <= u[:, None]).sum(1), LONGEST - 1)
+            u = (noise >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
+            length = (self.upto[i] <= u[:, None]).sum(1)
             steps.append((active, self.piece[i, length]))
             count[active] += 1
             total[active] += self.logp[i, length]
@@ -260,7 +265,7 @@ def sample(column: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, k: int):
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, k: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text", 1 << 20):
+        for part in slices(batch, "text", 3 << 20):
             seeds = part["seed"].to_numpy().view(np.uint64)
             for r, rows, ids, counts, logp, include in sample(part["text"], seeds, vocabulary, k):
                 if len(rows):
