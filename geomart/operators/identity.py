@@ -21,19 +21,15 @@ from pyspark.sql import functions as F
 
 # Rows per numbering range; a range is sorted inside one task.
 DEFAULT_ROWS_PER_RANGE = 2_000_000
-# Upper bound on the number of ranges, which bounds the broadcast offset table.
-MAX_RANGES = 65_536
 
 
 def _range_bounds(df: DataFrame, order_col: str, rows_per_range: int) -> list[float]:
     """Approximate quantiles of ``order_col`` splitting ``df`` into similar ranges."""
-    n = df.count()
-    ranges = min(MAX_RANGES, max(1, math.ceil(n / max(1, rows_per_range))))
-    if ranges == 1:
-        return []
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(2, partitions, math.ceil(df.count() / max(1, rows_per_range)))
     probs = [i / ranges for i in range(1, ranges)]
     bounds = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs,
-                                        max(10_000, 4 * ranges))).first()[0]
+                                        max(10_000, 4 * ranges))).first()[0] or []
     return sorted(set(float(b) for b in bounds if b is not None))
 
 
@@ -50,13 +46,9 @@ def with_position(df: DataFrame, order_col: str, out_col: str, keys: list[str] |
     """
     keys = list(keys or [])
     bounds = _range_bounds(df, order_col, rows_per_range)
-    if not bounds:
-        # Small enough for one range: number each group directly.
-        w = Window.partitionBy(*keys).orderBy(order_col, *(tiebreak or []))
-        return df.withColumn(out_col, F.row_number().over(w).cast("bigint"))
     ordered = df.withColumn("_range_key", F.coalesce(F.col(order_col).cast("double"),
                                                      F.lit(float("-inf"))))
-    splits = [float("-inf")] + bounds + [float("inf")]
+    splits = [float("-inf")] + (bounds or [0.0]) + [float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="_range_key", outputCol="_range",
                         handleInvalid="keep").transform(ordered)
     counts = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_range_rows"))
@@ -71,7 +63,7 @@ def with_position(df: DataFrame, order_col: str, out_col: str, keys: list[str] |
             + [F.col("r._range") == F.col("o._range")], "inner"
         ).select("r.*", "o._offset")
     else:
-        # At most MAX_RANGES rows: a proven bound, so the offsets are broadcast.
+        # One row per range of rows_per_range rows: small enough to broadcast.
         joined = ranged.join(F.broadcast(offsets), on="_range", how="inner")
     in_range = Window.partitionBy(*keys, "_range").orderBy(order_col, *(tiebreak or []))
     return (joined.withColumn(out_col, (F.row_number().over(in_range) + F.col("_offset")).cast("bigint"))

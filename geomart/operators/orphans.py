@@ -25,7 +25,8 @@ def _parent_keys(parent: DataFrame, pk: str) -> DataFrame:
 
 
 def _semi(child: DataFrame, fk: str, parent: DataFrame, pk: str, how: str) -> DataFrame:
-    keys = _parent_keys(parent, pk)
+    # Distinct keys: a parent key with a large share of the rows counts once.
+    keys = _parent_keys(parent, pk).distinct()
     return child.join(keys, child[fk] == keys["_parent_key"], how)
 
 

@@ -165,11 +165,10 @@ ORDER_KEYED = ("order_headers", "order_items", "order_payments", "order_reviews"
 ORDERS_PER_BUCKET = 500_000
 
 
-def order_bucket_count(spark: SparkSession, orders: int) -> int:
-    """Buckets for the order tables: about ORDERS_PER_BUCKET orders each, at most
-    the session's shuffle partitions (all four tables share the count)."""
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(limit, -(-orders // ORDERS_PER_BUCKET)))
+def order_bucket_count(orders: int) -> int:
+    """Buckets for the order tables: about ORDERS_PER_BUCKET orders each, however
+    many there are (all four tables share the count)."""
+    return max(1, -(-orders // ORDERS_PER_BUCKET))
 
 
 def bucketed_table_name(version: str, name: str) -> str:
@@ -248,8 +247,7 @@ class ModelAuditError(RuntimeError):
     """Raised when the cleaned model breaks a declared key; nothing is published."""
 
 
-def publish_clean_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        max_orders: int | None = None) -> str:
+def publish_clean_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
     """Clean, write, audit and publish the model; returns the version folder.
 
     The nine cleaned tables and the quarantined rows (with their table name)
@@ -257,14 +255,13 @@ def publish_clean_model(spark: SparkSession, data_dir: str, out_dir: str | None
     fourteen declared keys, and only when every count is zero is the version
     published with a commit marker. A stopped or failed run leaves an
     unpublished folder that no reader uses; a rerun writes a new complete
-    version. The raw tables are only read. ``max_orders`` optionally keeps only
-    the first orders in stored order before pruning (no cap by default).
+    version. The raw tables are only read.
     """
     from geomart.plans.integrity import audit_counts
 
     version = out_dir or new_work_dir(spark, "clean_model")
     raw = read_tables(spark, data_dir)
-    buckets = order_bucket_count(spark, raw["order_headers"].count())
+    buckets = order_bucket_count(raw["order_headers"].count())
 
     def stage(name: str, df: DataFrame) -> DataFrame:
         if name in ORDER_KEYED:
@@ -273,11 +270,6 @@ def publish_clean_model(spark: SparkSession, data_dir: str, out_dir: str | None
         write_parquet(df, f"{version}/{name}")
         return spark.read.parquet(f"{version}/{name}")
 
-    if max_orders is not None:
-        # Optional cap, applied before orders are pruned by customer: only the
-        # first orders in stored order are kept, to shrink a trial model.
-        from geomart.plans.profiles import first_rows_in_file_order
-        raw["order_headers"] = first_rows_in_file_order(raw["order_headers"], max_orders)
     model = clean_tables(typed_tables(raw), stage)
     run_concurrently([
         lambda n=name, rows=rows: write_parquet(

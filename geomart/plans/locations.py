@@ -311,12 +311,13 @@ def with_point(geo: DataFrame) -> DataFrame:
 def geolocation_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add a point column to every raw location and write the table laid out by zone.
 
-    Rows are range-partitioned and sorted by zone before writing, so each file
-    covers a narrow zone range and a zone lookup reads few files.
+    Rows are range-partitioned and sorted by zone and load order before writing,
+    so each file covers a narrow range, a zone lookup reads few files, and a zone
+    with many rows is spread over several tasks.
     """
     path = out_dir or new_work_dir(spark, "location_points")
     table = with_point(_geo(spark, data_dir).select(*LOCATION_COLUMNS))
-    write_parquet(table.repartitionByRange(ZONE).sortWithinPartitions(ZONE, "load_seq"), path)
+    write_parquet(table.repartitionByRange(ZONE, "load_seq").sortWithinPartitions(ZONE, "load_seq"), path)
     return spark.read.parquet(path)
 
 

@@ -63,11 +63,12 @@ def write_clustered(df: DataFrame, path: str, key: str, block: int = 1000,
 
     Rows go into one folder per block of ``block`` consecutive key values
     (pruned at planning time) and are range-partitioned and sorted by the key
-    inside, so Parquet row-group statistics skip the rest.
+    inside, so Parquet row-group statistics skip the rest. A key with many rows
+    is split further by a hash of the row.
     """
     assert_not_reading(df, path)
     (df.withColumn(block_col, F.floor(F.col(key) / block).cast("int"))
-     .repartitionByRange(key).sortWithinPartitions(key)
+     .repartitionByRange(F.col(key), F.xxhash64(*df.columns)).sortWithinPartitions(key)
      .write.mode("errorifexists").partitionBy(block_col).parquet(path))
 
 

@@ -9,6 +9,7 @@ batch: an aggregate of ``max(struct(batch, ...))`` with partial aggregation.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,9 @@ def read_upserts(spark: SparkSession, root: str, keys: list[str], columns: list[
     """The current table: for every key, the row written by the latest batch."""
     try:
         rows = spark.read.parquet(root)
-    except Exception:
-        if schema is None:
+    except AnalysisException as error:
+        # Only a table to which no batch has written yet is empty.
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
     others = [c for c in columns if c not in keys]

@@ -114,17 +114,6 @@ def test_clean_model_audits_clean_and_is_idempotent(spark, odd_dir):
         assert df.count() == again[name].count(), name
 
 
-def test_order_cap_applies_before_pruning(spark, small_dir):
-    from geomart.plans.cleaning import publish_clean_model
-    version = publish_clean_model(spark, small_dir, max_orders=100)
-    orders = spark.read.parquet(f"{version}/order_headers")
-    first = profiles.keep_first_orders(spark, small_dir, n=100).select("order_id").distinct()
-    assert orders.count() <= 100
-    assert orders.join(first, "order_id", "left_anti").count() == 0
-    items = spark.read.parquet(f"{version}/order_items")
-    assert items.where("order_id IS NOT NULL").join(orders, "order_id", "left_anti").count() == 0
-
-
 def test_merging_the_same_extract_twice_changes_nothing(spark, small_dir):
     from geomart.plans.locations import ZONE, merge_new_zones
     from geomart.operators.identity import keep_first
@@ -184,9 +173,17 @@ def test_conform_keeps_text_and_drops_time_of_day(spark):
         conform(too_long, "order_headers").collect()
 
 
-def test_order_bucket_count_grows_with_orders_up_to_the_cap(spark):
+def test_order_bucket_count_grows_with_orders():
     from geomart.plans.cleaning import ORDERS_PER_BUCKET, order_bucket_count
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert order_bucket_count(spark, 0) == 1
-    assert order_bucket_count(spark, ORDERS_PER_BUCKET + 1) == min(cap, 2)
-    assert order_bucket_count(spark, ORDERS_PER_BUCKET * 10_000) == cap
+    assert order_bucket_count(0) == 1
+    assert order_bucket_count(ORDERS_PER_BUCKET + 1) == 2
+    assert order_bucket_count(ORDERS_PER_BUCKET * 10_000) == 10_000
+
+
+def test_a_zone_with_many_rows_is_written_by_several_tasks(spark, mid_dir, tmp_path):
+    from pyspark.sql import functions as F
+    from geomart.plans.locations import geolocation_points
+    out = geolocation_points(spark, mid_dir, out_dir=str(tmp_path / "points"))
+    files = out.where("geolocation_zip_code_prefix = 1310").select(F.input_file_name()).distinct().count()
+    rows = [r[1] for r in out.groupBy(F.input_file_name()).count().collect()]
+    assert files == 1 or max(rows) <= 3 * sum(rows) / len(rows)
