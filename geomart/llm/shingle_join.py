@@ -39,7 +39,8 @@ from geomart.sources.tables import read_table
 
 _BITS = 52  # of a shingle's hash; the rest numbers the documents of a slice
 _SHORT = 100  # sets up to this size allow one difference in a segment
-BLOCK_lengthS, BLOCK_SETS = 1 << 20, 1024  # of a block of a candidate group
+MARKS = 1 << 23  # bits that tell which texts may be in a candidate group
+BLOCK_SHINGLES, BLOCK_SETS = 1 << 20, 1024  # of a block of a candidate group
 
 
 @dataclass(frozen=True)
@@ -234,6 +235,25 @@ def _compare(group: pa.Table, when: Likeness) -> pa.Table:
     return pa.table({"a": pa.array(a[a != b]), "b": pa.array(b[a != b])})
 
 
+def _marked(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        slot = batch["slot"].to_numpy()
+        keep = (marks[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1) == 1
+        yield batch.filter(pa.array(keep)).select(["id", "text"])
+
+
+def _likely_in(docs: DataFrame, near: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id may be in ``near``, so that the join that decides
+    it shuffles few other texts. Ids are marked in a bit map of fixed size; a
+    shared mark lets a row pass, none is lost."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    words = (near.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas())
+    marks = np.zeros(MARKS >> 6, np.uint64)
+    marks[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    return docs.withColumn("slot", slot).mapInArrow(partial(_marked, marks=marks), docs.select("id", "text").schema)
+
+
 def similar_groups(docs: DataFrame, when: Likeness = Likeness(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, digest, size, group)`` per row of ``docs``: a hash of its text, the
     size of its shingle set, and a key that two rows share exactly if links
@@ -251,7 +271,7 @@ def similar_groups(docs: DataFrame, when: Likeness = Likeness(), id_col: str = "
     # One document stands for each node; blocks bound what a task compares.
     stand = sized.groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"))
     near = stand.join(near, "node")
-    groups = near.groupBy("component").agg(F.greatest(F.sum("size") / BLOCK_lengthS, F.count("*") / BLOCK_SETS).alias("load"))
+    groups = near.groupBy("component").agg(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS).alias("load"))
     total = groups.agg(F.sum("load")).first()[0] or 0.0
     units = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(2 * total))
     groups = groups.withColumn("blocks", F.ceil("load"))
@@ -260,7 +280,7 @@ def similar_groups(docs: DataFrame, when: Likeness = Likeness(), id_col: str = "
     near = near.withColumn("other", F.explode(others))
     pair = F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))
     near = fixed(near.select("id", pair.alias("part"), F.when(F.col("blocks") == 1, F.pmod(pair, F.lit(units))).otherwise(pair).alias("unit")))
-    texts = (docs.alias("d").join(near.alias("n"), F.col("d.id").eqNullSafe(F.col("n.id"))).select("n.unit", "n.part", "d.text"))
+    texts = (_likely_in(docs, near).alias("d").join(near.alias("n"), F.col("d.id").eqNullSafe(F.col("n.id"))).select("n.unit", "n.part", "d.text"))
     links = connected_components(texts.groupBy("unit").applyInArrow(per_group(_compare, when=when), "a long, b long"))
     joined = sized.join(links.withColumnRenamed("component", "root"), "node", "left")
     return joined.select("id", "digest", "size", F.when(F.col("size") > 0, F.coalesce("root", "node")).alias("group"))
@@ -270,13 +290,15 @@ def one_of_each_group(docs: DataFrame, when: Likeness = Likeness(), id_col: str
     """The rows of ``docs`` without near duplicates: of each group of linked
     documents the one with the smallest id stays, and of equal rows one. Texts
     without words are linked with nothing."""
+    columns = docs.columns
     rows = similar_groups(docs, when, id_col, text_col)
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "digest"))
     grouped = rows.where("group IS NOT NULL").groupBy("group").agg(first.alias("first")).select("first.id", "first.digest")
     keep = grouped.unionByName(rows.where("group IS NULL").select("id", "digest").distinct())
-    kept = (docs.withColumn("_digest", F.xxhash64(text_col)).alias("d")
-            .join(keep.alias("k"), F.col(f"d.{id_col}").eqNullSafe(F.col("k.id")) & (F.col("d._digest") == F.col("k.digest")), "left_semi"))
-    return kept.dropDuplicates([id_col, "_digest"]).drop("_digest")
+    keep = keep.select(F.col("digest").alias("_digest"), F.xxhash64("id", "digest").alias("_row"))
+    docs = docs.withColumn("_digest", F.xxhash64(text_col)).withColumn("_row", F.xxhash64(id_col, "_digest"))
+    # Both steps need the same keys together, so the texts are shuffled once.
+    return docs.join(keep, ["_digest", "_row"], "left_semi").dropDuplicates(["_digest", "_row"]).select(*columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
