@@ -56,7 +56,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
         for lang in batch["lang"].unique().to_pylist():
-            for part in slices(batch.filter(pa.compute.equal(batch["lang"], lang)), "text"):
+            for part in slices(batch.filter(pa.compute.equal(batch["lang"], lang)), "text", 1 << 20):
                 slot, starts, _ = _trigrams(part["text"])
                 # From the first letter of the first word on; separators alone tell nothing.
                 if len(starts):

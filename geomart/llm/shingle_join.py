@@ -40,6 +40,7 @@ from geomart.sources.tables import read_table
 _BITS = 52  # of a shingle's hash; the rest numbers the documents of a slice
 _SHORT = 100  # sets up to this size allow one difference in a segment
 MARKS = 1 << 23  # bits that tell which texts may be in a candidate group
+SLICE_BYTES = 1 << 20  # of text hashed at once
 BLOCK_SHINGLES, BLOCK_SETS = 1 << 20, 1024  # of a block of a candidate group
 
 
@@ -143,7 +144,7 @@ def _chain(entries: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _sizes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             hashes, _, sizes = shingle_sets(part["text"], length)
             yield pa.RecordBatch.from_arrays([part["id"], part["digest"], pa.array(sizes, pa.int64()), pa.array(set_keys(hashes, sizes))],
                                              ["id", "digest", "size", "node"])
@@ -156,7 +157,7 @@ def _rows(entry, node, other) -> pa.RecordBatch:
 def _entries(batches: Iterator[pa.RecordBatch], when: Likeness) -> Iterator[pa.RecordBatch]:
     """Index entries, one per slice of documents, and links found inside it."""
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             hashes, rows, sizes = shingle_sets(part["text"], when.words)
             entries, of = index_entries(hashes, rows, sizes, when.percent)
             if not len(entries):
