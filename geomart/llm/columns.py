@@ -11,6 +11,7 @@ from geomart.session import checkpoint_root
 
 # White space that separates words: space and the control characters 9 to 13.
 BLANKS = r"[\x20\x09-\x0D]+"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def lower_ascii(text: Column) -> Column:
@@ -52,3 +53,13 @@ def fixed(df: DataFrame) -> DataFrame:
     the same rows again, also after an executor is lost."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose session then passes rows to Python 8 MB at a time, unless it
+    has a limit of its own: Spark's default lets one batch of long texts take
+    64 MB several times over, in the executor and in Python."""
+    conf = df.sparkSession.conf
+    if conf.get(BATCH_BYTES, None) is None:
+        conf.set(BATCH_BYTES, "8m")
+    return df

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geomart.llm.columns import in_small_batches
 from geomart.llm.wordhash import slices, text_bytes
 from geomart.sources.tables import read_table
 
@@ -72,7 +73,7 @@ def learn(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-probability of each trigram slot (rows) in each of
     them (columns), from all rows of ``(text, lang)`` with both given. The table
     has ``SLOTS`` rows however large the corpus is."""
-    counts = (docs.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang").mapInArrow(_count, "lang string, slot int, n long")
+    counts = (in_small_batches(docs).where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang").mapInArrow(_count, "lang string, slot int, n long")
               .groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas())
     langs = sorted(counts["lang"].unique())
     table = np.full((SLOTS, len(langs)), 0.5)
@@ -145,7 +146,7 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], text_col: str
     Texts that are null or hold no letter are ``und`` with score 0.
     """
     langs, table = model
-    rows = docs.select(*keep, F.col(text_col).alias("_text"))
+    rows = in_small_batches(docs).select(*keep, F.col(text_col).alias("_text"))
     kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema if f.name != "_text")
     return rows.mapInArrow(partial(_predict, langs=langs, table=table),
                            kept + "lang_pred string, score double, langs array<struct<lang: string, share: double>>")

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomart.llm.columns import fixed
+from geomart.llm.columns import fixed, in_small_batches
 from geomart.llm.components import connected_components
 from geomart.llm.wordhash import mix, per_group, slices, word_hashes
 from geomart.sources.tables import read_table
@@ -142,6 +142,13 @@ def _chain(entries: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.flatnonzero(np.concatenate([[True], entries[1:] != entries[:-1]])), links[:, 0], links[:, 1]
 
 
+def _sliced_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle sets of any number of texts, one after the other, and their
+    sizes; hashing needs memory for one slice of text only."""
+    parts = [shingle_sets(part["text"], length) for part in slices(pa.record_batch([texts], ["text"]), "text", SLICE_BYTES)]
+    return np.concatenate([hashes for hashes, _, _ in parts]), np.concatenate([sizes for _, _, sizes in parts])
+
+
 def _sizes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text", SLICE_BYTES):
@@ -223,7 +230,7 @@ def _compare(group: pa.Table, when: Likeness) -> pa.Table:
     a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(parts)]
     for start, stop in zip(cuts, cuts[1:]):
-        hashes, _, sizes = shingle_sets(texts.slice(start, stop - start), when.words)
+        hashes, sizes = _sliced_sets(texts.slice(start, stop - start), when.words)
         nodes = set_keys(hashes, sizes)
         _, first = np.unique(nodes, return_index=True)
         if len(first) > 1:
@@ -263,7 +270,7 @@ def similar_groups(docs: DataFrame, when: Likeness = Likeness(), id_col: str = "
     Rows without words have size 0 and a null group. Ids may repeat or be null;
     each row counts by its own text.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    docs = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sized = fixed(docs.withColumn("digest", F.xxhash64("text")).mapInArrow(partial(_sizes, length=when.words), "id long, digest long, size long, node long"))
     found = (docs.select("text").mapInArrow(partial(_entries, when=when), "entry long, node long, other long")
              .repartition(F.coalesce("entry", "node")).sortWithinPartitions("entry", "node")
