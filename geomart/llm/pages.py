@@ -24,9 +24,18 @@ from geomart.sources.tables import read_table
 TRAINING_PAGES = 400  # at most so many of the given pages are used for training
 FEATURES = 1 << 14
 
+# Skipped whole: comments, and elements without text of the page. Only the text
+# of scripts, styles and text areas runs to the end of a page without an end tag;
+# of the others, the tag alone is skipped then, as if it is closed in itself.
+# Elements of the same name may stand inside.
+_INSIDE = r"[^<]*+(?:<(?!/?\2\b)[^<]*+)*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|head|iframe|select)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(noscript|template|svg|iframe|select|title)\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+>"
+    rf"(?:(?<!/>){_INSIDE}(?:<\2\b(?:[^>]*/>|{_INSIDE}</\2\s*>){_INSIDE})*+</\2\s*>)?"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
+# Any other start tag ends an open head.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes".split())
 _HINT = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[A-Za-z]+")
 _BLANKS = re.compile(r"[\x20\x09-\x0D]+")
@@ -50,7 +59,7 @@ def leaf_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         linked = 0
 
     for m in _TOKEN.finditer(page):
-        raw, close, tag, more, text = m.group(1), m.group(2), m.group(3), m.group(4), m.group(5)
+        raw, close, tag, more, text = m.group(1) or m.group(2), m.group(3), m.group(4), m.group(5), m.group(6)
         if text is not None:
             parts.append(text)
             if any(p.startswith("a ") for p in path):
@@ -63,7 +72,10 @@ def leaf_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
                 at = next((i for i in range(len(path) - 1, -1, -1) if path[i].split(" ", 1)[0] == tag), None)
                 if at is not None:
                     del path[at:]
-            elif tag not in VOID and not more.endswith("/"):
+                continue
+            if tag not in IN_HEAD and path and path[-1].startswith("head "):
+                path.pop()
+            if tag not in VOID and not more.endswith("/"):
                 if tag in ENDS_P:
                     at = next((i for i, p in enumerate(path) if p.startswith("p ")), None)
                     if at is not None:

@@ -33,6 +33,18 @@ def test_unseen_layout_and_odd_pages(spark):
     assert got[1] == got[2] == got[6] == "" and len(got) == 8
 
 
+def test_left_out_end_tags_lose_no_text():
+    texts = lambda page: [(b[1], any(p.startswith("head ") for p in b[0])) for b in pages.leaf_blocks(page)]
+    article = "<article><p>One</p><p>Two</p></article>"
+    want = [("One", False), ("Two", False)]
+    head = "<html><head><meta charset=utf-8><title>T</title><link href=x>"
+    assert texts(f"{head}<body>{article}") == texts(f"{head}{article}") == texts(f"{head}</head><body>{article}") == want
+    for icon in ("<svg class='a>b' />", "<svg width=1>", "<svg><title>i</title><svg><text>x</text></svg><svg/><text>y</text></svg>", "<iframe src=x>",
+                 "<select><option>x</select>"):
+        assert texts(f"<body>{icon}{article}") == texts(f"<body>{icon}{article}<svg/>") == want
+    assert texts("<p>One</p><script>if (a < b) {}<p>Two</p>") == want[:1]
+
+
 def test_held_out_made_up_layouts():
     made = pages.made_up_pages(seed=2)
     weights, moves = pages.train(pages.made_up_pages(seed=1))
