@@ -4,7 +4,7 @@ Each learned language is a distribution over byte trigrams. A document's words
 are scored under every language; expectation-maximisation finds the shares in
 which the languages explain the words. The languages kept are the set with the
 best likelihood after a penalty per language, so a few borrowed words do not
-add one.
+add one. Sets grow until no larger one can be better.
 """
 
 from __future__ import annotations
@@ -92,27 +92,44 @@ def mixture(loglik: np.ndarray, rows: np.ndarray, n_rows: int) -> tuple[np.ndarr
     near = np.exp(loglik - top)
     share = np.full((n_rows, n_langs), 1 / max(n_langs, 1), np.float32)
 
-    def refit(share: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
-        value = np.zeros(n_rows)
+    def refit(share: np.ndarray, rounds: int, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Better shares for the rows ``of``, and the likelihood with them."""
+        inside = np.isin(np.arange(n_rows), of)[rows] if len(of) < len(has) else slice(None)
+        part_near, size = near[inside], words[of]
+        place, first = np.repeat(np.arange(len(of)), size), np.cumsum(size) - size
+        share = share[of]
         for _ in range(rounds):
-            part = near * share[rows]
+            part = part_near * share[place]
             total = part.sum(1, keepdims=True) + np.float32(1e-30)
-            share[has] = np.add.reduceat(part / total, first) / words[has, None]
-        if len(has):
-            value[has] = np.add.reduceat(np.log((near * share[rows]).sum(1) + 1e-30, dtype=np.float64), first)
-        return share, value
+            share = np.add.reduceat(part / total, first) / size[:, None].astype(np.float32)
+        return share, np.add.reduceat(np.log((part_near * share[place]).sum(1) + 1e-30, dtype=np.float64), first)
 
-    share, _ = refit(share, ROUNDS)
-    order = np.argsort(-share, 1, kind="stable")
     best, kept, chosen = np.full(n_rows, -np.inf), np.zeros((n_rows, n_langs), bool), share.copy()
-    for size in range(1, min(n_langs, 3) + 1):
+    kept[:, :1] = True
+    if not len(has):
+        return chosen, kept
+    share[has], most = refit(share, ROUNDS, has)
+    # No shares explain the words better than this: the likelihood is concave, so
+    # its slope at the shares found bounds it.
+    mixed = (near * share[rows]).sum(1, keepdims=True) + np.float32(1e-30)
+    slope = np.add.reduceat(near / mixed, first, dtype=np.float64).max(1) / words[has]
+    limit = np.full(n_rows, -np.inf)
+    limit[has] = most + words[has] * np.log(np.maximum(slope, 1))
+    order = np.argsort(-share, 1, kind="stable")
+    penalty = 2 + 0.5 * np.log(np.maximum(words, 1))
+    chosen, open_ = share.copy(), has
+    for size in range(1, n_langs + 1):
+        open_ = open_[limit[open_] - size * penalty[open_] > best[open_]]  # larger sets can still be better
+        if not len(open_):
+            break
         inside = np.zeros((n_rows, n_langs), bool)
         np.put_along_axis(inside, order[:, :size], True, 1)
         start = np.where(inside, np.maximum(share, 1e-3), 0).astype(np.float32)
-        fitted, value = refit(start / start.sum(1, keepdims=True), 3 if size > 1 else 1)
-        value -= size * (2 + 0.5 * np.log(np.maximum(words, 1)))
-        better = value > best
-        best[better], kept[better], chosen[better] = value[better], inside[better], fitted[better]
+        fitted, value = refit(start / start.sum(1, keepdims=True), 3 if size > 1 else 1, open_)
+        value -= size * penalty[open_]
+        better = value > best[open_]
+        rows_better = open_[better]
+        best[rows_better], kept[rows_better], chosen[rows_better] = value[better], inside[rows_better], fitted[better]
     return chosen, kept
 
 

@@ -24,3 +24,14 @@ def test_mixed_and_odd_texts(spark):
     assert languages.identify(docs.limit(0), model).count() == 0
     nothing = languages.learn(train.limit(0))
     assert {r["lang_pred"] for r in languages.identify(docs, nothing).collect()} == {"und"}
+
+
+def test_every_language_of_a_text_is_found(spark):
+    texts = {"en": "the cat and the dog were in the house with them ", "fr": "les chats et les chiens étaient dans la maison avec eux ",
+             "de": "der Hund und die Katze waren mit ihnen im Haus geblieben ", "ru": "кошка и собака были вместе с ними в старом доме ",
+             "fi": "kissa ja koira olivat heidän kanssaan vanhassa talossa "}
+    model = languages.learn(spark.createDataFrame([(t * 5, lang) for lang, t in texts.items()], "text string, lang string"))
+    docs = spark.createDataFrame([("".join(t * 8 for t in texts.values()),), (texts["de"] * 8,)], "text string")
+    mixed, single = languages.identify(docs.coalesce(1), model).collect()
+    assert {x["lang"] for x in mixed["langs"]} == set(texts)
+    assert mixed["score"] < 0.3 and [x["lang"] for x in single["langs"]] == ["de"]
