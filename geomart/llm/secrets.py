@@ -28,6 +28,14 @@ class Rule:
     least: int = 0  # shorter matches are dropped
 
 
+# A private key goes on after its first line with headers and base64, in lines or
+# joined by blanks, quotes and escaped line ends, up to its last line if it has one.
+_BETWEEN = r"""(?:\\[nrt]|<br\x20?/?>|[\x09-\x0D\x20"'+\\>#*,;|])"""
+_KEY_BODY = (
+    rf"(?:{_BETWEEN}*+[A-Za-z]++-[A-Za-z]++:\x20?[A-Za-z0-9,-]++)*+"
+    rf"(?:{_BETWEEN}*+[A-Za-z0-9+/=]{{32,}}+|(?:\r?\n|\\n)[\x20\t]*+[A-Za-z0-9+/=]++[\x20\t]*+(?![^\r\n\\-]))*+"
+    r"(?:[^-]{0,100}+-----END [A-Z ]*PRIVATE KEY-----)?")
+
 # In the order in which kinds are listed at equal starts; the first three are
 # the base kinds. The length of runs is part of the expression where that gives
 # the same matches.
@@ -35,7 +43,7 @@ RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + _KEY_BODY),
     Rule("code_host_token", r"(?:ghp|gho|ghs|ghr)_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("map_key", r"AIza[A-Za-z0-9_-]{35}"),
