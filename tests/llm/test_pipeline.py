@@ -26,5 +26,12 @@ def test_each_stage_takes_effect_and_keeps_the_rest(spark):
     assert {r["doc_id"] for r in out} == set(ids("source mix"))
 
 
+def test_documents_stay_when_none_names_its_language(spark):
+    rows = [(1, "the cat sat on the mat", None), (2, "дом у моря", None), (3, "12 34", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == rows[:2]
+
+
 def test_run_on_the_given_tables(spark, odd_dir):
     assert pipeline.run(spark, odd_dir).count() > 0
