@@ -7,10 +7,12 @@ best-first search, where a region of the lattice is bounded by the highest
 noisy score inside it. Each comes with the probability that such a draw
 includes it, so that sums over samples can be weighted.
 
-The first draw from the whole lattice and the next from what is left of it
-differ almost always; that case runs for all texts at once. Where they would
-repeat (short texts), the search goes through the lattice node by node. Both
-give the same distribution.
+Such draws are the same as drawing from the whole lattice, then from what is
+left of it. Independent draws differ almost always, and are made for all texts
+at once. A draw that repeats an earlier one of its text (short texts) is made
+again from what is left: the search goes through the lattice node by node, and
+its best segmentation that is not drawn yet counts. Earlier draws stay, so the
+distribution is that of the search alone.
 
 Pieces never cross the start of a word, so the lattice is built once per
 distinct word of a batch. Bytes without a piece have a piece each, so every
@@ -35,7 +37,6 @@ from pyspark.sql import functions as F
 from geomart.llm.wordhash import _BASE, _INVERSE, _power, mix, slices, text_bytes
 from geomart.sources.tables import read_table
 
-LONGEST = 16  # bytes of a piece, a space being one; longer pieces are not used
 SPACE = 32
 _TABLE_BITS = 20
 
@@ -50,6 +51,7 @@ class Vocabulary:
     logp: np.ndarray
     byte_ids: np.ndarray
     inner: np.ndarray  # bytes that occur in pieces of several bytes
+    longest: int  # bytes of a piece, a space being one
 
 
 def _hash(data: bytes) -> int:
@@ -80,7 +82,7 @@ def load_vocabulary(path: str) -> Vocabulary:
             logp[i] = -25.0
         elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
             piece = model.id_to_piece(i).replace("▁", " ").encode()
-            if len(piece) > LONGEST or b" " in piece.lstrip(b" "):
+            if b" " in piece.lstrip(b" "):
                 continue
             key = int(mix(np.array([_hash(piece)], np.uint64))[0])
             slot = key >> (64 - _TABLE_BITS)
@@ -89,7 +91,7 @@ def load_vocabulary(path: str) -> Vocabulary:
             slots[slot], keys[slot], pieces[i] = i, key, piece
             if len(piece) > 1:
                 inner[list(piece)] = True
-    return Vocabulary(pieces, slots, keys, logp.astype(np.float32), byte_ids, inner)
+    return Vocabulary(pieces, slots, keys, logp.astype(np.float32), byte_ids, inner, max(map(len, pieces), default=1))
 
 
 def _find(vocabulary: Vocabulary, keys: np.ndarray) -> np.ndarray:
@@ -137,9 +139,8 @@ class Lattice:
         total = int(self.stop[-1]) if len(size) else 0
         left = np.repeat(self.stop, size) - np.arange(total)
         place = np.arange(total) + np.repeat(start - self.start, size)
-        self.piece = np.full((total, LONGEST), -1, np.int32)
-        score = np.full((total, LONGEST), -np.inf, np.float32)
-        for length in range(1, LONGEST + 1):
+        hits = []
+        for length in range(1, vocabulary.longest + 1):
             fits = np.flatnonzero(left >= length)
             if not len(fits):
                 break
@@ -148,19 +149,24 @@ class Lattice:
             if length == 1:
                 ids = np.where(ids < 0, vocabulary.byte_ids[text[p]], ids)
             hit = np.flatnonzero(ids >= 0)
-            self.piece[fits[hit], length - 1] = ids[hit]
-            score[fits[hit], length - 1] = vocabulary.logp[ids[hit]]
-        self.upto = np.full((total, LONGEST), np.inf, np.float32)
+            hits.append((fits[hit], ids[hit]))
+        # As wide as the longest piece that occurs.
+        longest = max((i + 1 for i, (at, _) in enumerate(hits) if len(at)), default=1)
+        self.piece = np.full((total, longest), -1, np.int32)
+        score = np.full((total, longest), -np.inf, np.float32)
+        for i, (at, ids) in enumerate(hits[:longest]):
+            self.piece[at, i], score[at, i] = ids, vocabulary.logp[ids]
+        self.upto = np.full((total, longest), np.inf, np.float32)
         # From the end of each word back: the log of the sum over all ways on.
-        onward = np.zeros(total + LONGEST + 1, np.float32)
+        onward = np.zeros(total + longest + 1, np.float32)
         order = np.argsort(left, kind="stable")
         groups = np.searchsorted(left[order], np.arange(1, int(size.max(initial=0)) + 2))
         for lo, hi in zip(groups, groups[1:]):
             i = order[lo:hi]
-            ways = min(LONGEST, int(left[i[0]]))
+            ways = min(longest, int(left[i[0]]))
             value = score[i, :ways]
             ahead = np.stack([onward[i + k] for k in range(1, ways + 1)], 1)
-            ahead[:, -1] = 0 if left[i[0]] <= LONGEST else ahead[:, -1]
+            ahead[:, -1] = 0 if left[i[0]] <= longest else ahead[:, -1]
             value = value + ahead
             top = value.max(1)
             upto = np.cumsum(np.exp(value - top[:, None]), 1)
@@ -251,18 +257,37 @@ def sample(column: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, k: int):
         left = left - np.exp(logp)
         draws.append((ids, counts, logp))
     bar = _below(noisy, np.log(np.maximum(left, 1e-300)), _uniform(seeds, k))
-    again |= left < 1e-6
+    again |= left < 1e-6  # what is left is then too small to be told by subtraction
     plain = np.flatnonzero(~again)
     include = lambda logp, bar: -np.expm1(-np.exp(np.minimum(logp - bar, 50)))
     for r, (ids, counts, logp) in enumerate(draws):
         yield r, plain, ids[np.repeat(~again, counts)], counts[plain], logp[plain], include(logp[plain], bar[plain])
+    ends = [np.cumsum(counts) for _, counts, _ in draws]
     for row in np.flatnonzero(again):
-        found = lattice.search(row, k + 1, int(seeds[row]))
-        bar_here = found[k][0] if len(found) > k else -np.inf
-        for r, (_, logp, ids) in enumerate(found[:k]):
+        first = [(draws[r][0][ends[r][row] - draws[r][1][row]:ends[r][row]].tolist(), float(draws[r][2][row])) for r in range(k)]
+        found, bar_here = _distinct(lattice, int(row), first, int(seeds[row]))
+        for r, (ids, logp) in enumerate(found):
             yield r, np.array([row]), np.array(ids, np.int32), np.array([len(ids)]), np.array([logp]), include(np.array([logp]), bar_here)
 
 
+def _distinct(lattice: Lattice, row: int, draws: list[tuple[list[int], float]], seed: int) -> tuple[list[tuple[list[int], float]], float]:
+    """The independent ``draws`` of a text with repeats drawn again from what is
+    left of the lattice, and the noisy score of the best one not drawn. Fewer
+    draws, and a score of minus infinity, if the lattice has no more."""
+    kept, bound = [], np.inf
+    for r in range(len(draws) + 1):
+        # The highest noisy score of what is left and where it lies are independent,
+        # so the score serves whether or not its segmentation is needed.
+        rest = (f for f in lattice.search(row, len(kept) + 1, (seed + r * int(_BASE)) % 2 ** 64) if all(f[2] != ids for ids, _ in kept))
+        best = next(rest, None)
+        if best is None:
+            return kept, -np.inf
+        bound = -np.logaddexp(-bound, -best[0])
+        if r < len(draws):
+            kept.append(draws[r] if all(draws[r][0] != ids for ids, _ in kept) else (best[2], best[1]))
+    return kept, bound
+
+
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, k: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text", 3 << 20):

@@ -47,7 +47,7 @@ def every_segmentation(text, vocabulary):
     return from_(0)
 
 
-@pytest.mark.parametrize("text", ["an", "the"])
+@pytest.mark.parametrize("text", ["an", "the", "hello"])
 def test_draws_follow_the_lattice_without_replacement(vocabulary, text):
     ways = every_segmentation(text, vocabulary)
     weight = np.array([math.exp(sum(vocabulary.logp[i] for i in w)) for w in ways])
@@ -64,5 +64,22 @@ def test_draws_follow_the_lattice_without_replacement(vocabulary, text):
         both.update({got[row, 0], got[row, 1]})
         assert got[row, 0] != got[row, 1]
     for way, chance in p.items():
+        assert first[way] / n == pytest.approx(chance, abs=0.015)
         second = sum(q * chance / (1 - q) for other, q in p.items() if other != way)
         assert both[way] / n == pytest.approx(chance + second, abs=0.04)
+
+
+def test_the_longest_pieces_are_used(vocabulary):
+    for word in ("является", "населения"):
+        piece = vocabulary.pieces.index(f" {word}".encode())
+        lattice = subwords.Lattice(pa.array([word]), vocabulary)
+        assert piece in lattice.piece[0]
+
+
+def test_inclusion_is_the_chance_of_being_drawn(vocabulary):
+    n, total = 3000, 0.0
+    top = max(every_segmentation("an", vocabulary), key=lambda way: sum(vocabulary.logp[i] for i in way))
+    seeds = np.arange(n, dtype=np.uint64) * np.uint64(7919)
+    for _, _, ids, counts, _, include in subwords.sample(pa.array(["an"] * n), seeds, vocabulary, 2):
+        total += sum(1 / chance for way, chance in zip(np.split(ids, np.cumsum(counts)[:-1]), include) if way.tolist() == top)
+    assert total / n == pytest.approx(1, abs=0.05)
