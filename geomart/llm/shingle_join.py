@@ -12,7 +12,9 @@ documents agree on some segment whole. Documents are indexed by their segments:
   skipping segments with fewer than two shingles, which common passages would
   fill with unrelated documents; a document with too many of those keeps them.
 * Short sets use half as many segments, and each also without any one of its
-  shingles, so that one difference in a segment is allowed.
+  shingles, so that one difference in a segment is allowed. So do long sets if
+  links need less than 85%: whole segments would be too small then. Long sets
+  have spare segments here too, for those with fewer than three shingles.
 
 Documents that share an index entry form candidate groups, in which all links
 are then computed exactly. Equal sets are one node throughout. Large candidate
@@ -38,8 +40,10 @@ from geomart.llm.wordhash import mix, per_group, slices, word_hashes
 from geomart.sources.tables import read_table
 
 _BITS = 52  # of a shingle's hash; the rest numbers the documents of a slice
-_SHORT = 100  # sets up to this size allow one difference in a segment
+_SHORT = 100  # sets up to this size allow one difference in a segment,
+_LOOSE = 85  # and all sets if links need a smaller percentage
 MARKS = 1 << 23  # bits that tell which texts may be in a candidate group
+WHOLE_MARKS = 1 << 24  # bits that tell which segments without a shingle may equal a whole one
 SLICE_BYTES = 1 << 20  # of text hashed at once
 BLOCK_SHINGLES, BLOCK_SETS = 1 << 20, 1024  # of a block of a candidate group
 
@@ -49,31 +53,30 @@ class Likeness:
     """When two documents link."""
 
     words: int = 4  # of a shingle
-    percent: int = 85  # of the union that both must share; links are exact for
-    # any value, but below 85 common passages make candidate groups larger
+    percent: int = 85  # of the union that both must share
 
 
 @cache
 def bands(percent: int) -> dict[str, np.ndarray]:
-    """Per band of sizes: the smallest, allowed differences, segments, and
-    whether a segment may differ in one shingle."""
+    """Per band of sizes: the smallest, segments, how many of them always agree,
+    whether these may differ in one shingle, and the size below which segments
+    are skipped."""
     low, rows = 1, []
     while low < 2 ** 31:
         high = low * 100 // percent
         apart = (100 - percent) * high // percent
-        if high <= _SHORT:
-            segments = (apart + 2) // 2
-        else:
-            segments = apart + 1
-            while segments < 1.5 * apart:  # spare segments for the usual number of small ones
-                load = low / segments
-                few = segments * math.exp(-load) * (1 + load)
-                if segments - apart >= few + 2 * math.sqrt(few):
-                    break
-                segments += 1 + segments // 200
-        rows.append((low, apart, segments, high <= _SHORT))
+        less = high <= _SHORT or percent < _LOOSE
+        differ = apart // 2 if less else apart  # segments that may not agree
+        segments, least = differ + 1, 0 if high <= _SHORT else 3 if less else 2
+        while least and segments < 1.5 * differ:  # spare segments for the usual number of small ones
+            load = low / segments
+            few = segments * math.exp(-load) * sum(load ** k / math.factorial(k) for k in range(least))
+            if segments - differ >= few + 2 * math.sqrt(few):
+                break
+            segments += 1 + segments // 200
+        rows.append((low, apart, segments, segments - differ, less, least))
         low = high + 1
-    return dict(zip(("low", "apart", "segments", "short"), map(np.array, zip(*rows))))
+    return dict(zip(("low", "apart", "segments", "agree", "less", "least"), map(np.array, zip(*rows))))
 
 
 def shingle_sets(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,8 +104,10 @@ def set_keys(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(sums[stop] - sums[stop - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
-def index_entries(hashes: np.ndarray, rows: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The index entries of every set, and their rows."""
+def index_entries(hashes: np.ndarray, rows: np.ndarray, sizes: np.ndarray, percent: int,
+                  marks: np.ndarray | None = None, only_whole: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The index entries of every set, and their rows: those of whole segments,
+    and of segments without a shingle, of which ``marks`` lets only some pass."""
     by_band = bands(percent)
     own = np.searchsorted(by_band["low"], np.maximum(sizes, 1), "right") - 1
     weight, out, of = mix(hashes + np.uint64(2)), [], []
@@ -121,20 +126,58 @@ def index_entries(hashes: np.ndarray, rows: np.ndarray, sizes: np.ndarray, perce
         total[slot[filled]] = np.add.reduceat(w, filled)
         doc = np.repeat(np.arange(len(sizes)), segments)
         salt = mix((band[doc] * 2 ** 32 + np.arange(len(doc)) - start[doc]).astype(np.uint64) + np.uint64(3))
-        short = by_band["short"][np.maximum(band, 0)]
-        few = np.bincount(doc, count < 2, minlength=len(sizes))
-        spare = segments - by_band["apart"][np.maximum(band, 0)]
-        keep = (count > 1) | (short | (few >= spare))[doc]
+        less, least, agree = (by_band[name][np.maximum(band, 0)] for name in ("less", "least", "agree"))
+        few = np.bincount(doc, count < least[doc], minlength=len(sizes))
+        least = np.where(few >= agree, 0, least)
+        # The other set's segment may have one shingle less, and is then whole.
+        keep = count >= least[doc] - less[doc]
         out.append(mix(total[keep] + salt[keep]))
         of.append(doc[keep])
-        less = short[r]
-        out.append(mix(total[slot[less]] - w[less] + salt[slot[less]]))
-        of.append(r[less])
+        if only_whole:
+            continue
+        without = less[r] & (count[slot] >= least[r])
+        entries, without = mix(total[slot[without]] - w[without] + salt[slot[without]]), r[without]
+        if marks is not None:
+            word, bit = _place(entries)
+            passes = (marks[word] >> bit) & np.uint64(1) == 1
+            entries, without = entries[passes], without[passes]
+        out.append(entries)
+        of.append(without)
     if not out:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     return np.concatenate(out), np.concatenate(of)
 
 
+def _place(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word and bit of each entry's mark."""
+    slot = entries & np.uint64(WHOLE_MARKS - 1)
+    return (slot >> np.uint64(6)).astype(np.int64), slot & np.uint64(63)
+
+
+def _mark_whole(batches: Iterator[pa.RecordBatch], when: Likeness) -> Iterator[pa.RecordBatch]:
+    marks = np.zeros(WHOLE_MARKS >> 6, np.uint64)
+    for batch in batches:
+        for part in slices(batch, "text", SLICE_BYTES):
+            word, bit = _place(index_entries(*shingle_sets(part["text"], when.words), when.percent, only_whole=True)[0])
+            np.bitwise_or.at(marks, word, np.uint64(1) << bit)
+    used = np.flatnonzero(marks)
+    for start in range(0, len(used), 1 << 16):
+        some = used[start:start + (1 << 16)]
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(marks[some].view(np.int64))], ["word", "bits"])
+
+
+def _whole_marks(docs: DataFrame, when: Likeness) -> np.ndarray:
+    """Marks of all whole segments. Two segments that differ in one shingle agree
+    as the smaller one, whole, and the larger one without a shingle; so what
+    equals no whole segment need not be indexed. The bit map has a fixed size: a
+    shared mark lets an entry pass, none is lost."""
+    found = (docs.select("text").mapInArrow(partial(_mark_whole, when=when), "word long, bits long")
+             .groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas())
+    marks = np.zeros(WHOLE_MARKS >> 6, np.uint64)
+    marks[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    return marks
+
+
 def _chain(entries: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First place of every entry in sorted order, and links between neighbours of equal entries."""
     same = np.flatnonzero((entries[1:] == entries[:-1]) & (nodes[1:] != nodes[:-1])) + 1
@@ -161,12 +204,12 @@ def _rows(entry, node, other) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([entry, node, other], ["entry", "node", "other"])
 
 
-def _entries(batches: Iterator[pa.RecordBatch], when: Likeness) -> Iterator[pa.RecordBatch]:
+def _entries(batches: Iterator[pa.RecordBatch], when: Likeness, marks: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Index entries, one per slice of documents, and links found inside it."""
     for batch in batches:
         for part in slices(batch, "text", SLICE_BYTES):
             hashes, rows, sizes = shingle_sets(part["text"], when.words)
-            entries, of = index_entries(hashes, rows, sizes, when.percent)
+            entries, of = index_entries(hashes, rows, sizes, when.percent, marks)
             if not len(entries):
                 continue
             order = np.argsort(entries)
@@ -272,7 +315,8 @@ def similar_groups(docs: DataFrame, when: Likeness = Likeness(), id_col: str = "
     """
     docs = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sized = fixed(docs.withColumn("digest", F.xxhash64("text")).mapInArrow(partial(_sizes, length=when.words), "id long, digest long, size long, node long"))
-    found = (docs.select("text").mapInArrow(partial(_entries, when=when), "entry long, node long, other long")
+    marks = _whole_marks(docs, when) if when.percent < _LOOSE else None  # else few segments lack a shingle
+    found = (docs.select("text").mapInArrow(partial(_entries, when=when, marks=marks), "entry long, node long, other long")
              .repartition(F.coalesce("entry", "node")).sortWithinPartitions("entry", "node")
              .mapInArrow(_links, "a long, b long"))
     near = connected_components(found)

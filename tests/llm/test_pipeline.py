@@ -33,5 +33,12 @@ def test_documents_stay_when_none_names_its_language(spark):
     assert sorted(map(tuple, kept)) == rows[:2]
 
 
+def test_a_copy_without_its_last_sixth_is_a_near_duplicate(spark):
+    words = [f"w{i}" for i in range(600)]
+    texts = [words[:300], words[:250], words[300:], words[300:545], words[:150] + words[450:]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 2, 4]
+
+
 def test_run_on_the_given_tables(spark, odd_dir):
     assert pipeline.run(spark, odd_dir).count() > 0

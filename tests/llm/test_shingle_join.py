@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from geomart.llm import shingle_join
 from geomart.llm.wordhash import word_hashes
@@ -91,16 +92,19 @@ def test_empty_table_and_repeated_ids(spark, tmp_path):
     assert got == sorted([(4, 5, 4), (4, 5, 4), (4, 1, 4), (None, 5, 4), (None, 0, None)], key=str)
 
 
-def test_similar_sets_always_share_an_index_entry():
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_always_share_an_index_entry(percent):
     rng = np.random.default_rng(1)
     for size in (6, 9, 15, 33, 60, 95, 101, 150, 420, 2500):
         for _ in range(40):
             base = rng.integers(0, 2 ** 52, size).astype(np.uint64)
-            drop = rng.integers(0, 15 * size // 100 + 1)
+            drop = rng.integers(0, (100 - percent) * size // 100 + 1)
             other = np.sort(base[drop:])
             base = np.sort(base)
-            if 100 * len(other) < 85 * len(base):
+            if 100 * len(other) < percent * len(base):
                 continue
-            entries, rows = shingle_join.index_entries(np.concatenate([base, other]), np.repeat([0, 1], [len(base), len(other)]),
-                                                       np.array([len(base), len(other)]), 85)
-            assert not drop or set(entries[rows == 0]) & set(entries[rows == 1]), (size, drop)
+            sets = np.concatenate([base, other]), np.repeat([0, 1], [len(base), len(other)]), np.array([len(base), len(other)]), percent
+            entries, rows = shingle_join.index_entries(*sets)
+            whole, _ = shingle_join.index_entries(*sets, only_whole=True)
+            shared = set(entries[rows == 0]) & set(entries[rows == 1])
+            assert not drop or shared & set(whole), (size, drop)
