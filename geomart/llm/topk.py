@@ -1,10 +1,9 @@
-"""Exact top-k search over sparse integer vectors.
+"""Exact top-k search over integer vectors.
 
-Queries and candidates meet block by block. In a block pair, the candidates
-are postings: for every term (component) the rows that have it and their
-weights. The queries' weights scatter these postings term by term into a dense
-array of scores, from which each query's best are selected; the blocks' best
-are merged at the end. Every query is compared with every candidate.
+Queries and candidates meet block by block. Nearly all components of the vectors
+have a weight, so a block pair is scored by dense matrix products, some components
+at a time. Each query's best are selected from the scores; the blocks' best are
+merged at the end. Every query is compared with every candidate.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from geomart.llm.wordhash import per_group
 from geomart.sources.tables import read_table
 
 QUERY_BLOCK, ROW_BLOCK = 2048, 16384
-_TERMS = 16  # scattered at once
+_TERMS = 16  # multiplied at once
 
 
 def _weights(column: pa.ChunkedArray, terms: int) -> np.ndarray:
