@@ -18,6 +18,7 @@ has add their difference.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -28,25 +29,28 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geomart.llm.columns import fixed, in_small_batches, lower_ascii, split_words
+from geomart.llm.columns import fixed, in_small_batches
 from geomart.llm.wordhash import slices, text_bytes
 from geomart.session import new_work_dir
 from geomart.sources.tables import read_table
 
-SLICE_TERMS = 4_000_000  # different terms in a slice, about; those in enough documents pass through the driver
+SLICE_TERMS = 500_000  # different terms in a slice, about; those in enough documents pass through the driver
+SHARES = 256  # one share of all terms tells how many there are
+MERGED = 4_000_000  # entries of count vectors added up at once in a task
+PAIRS = 1_000_000  # uses of one term by two sources compared at once
+FEW_SOURCES = 100_000  # sources whose totals are sent to every executor
 RATE = 1_000_000_000
 EVERY_TERM = 2 ** 31 - 1
-_OTHER = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # what separates terms: ASCII other than letters
-_LETTER = np.ones(256, bool)
+_LETTER = np.ones(256, bool)  # ASCII other than letters separates terms
 _LETTER[[*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _VALUE = np.random.RandomState(11).randint(1, 2 ** 40, 256)
 
 
-def _split(part: pa.RecordBatch, n_slices: int) -> pa.RecordBatch:
-    """The terms of each text, one row per document and slice, each term followed by
-    a blank, which no term holds, and the language."""
+def _split(part: pa.RecordBatch, n_slices: int, only_first: bool = False) -> pa.RecordBatch:
+    """The terms of each text, one row per document and slice (all slices, or the
+    first), each term followed by a blank, which no term holds, and the language."""
     data, at = text_bytes(part["text"])
     letter = _LETTER[data]
     edge = np.zeros(len(data) + 1, bool)
@@ -58,9 +62,11 @@ def _split(part: pa.RecordBatch, n_slices: int) -> pa.RecordBatch:
     row = np.searchsorted(at, starts, "right") - 1
     of = np.zeros(len(starts), np.int64)
     if n_slices > 1 and len(starts):
-        within = np.arange(len(chars)) - np.repeat(place[:-1], np.diff(place))
-        of = np.add.reduceat(_VALUE[chars] * (2 * within + 1), place[:-1]) % n_slices
-        order = np.argsort(row * n_slices + of, kind="stable")
+        first, last = place[:-1], place[1:] - 1
+        # Some of a term's characters and its length tell its slice.
+        of = _VALUE[chars[first]] + 3 * _VALUE[chars[last]] + 5 * _VALUE[chars[(first + last) // 2]] + 7 * _VALUE[chars[np.minimum(first + 1, last)]]
+        of = ((of + 11 * _VALUE[(last - first) & 255]) >> 8) % n_slices
+        order = np.flatnonzero(of == 0) if only_first else np.argsort(row * n_slices + of, kind="stable")
         terms, row, of = terms.take(pa.array(order)), row[order], of[order]
     terms = pc.binary_join_element_wise(terms, part["lang"].take(pa.array(row)), " ")
     cuts = np.flatnonzero(np.diff(row * n_slices + of, prepend=-1))
@@ -75,53 +81,80 @@ def _split_all(batches: Iterator[pa.RecordBatch], n_slices: int) -> Iterator[pa.
             yield _split(part, n_slices)
 
 
+def _some_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different terms of one of ``SHARES`` slices."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            yield pa.RecordBatch.from_arrays([_split(part, SHARES, only_first=True)["terms"].flatten().unique()], ["term"])
+
+
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of sparse vectors per language and source, for each batch."""
+    """Sums of sparse vectors per language and source, over as many of them as fit."""
+    numbers, keys, totals = {}, [], []
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        found, back = np.unique(np.concatenate(keys), return_inverse=True)
+        return found, np.bincount(back, np.concatenate(totals), len(found))
+
+    def rows() -> pa.RecordBatch:
+        found, total = merged()
+        of, names = pa.array(found >> 32), list(numbers)
+        return pa.RecordBatch.from_arrays([pa.array([x[0] for x in names], pa.string()).take(of), pa.array([x[1] for x in names], pa.string()).take(of),
+                                           pa.array(found & 0xFFFFFFFF), pa.array(total.astype(np.int64))], ["lang", "source", "index", "count"])
+
     for batch in batches:
-        indices, sizes = batch["vector"].field("indices"), pc.list_value_length(batch["vector"].field("indices"))
-        lang, source = batch["lang"].dictionary_encode(), batch["source"].dictionary_encode()
-        group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
-        width = 1 << 32
-        keys, back = np.unique(np.repeat(group, sizes.to_numpy()) * width + indices.flatten().to_numpy(), return_inverse=True)
-        total = np.bincount(back, batch["vector"].field("values").flatten().to_numpy(), len(keys)).astype(np.int64)
-        group, index = keys // width, keys % width
-        yield pa.RecordBatch.from_arrays(
-            [lang.dictionary.take(pa.array(group // max(len(source.dictionary), 1))), source.dictionary.take(pa.array(group % max(len(source.dictionary), 1))), pa.array(index), pa.array(total)],
-            ["lang", "source", "index", "count"])
-
-
-def term_counts(docs: DataFrame, least_documents: int = 3) -> DataFrame:
-    """``(lang, source, term, count)``: how often each source of a language uses each
-    term that at least so many documents of the language contain. ``docs`` has the
-    text columns ``text``, ``lang`` and ``source`` without nulls."""
+        indices = batch["vector"].field("indices")
+        group = np.array([numbers.setdefault(x, len(numbers)) for x in zip(batch["lang"].to_pylist(), batch["source"].to_pylist())], np.int64)
+        keys.append((np.repeat(group, pc.list_value_length(indices).to_numpy()) << 32) + indices.flatten().to_numpy())
+        totals.append(batch["vector"].field("values").flatten().to_numpy())
+        if sum(map(len, keys)) > MERGED:
+            found, total = merged()
+            if len(found) > MERGED // 2:
+                yield rows()
+                keys, totals = [], []
+            else:
+                keys, totals = [found], [total]
+    if keys:
+        yield rows()
+
+
+def term_counts(docs: DataFrame, least_documents: int = 3) -> tuple[DataFrame, dict[str, int]]:
+    """``(id, lang, term, in_lang, uses)`` for each term that at least so many
+    documents of a language contain: how often the language and each of its sources
+    (``source``, ``count``) use it; and the number of these terms for each language.
+    ``docs`` has the text columns ``text``, ``lang`` and ``source`` without nulls."""
     spark = docs.sparkSession
-    words = docs.select("lang", F.explode(split_words(lower_ascii(F.col("text")), _OTHER)).alias("term"))
-    different = words.agg(F.approx_count_distinct(F.xxhash64("lang", "term"))).first()[0]
+    docs = in_small_batches(docs).select("text", "lang", "source")
+    different = docs.mapInArrow(_some_terms, "term string").distinct().count() * SHARES
     n_slices = max(1, math.ceil(different / SLICE_TERMS))
     split, path = new_work_dir(spark, "source_terms"), new_work_dir(spark, "source_term_counts")
     schema = "lang string, source string, slice long, terms array<string>"
-    in_small_batches(docs).select("text", "lang", "source").mapInArrow(partial(_split_all, n_slices=n_slices), schema).write.partitionBy("slice").parquet(split)
+    docs.mapInArrow(partial(_split_all, n_slices=n_slices), schema).write.partitionBy("slice").parquet(split)
     # A blank term, which no text has, keeps a slice's vocabulary from being empty.
     blank = spark.createDataFrame([([" "],)] * least_documents, "terms array<string>")
-    counted = []
+    counted, known = [], Counter()
     for k in range(n_slices):
         part = spark.read.schema(schema).parquet(split).where(F.col("slice") == k)
-        model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(least_documents), vocabSize=EVERY_TERM).fit(part.select("terms").unionByName(blank))
-        vocabulary = spark.createDataFrame(pa.table({"index": pa.array(range(len(model.vocabulary)), pa.int64()), "tagged": model.vocabulary}))
-        sums = (model.transform(part).select("lang", "source", "vector").mapInArrow(_summed, "lang string, source string, index long, count long")
-                .groupBy("lang", "source", "index").agg(F.sum("count").alias("count")))
+        model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(least_documents), vocabSize=EVERY_TERM).fit(
+            part.select(F.array_distinct("terms").alias("terms")).unionByName(blank))
+        vocabulary = model.vocabulary
+        known.update(tagged.partition(" ")[2] for tagged in vocabulary if tagged != " ")
+        vocabulary = spark.createDataFrame(pa.table({"index": pa.array(range(len(vocabulary)), pa.int64()), "tagged": vocabulary}))
+        sums = model.transform(part).select("lang", "source", "vector").mapInArrow(_summed, "lang string, source string, index long, count long")
+        by_source = sums.repartition("index").groupBy("index", "lang", "source").agg(F.sum("count").alias("count"))
+        by_term = by_source.groupBy("index", "lang").agg(F.sum("count").alias("in_lang"), F.collect_list(F.struct("source", "count")).alias("uses"))
         counted.append(f"{path}/{k}")
-        (sums.join(F.broadcast(vocabulary), "index")
-         .select("lang", "source", F.substring_index("tagged", " ", 1).alias("term"), "count").write.parquet(counted[-1]))
-    return spark.read.schema("lang string, source string, term string, count long").parquet(*counted)
+        (by_term.join(F.broadcast(vocabulary), "index")
+         .select((F.col("index") + (k << 32)).alias("id"), "lang", F.substring_index("tagged", " ", 1).alias("term"), "in_lang", "uses").write.parquet(counted[-1]))
+    return spark.read.parquet(*counted), known
 
 
-def _rate(count: Column, total: str, terms: str) -> Column:
-    """A count out of ``total`` as a whole number of billionths, smoothed so that
-    absent terms have a rate as well; never 0."""
-    # Decimals, as a billion times a count need not fit 64 bits.
-    more = (count + 1).cast("decimal(19,0)") * F.lit(RATE).cast("decimal(10,0)")
-    return 1 + F.call_function("div", more, (F.col(total) + F.col(terms)).cast("decimal(19,0)"))
+def _rate(count: str | Column, total: str) -> Column:
+    """A count as a whole number of billionths, smoothed so that absent terms have a
+    rate as well; never 0. ``total`` is that of all terms, each counted once more."""
+    more, total = F.col(count) + 1 if isinstance(count, str) else count + 1, F.col(total)
+    long = F.call_function("div", more.cast("decimal(19,0)") * F.lit(RATE).cast("decimal(10,0)"), total.cast("decimal(19,0)"))
+    return 1 + F.when(more < 2 ** 33, F.call_function("div", more * RATE, total)).otherwise(long)
 
 
 def _apart(p: str, q: str) -> Column:
@@ -134,21 +167,44 @@ def _ranked(rows: DataFrame) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(order))
 
 
+def _shared_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each two sources (``a``, ``b``) that share terms: what these terms add to
+    the value, less what each source's terms add by themselves."""
+    apart = lambda p, q: (p - q) ** 2 // q
+    for batch in batches:
+        sizes = pc.list_value_length(batch["uses"]).to_numpy().astype(np.int64)
+        source, rate, absent = (batch["uses"].flatten().field(name).to_numpy() for name in ("number", "rate", "absent"))
+        first, width = np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(sizes, sizes)
+        upto = np.cumsum(width)  # a row meets every row of its term
+        start = 0
+        while start < len(width):
+            stop = max(start + 1, int(np.searchsorted(upto, (upto[start - 1] if start else 0) + PAIRS, "right")))
+            n = width[start:stop]
+            a = np.repeat(np.arange(start, stop), n)
+            b = np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n) + first[a]
+            a, b = a[source[a] != source[b]], b[source[a] != source[b]]
+            p, q, p0, q0 = rate[a], rate[b], absent[a], absent[b]
+            value = apart(p, q) - apart(p, q0) - apart(p0, q) + apart(p0, q0)
+            order = np.lexsort((source[b], source[a]))
+            a, b, value = source[a][order], source[b][order], value[order]
+            cuts = np.flatnonzero((np.diff(a, prepend=-1) != 0) | (np.diff(b, prepend=-1) != 0))
+            if len(cuts):
+                yield pa.RecordBatch.from_arrays([pa.array(a[cuts]), pa.array(b[cuts]), pa.array(np.add.reduceat(value, cuts))], ["a", "b", "value"])
+            start = stop
+
+
 def _pairs(groups: DataFrame, rated: DataFrame) -> DataFrame:
     """``(lang, source, item, value)`` for each two sources of a language."""
-    side = lambda name: groups.select("lang", F.col("source").alias(name), F.col("absent").alias(f"{name}_absent"), "terms")
-    two = side("source").join(side("item").drop("terms"), "lang").where("source <> item")
-    base = two.select("lang", "source", "item", (F.col("terms") * _apart("source_absent", "item_absent")).alias("value"))
-    # A source's terms, as the numbers of terms with each rate, against rates for absent terms.
-    rates = fixed(rated.groupBy("lang", "source", "rate").agg(F.count("*").alias("n")))
-    own = two.join(rates, ["lang", "source"]).select("lang", "source", "item", (F.col("n") * (_apart("rate", "item_absent") - _apart("source_absent", "item_absent"))).alias("value"))
-    other = two.join(rates.withColumnRenamed("source", "item"), ["lang", "item"]).select(
-        "lang", "source", "item", (F.col("n") * (_apart("source_absent", "rate") - _apart("source_absent", "item_absent"))).alias("value"))
-    # Terms that both have: what was added for each of them apart is taken back.
-    one = lambda name: rated.select("lang", "term", F.col("source").alias(name), F.col("rate").alias(f"{name}_rate"), F.col("absent").alias(f"{name}_absent"))
-    both = one("source").join(one("item"), ["lang", "term"]).where("source <> item").groupBy("lang", "source", "item").agg(F.sum(
-        _apart("source_rate", "item_rate") - _apart("source_rate", "item_absent") - _apart("source_absent", "item_rate") + _apart("source_absent", "item_absent")).alias("value"))
-    return reduce(DataFrame.unionByName, [base, own, other, both]).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    side = lambda name, number: groups.select("lang", F.col("source").alias(name), F.col("number").alias(number), F.col("absent").alias(f"{name}_absent"), "terms")
+    rates = fixed(rated.groupBy("number", "rate").agg(F.count("*").alias("n")))
+    two = fixed(side("source", "a").join(side("item", "b").drop("terms"), "lang").where("a <> b"))
+    base = two.select("a", "b", (F.col("terms") * _apart("source_absent", "item_absent")).alias("value"))
+    own = two.join(rates.withColumnRenamed("number", "a"), "a").select("a", "b", (F.col("n") * (_apart("rate", "item_absent") - _apart("source_absent", "item_absent"))).alias("value"))
+    other = two.join(rates.withColumnRenamed("number", "b"), "b").select("a", "b", (F.col("n") * (_apart("source_absent", "rate") - _apart("source_absent", "item_absent"))).alias("value"))
+    uses = rated.groupBy("id").agg(F.collect_list(F.struct("number", "rate", "absent")).alias("uses"))
+    both = uses.select("uses").mapInArrow(_shared_terms, "a long, b long, value long")
+    values = reduce(DataFrame.unionByName, [base, own, other, both]).groupBy("a", "b").agg(F.sum("value").alias("value"))
+    return two.join(values, ["a", "b"]).select("lang", "source", "item", "value")
 
 
 def compare_sources(docs: DataFrame, most_terms: int = 200) -> DataFrame:
@@ -161,19 +217,19 @@ def compare_sources(docs: DataFrame, most_terms: int = 200) -> DataFrame:
     and sources count as empty. Ranks start with the largest value; ties go by item.
     """
     docs = docs.select(*[F.coalesce(name, F.lit("")).alias(name) for name in ("text", "lang", "source")])
-    counts = term_counts(docs)
-    whole = counts.groupBy("lang", "term").agg(F.sum("count").alias("in_lang"))
-    langs = whole.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"))
-    groups = (docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
-              .fillna(0, ["total", "terms", "lang_total"]))
-    absent = F.when(F.col("terms") > 0, _rate(F.lit(0).cast("long"), "total", "terms")).otherwise(1)
-    groups = fixed(groups.withColumn("absent", absent))
-    # Few rows: one per source of a language.
-    rated = counts.join(groups, ["lang", "source"]).withColumn("rate", _rate(F.col("count"), "total", "terms"))
-    terms = rated.join(whole, ["lang", "term"]).withColumn("usual", _rate(F.col("in_lang"), "lang_total", "terms"))
-    terms = terms.where("rate > usual").select("lang", "source", F.col("term").alias("item"), _apart("rate", "usual").alias("value"))
-    parts = {"pair": _ranked(_pairs(groups, rated)), "term": _ranked(terms).where(F.col("rank") <= most_terms)}
+    counts, known = term_counts(docs)
+    uses = counts.select("id", "lang", "term", "in_lang", F.explode("uses").alias("use")).select("id", "lang", "term", "in_lang", "use.*")
+    totals = uses.groupBy("lang", "source").agg(F.sum("count").alias("used"))
+    terms = docs.sparkSession.createDataFrame(list(known.items()), "lang string, terms long")
+    groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(terms, "lang", "left").fillna(0, ["used", "terms"])
+    whole = Window.partitionBy("lang")  # one row per source
+    groups = groups.withColumn("total", F.greatest(F.col("used") + F.col("terms"), F.lit(1))).withColumn("lang_total", F.sum("used").over(whole) + F.col("terms"))
+    groups = fixed(groups.withColumn("absent", _rate(F.lit(0).cast("long"), "total")).withColumn("number", F.monotonically_increasing_id()))
+    few = F.broadcast(groups) if groups.count() <= FEW_SOURCES else groups
+    rated = uses.join(few, ["lang", "source"]).withColumn("rate", _rate("count", "total"))
+    typical = rated.withColumn("usual", _rate("in_lang", "lang_total")).where("rate > usual")
+    typical = typical.select("lang", "source", F.col("term").alias("item"), _apart("rate", "usual").alias("value"))
+    parts = {"pair": _ranked(_pairs(groups, rated)), "term": _ranked(typical).where(F.col("rank") <= most_terms)}
     return reduce(DataFrame.unionByName, [rows.select("lang", "source", F.lit(part).alias("part"), "item", "value", "rank") for part, rows in parts.items()])
 
 
