@@ -14,14 +14,18 @@ Spark jobs:
    pruned, and a NULL child key is never removed.
 
 ``clean_tables`` builds this lazily. ``publish_clean_model`` runs it end to
-end: it writes all tables into one fresh version folder, audits the written
-tables against all fourteen keys, and publishes the version only when every
-count is zero. Analytical jobs read a published version (``cleaned_model``),
-as a data team would: clean once, query many times.
+end: it writes all tables into a fresh folder, audits the written tables
+against all fourteen keys, and publishes them together only when every count
+is zero; a run that fails leaves nothing behind. Published models last: jobs of
+any later application find and read them (``cleaned_model``), as a data team
+would: clean once, query many times. Every model also keeps the rows that it
+received, cleaned away or not, so that ``plans/maintenance.py`` can carry on
+from it when more arrive.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +33,11 @@ from pyspark.sql import functions as F
 
 from geomart.operators.identity import keep_first
 from geomart.operators.orphans import keep_referenced
-from geomart.session import new_work_dir, run_concurrently
-from geomart.sources.model import ENTITY_KEYS, SCHEMAS, conform
-from geomart.sources.sinks import write_bucketed_table, write_commit_marker, write_parquet
+from geomart.session import lasting_dir, new_work_dir, run_concurrently
+from geomart.sources.model import ENTITY_KEYS, FOREIGN_KEYS, SCHEMAS, conform
+from geomart.sources.sinks import write_bucketed_table, write_parquet
 from geomart.sources.tables import MODEL_TABLES, read_tables
+from geomart.sources.versions import Version, latest, next_version
 
 ZONE = "geolocation_zip_code_prefix"
 
@@ -72,6 +77,28 @@ def _no_stage(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
+def received_rows(typed: DataFrame, name: str) -> DataFrame:
+    """The different rows of a conformed table. Locations keep repeats, as only the
+    first row of a zone counts."""
+    return typed if name == "geolocation" else typed.dropDuplicates()
+
+
+def clean_table(name: str, received: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """One table's cleaned rows, from its received rows and its cleaned parents."""
+    if name == "geolocation":
+        return located_zones(received)
+    rows = split_conflicting_keys(received, ENTITY_KEYS[name])[0] if name in ENTITY_KEYS else received
+    for fk in FOREIGN_KEYS:
+        if fk.table == name:
+            rows = keep_referenced(rows, fk.column, parents[fk.parent], fk.parent_column, parent_unique=True)
+    return rows
+
+
+# Tables by the length of their way to a table without parents.
+LEVELS = (("geolocation", "product_category_name_translation", "products"), ("sellers", "customers"),
+          ("order_headers",), ("order_items", "order_payments", "order_reviews"))
+
+
 def clean_tables(typed: dict[str, DataFrame], stage=_no_stage) -> CleanModel:
     """The cleaned model from conformed raw tables.
 
@@ -89,50 +116,16 @@ def clean_tables(typed: dict[str, DataFrame], stage=_no_stage) -> CleanModel:
         outs = run_concurrently(calls) if stage is not _no_stage else [c() for c in calls]
         return dict(zip(names, outs))
 
-    entities = [name for name in ENTITY_KEYS if name in typed]
-    first = level({
-        **{f"_staging/{n}_distinct": (lambda n=n: typed[n].dropDuplicates()) for n in entities},
-        "geolocation": lambda: located_zones(typed["geolocation"]),
-        "product_category_name_translation":
-            lambda: typed["product_category_name_translation"].dropDuplicates(),
-    })
-    kept, quarantine = {}, {}
-    for n in entities:
-        kept[n], quarantine[n] = split_conflicting_keys(first[f"_staging/{n}_distinct"], ENTITY_KEYS[n])
-    geo = first["geolocation"]
-    t = {"geolocation": geo,
-         "product_category_name_translation": first["product_category_name_translation"]}
-    t.update(level({
-        "sellers": lambda: keep_referenced(kept["sellers"], "seller_zip_code_prefix", geo, ZONE,
-                                           parent_unique=True),
-        "customers": lambda: keep_referenced(kept["customers"], "customer_zip_code_prefix", geo, ZONE,
-                                             parent_unique=True),
-        "products": lambda: kept["products"],
-    }))
-    t.update(level({"order_headers": lambda: keep_referenced(
-        kept["order_headers"], "customer_id", t["customers"], "customer_id", parent_unique=True)}))
-
-    def items():
-        x = typed["order_items"].dropDuplicates()
-        x = keep_referenced(x, "seller_id", t["sellers"], "seller_id", parent_unique=True)
-        x = keep_referenced(x, "product_id", t["products"], "product_id", parent_unique=True)
-        return keep_referenced(x, "order_id", t["order_headers"], "order_id", parent_unique=True)
-
-    t.update(level({
-        "order_items": items,
-        "order_payments": lambda: keep_referenced(typed["order_payments"].dropDuplicates(), "order_id",
-                                                  t["order_headers"], "order_id", parent_unique=True),
-        "order_reviews": lambda: keep_referenced(kept["order_reviews"], "order_id", t["order_headers"],
-                                                 "order_id", parent_unique=True),
-    }))
+    received = level({f"received/{n}": (lambda n=n: received_rows(typed[n], n)) for n in MODEL_TABLES})
+    received = {n: received[f"received/{n}"] for n in MODEL_TABLES}
+    t: dict[str, DataFrame] = {}
+    for names in LEVELS:
+        t.update(level({n: (lambda n=n: clean_table(n, received[n], t)) for n in names}))
+    quarantine = {n: split_conflicting_keys(received[n], key)[1] for n, key in ENTITY_KEYS.items()}
     return CleanModel({name: t[name] for name in MODEL_TABLES}, quarantine)
 
 
-# Published cleaned-model versions of this process, by session and input fingerprint.
-_PUBLISHED: dict[tuple, str] = {}
-
-
-def input_fingerprint(spark: SparkSession, data_dir: str, names=MODEL_TABLES) -> tuple:
+def input_fingerprint(spark: SparkSession, data_dir: str, names=MODEL_TABLES) -> list:
     """Number of raw input files and a hash of their paths, sizes and modification
     times, computed from the file listing on the executors (no file is read)."""
     from geomart.sources.tables import table_path
@@ -140,27 +133,33 @@ def input_fingerprint(spark: SparkSession, data_dir: str, names=MODEL_TABLES) ->
     row = files.agg(F.count(F.lit(1)).alias("n"),
                     F.sum(F.xxhash64("path", "length", "modificationTime")
                           .cast("decimal(38,0)")).alias("h")).first()
-    return (row.n, str(row.h))
+    return [row.n, str(row.h)]
+
+
+def default_model_dir(spark: SparkSession, data_dir: str) -> str:
+    """Where the cleaned model of the raw tables in ``data_dir`` lasts."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{lasting_dir(spark)}/geomart/models/{digest}"
 
 
-def cleaned_model(spark: SparkSession, data_dir: str, reuse: bool = True) -> CleanModel:
-    """The cleaned model of the raw tables in ``data_dir``, read from a published version.
+def cleaned_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> CleanModel:
+    """The cleaned model of the raw tables in ``data_dir``, read from its published version.
 
-    The first call in a session cleans, audits and publishes the model (see
-    ``publish_clean_model``); later calls over unchanged inputs read the same
-    published Parquet tables, so analytical jobs do not repeat the cleaning.
+    The first call ever cleans, audits and publishes the model (see
+    ``publish_clean_model``); later calls over unchanged inputs, also of other
+    applications, read the same published tables.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), input_fingerprint(spark, data_dir))
-    version = _PUBLISHED.get(key) if reuse else None
-    if version is None:
-        version = publish_clean_model(spark, data_dir)
-        _PUBLISHED[key] = version
-    return CleanModel({name: read_published(spark, version, name) for name in MODEL_TABLES})
+    root = model_dir or default_model_dir(spark, data_dir)
+    version, source = latest(spark, root), input_fingerprint(spark, data_dir)
+    if version is None or version.info.get("source") != source or version.info.get("layout") != LAYOUT:
+        version = publish_clean_model(spark, data_dir, root, source)
+    return CleanModel(read_published(spark, version))
 
 
 # Tables keyed or referenced by order_id: published bucketed on it, so the
 # order-level joins and aggregates between them need no shuffle.
 ORDER_KEYED = ("order_headers", "order_items", "order_payments", "order_reviews")
+LAYOUT = 1  # of what a version describes
 # Orders per bucket the bucket count aims for.
 ORDERS_PER_BUCKET = 500_000
 
@@ -171,19 +170,43 @@ def order_bucket_count(orders: int) -> int:
     return max(1, -(-orders // ORDERS_PER_BUCKET))
 
 
-def bucketed_table_name(version: str, name: str) -> str:
-    """Catalog name of a published bucketed table (unique per version folder)."""
-    import hashlib
-    digest = hashlib.sha1(version.rstrip("/").encode()).hexdigest()[:16]
-    return f"geomart_{digest}_{name}"
+def catalog_name(path: str) -> str:
+    """Name in the session's catalog of the bucketed table at ``path``."""
+    return f"geomart_{hashlib.sha1(path.rstrip('/').encode()).hexdigest()[:24]}"
+
+
+def write_model_table(df: DataFrame, path: str, name: str, buckets: int) -> DataFrame:
+    """Writes one table of a model to ``path``, bucketed if others join it by order,
+    and returns it read back."""
+    if name in ORDER_KEYED:
+        return write_bucketed_table(df, path, catalog_name(path), "order_id", buckets)
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
 
+def read_model_table(spark: SparkSession, path: str, name: str, buckets: int) -> DataFrame:
+    """A written table of a model. A session that did not write a bucketed table
+    enters it in its catalog, so that joins by order need no shuffle there either."""
+    if name not in ORDER_KEYED:
+        return spark.read.parquet(path)
+    table = catalog_name(path)
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"{f.name} {f.type}" for f in SCHEMAS[name])
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet CLUSTERED BY (order_id) "
+                  f"SORTED BY (order_id) INTO {buckets} BUCKETS LOCATION '{location}'")
+    return spark.table(table)
 
-def read_published(spark: SparkSession, version: str, name: str) -> DataFrame:
-    """A published cleaned table: the bucketed catalog table when the session
-    knows it, otherwise the Parquet files of the version folder."""
-    if name in ORDER_KEYED and spark.catalog.tableExists(bucketed_table_name(version, name)):
-        return spark.table(bucketed_table_name(version, name))
-    return spark.read.parquet(f"{version}/{name}")
+
+def read_published(spark: SparkSession, version: Version) -> dict[str, DataFrame]:
+    """The cleaned tables of a published version."""
+    return {name: read_model_table(spark, version.info["tables"][name], name, version.info["buckets"]) for name in MODEL_TABLES}
+
+
+def forget_tables(spark: SparkSession, folder: str) -> None:
+    """Drops what a failed run entered in the catalog for tables in ``folder``."""
+    for name in ORDER_KEYED:
+        spark.sql(f"DROP TABLE IF EXISTS {catalog_name(f'{folder}/{name}')}")
 
 
 def cleaned_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,15 +245,15 @@ def load_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Conform the nine model tables and write them as typed tables.
 
     Every column of every table is converted and length-checked while it is
-    written, so one bad value fails the job; tables are published together
-    only after all nine were written. Returns ``table_name`` and ``row_count``
-    of each written table.
+    written, so one bad value fails the job, which then removes what it wrote;
+    tables are published together only after all nine were written. Returns
+    ``table_name`` and ``row_count`` of each written table.
     """
-    version = out_dir or new_work_dir(spark, "typed_tables")
     typed = typed_tables(read_tables(spark, data_dir))
-    run_concurrently([lambda n=name: write_parquet(typed[n], f"{version}/{n}") for name in MODEL_TABLES])
-    write_commit_marker(spark, version, {"tables": list(MODEL_TABLES)})
-    return _row_counts(spark, version, MODEL_TABLES)
+    with next_version(spark, out_dir or new_work_dir(spark, "typed_tables")) as draft:
+        run_concurrently([lambda n=name: write_parquet(typed[n], f"{draft.folder}/{n}") for name in MODEL_TABLES])
+        draft.info = {"tables": {name: f"{draft.folder}/{name}" for name in MODEL_TABLES}}
+    return _row_counts(spark, draft.folder, MODEL_TABLES)
 
 
 def _row_counts(spark: SparkSession, version: str, names) -> DataFrame:
@@ -247,61 +270,65 @@ class ModelAuditError(RuntimeError):
     """Raised when the cleaned model breaks a declared key; nothing is published."""
 
 
-def publish_clean_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
-    """Clean, write, audit and publish the model; returns the version folder.
+def quarantined(name: str, rows: DataFrame) -> DataFrame:
+    """Quarantined rows as they are kept: ``table_name``, the shared ``key``, ``row`` as JSON."""
+    return rows.select(F.lit(name).alias("table_name"), F.col(ENTITY_KEYS[name]).alias("key"), F.to_json(F.struct(*rows.columns)).alias("row"))
 
-    The nine cleaned tables and the quarantined rows (with their table name)
-    go into one new version folder. The written tables are audited against all
-    fourteen declared keys, and only when every count is zero is the version
-    published with a commit marker. A stopped or failed run leaves an
-    unpublished folder that no reader uses; a rerun writes a new complete
-    version. The raw tables are only read.
-    """
-    from geomart.plans.integrity import audit_counts
 
-    version = out_dir or new_work_dir(spark, "clean_model")
-    raw = read_tables(spark, data_dir)
-    buckets = order_bucket_count(raw["order_headers"].count())
+def refuse_broken_keys(tables: dict[str, DataFrame]) -> None:
+    """Raises an error if a model's tables break one of the fourteen declared keys."""
+    from geomart.plans.integrity import audit_counts
 
-    def stage(name: str, df: DataFrame) -> DataFrame:
-        if name in ORDER_KEYED:
-            return write_bucketed_table(df, f"{version}/{name}", bucketed_table_name(version, name),
-                                        "order_id", buckets)
-        write_parquet(df, f"{version}/{name}")
-        return spark.read.parquet(f"{version}/{name}")
-
-    model = clean_tables(typed_tables(raw), stage)
-    run_concurrently([
-        lambda n=name, rows=rows: write_parquet(
-            rows.select(F.lit(n).alias("table_name"), F.to_json(F.struct(*rows.columns)).alias("row")),
-            f"{version}/quarantine/{n}")
-        for name, rows in model.quarantine.items()])
-    written = {name: spark.read.parquet(f"{version}/{name}") for name in MODEL_TABLES}
-    broken = [(r.constraint_name, r.violations) for r in audit_counts(written).collect()
-              if r.violations]
+    broken = [(r.constraint_name, r.violations) for r in audit_counts(tables).collect() if r.violations]
     if broken:
-        raise ModelAuditError(f"cleaned model breaks keys {broken}; version {version} not published")
-    write_commit_marker(spark, version, {"tables": list(MODEL_TABLES), "source": data_dir})
-    return version
+        raise ModelAuditError(f"the cleaned model breaks keys {broken} and is not published")
+
 
+def publish_clean_model(spark: SparkSession, data_dir: str, model_dir: str | None = None, source: list | None = None) -> Version:
+    """Clean, write, audit and publish the model as the next version in ``model_dir``.
 
-def clean_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    The nine cleaned tables, the quarantined rows and all received rows go into one
+    new folder. The written tables are audited against all fourteen declared keys, and
+    only when every count is zero does the version become visible. A run that fails
+    removes its folder and catalog entries; after one that was killed, a rerun starts
+    in a new folder. The raw tables are only read.
+    """
+    root = model_dir or default_model_dir(spark, data_dir)
+    source = source or input_fingerprint(spark, data_dir)
+    raw = read_tables(spark, data_dir)
+    buckets = order_bucket_count(raw["order_headers"].count())
+    with next_version(spark, root) as draft:
+        folder = draft.folder
+        try:
+            model = clean_tables(typed_tables(raw), lambda name, df: write_model_table(df, f"{folder}/{name}", name, buckets))
+            run_concurrently([lambda n=name, rows=rows: write_parquet(quarantined(n, rows), f"{folder}/quarantine/{n}")
+                              for name, rows in model.quarantine.items()])
+            refuse_broken_keys(model.tables)
+        except BaseException:
+            forget_tables(spark, folder)
+            raise
+        draft.info = {"layout": LAYOUT, "source": source, "buckets": buckets,
+                      "tables": {n: f"{folder}/{n}" for n in MODEL_TABLES},
+                      "received": {n: [f"{folder}/received/{n}"] for n in MODEL_TABLES},
+                      "quarantine": {n: f"{folder}/quarantine/{n}" for n in ENTITY_KEYS}}
+    return latest(spark, root)
+
+
+def clean_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Load, clean and constrain end to end: raw tables to a keyed, orphan-free, audited model.
 
     Publishes a new version (``publish_clean_model``) and returns one row per
     table: ``raw_rows``, ``quarantined_rows`` and ``clean_rows``.
     """
-    version = publish_clean_model(spark, data_dir, out_dir)
-    _PUBLISHED[(spark.sparkContext.applicationId, data_dir.rstrip("/"),
-                input_fingerprint(spark, data_dir))] = version
+    info = publish_clean_model(spark, data_dir, model_dir).info
     raw = read_tables(spark, data_dir)
     measures = []
     for name in MODEL_TABLES:
         measures.append(_count_as(raw[name], name, "raw_rows"))
         if name in ENTITY_KEYS:
-            measures.append(_count_as(spark.read.parquet(f"{version}/quarantine/{name}"),
+            measures.append(_count_as(spark.read.parquet(info["quarantine"][name]),
                                       name, "quarantined_rows"))
-        measures.append(_count_as(spark.read.parquet(f"{version}/{name}"), name, "clean_rows"))
+        measures.append(_count_as(spark.read.parquet(info["tables"][name]), name, "clean_rows"))
     long = measures[0]
     for m in measures[1:]:
         long = long.unionByName(m)

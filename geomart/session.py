@@ -62,6 +62,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The shared folder for tables that later applications read: the one that the
+    cluster names in ``spark.checkpoint.dir``. Where that is unset (tests, laptops) it
+    is the session's own, and such tables last as long as the session."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used location for one job's output under the shared folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/geomart/{name}/{uuid.uuid4().hex}"

@@ -2,19 +2,13 @@
 
 Spark deletes an ``overwrite`` target before it reads the source, so writing
 onto an input path loses the input. Every sink here checks the plan's input
-files first and refuses such a target. Multi-table outputs are written into
-one fresh version folder and become visible only when a commit marker is
-written after every table has been written, so a stopped run never mixes
-versions: a rerun writes a new complete version.
+files first and refuses such a target. Outputs of several tables are published
+together (see ``sources/versions.py``).
 """
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession
-
-COMMIT_MARKER = "_COMMITTED"
+from pyspark.sql import DataFrame
 
 
 class UnsafeWriteError(ValueError):
@@ -52,19 +46,6 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def write_commit_marker(spark: SparkSession, version_dir: str, info: dict) -> None:
-    """Publish a version folder: write a one-row marker after all its tables."""
-    (spark.createDataFrame([(json.dumps(info, sort_keys=True),)], "info string")
-     .coalesce(1).write.mode("overwrite").text(f"{version_dir.rstrip('/')}/{COMMIT_MARKER}"))
-
-
-def is_committed(spark: SparkSession, version_dir: str) -> bool:
-    try:
-        return spark.read.text(f"{version_dir.rstrip('/')}/{COMMIT_MARKER}").count() == 1
-    except Exception:
-        return False
-
-
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """``DROP TABLE IF EXISTS`` then rebuild: overwrite ``path`` with ``df``.
 
