@@ -11,91 +11,25 @@ the master and parallelism taken from ``--master``.
 from __future__ import annotations
 
 import argparse
+import inspect
 
-from geomart.plans import (analytics, cleaning, extracts, geo_analytics, integrity, locations, modeling,
-                           price_changes, profiles)
+from geomart.plans import (analytics, buyers, cleaning, extracts, geo_analytics, integrity, locations, maintenance,
+                           modeling, planning, price_changes, profiles)
 from geomart.streaming import jobs as streams
 
-# Every job by name; each takes (spark, data_dir) and returns a DataFrame.
-JOBS = {
-    "orders_calendar_rollup": profiles.orders_calendar_rollup,
-    "table_counts": profiles.table_counts,
-    "filtered_counts": profiles.filtered_counts,
-    "customer_zip_profile": profiles.customer_zip_profile,
-    "customers_in_zone": profiles.customers_in_zone,
-    "customers_below_zone": profiles.customers_below_zone,
-    "orders_preview": profiles.orders_preview,
-    "keep_first_orders": profiles.keep_first_orders,
-    "approx_distinct_buyers_by_state": profiles.approx_distinct_buyers_by_state,
-    "geolocation_serial_ids": locations.geolocation_serial_ids,
-    "row_number_per_zip": locations.row_number_per_zip,
-    "geolocation_dedup": locations.geolocation_dedup,
-    "dedup_reconciliation": locations.dedup_reconciliation,
-    "merge_new_geolocation": locations.merge_new_geolocation,
-    "rows_per_zip": locations.rows_per_zip,
-    "distinct_locations": locations.distinct_locations,
-    "max_located_zip": locations.max_located_zip,
-    "locations_in_zone": locations.locations_in_zone,
-    "exclude_city_spellings": locations.exclude_city_spellings,
-    "zip_state_conflicts": locations.zip_state_conflicts,
-    "zip_centroids": locations.zip_centroids,
-    "heavy_hitter_zips": locations.heavy_hitter_zips,
-    "city_spelling_variants": locations.city_spelling_variants,
-    "geolocation_points": locations.geolocation_points,
-    "zip_pair_distances": locations.zip_pair_distances,
-    "audit_model": integrity.audit_model,
-    "primary_key_violations": integrity.primary_key_violations,
-    "foreign_key_orphans": integrity.foreign_key_orphans,
-    "unlocated_sellers": integrity.unlocated_sellers,
-    "load_raw_tables": cleaning.load_raw_tables,
-    "clean_model": cleaning.clean_model,
-    "cleaned_sellers": cleaning.cleaned_sellers,
-    "cleaned_customers": cleaning.cleaned_customers,
-    "cleaned_orders": cleaning.cleaned_orders,
-    "cleaned_order_items": cleaning.cleaned_order_items,
-    "cleaned_order_payments": cleaning.cleaned_order_payments,
-    "cleaned_order_reviews": cleaning.cleaned_order_reviews,
-    "delivery_performance_by_state": analytics.delivery_performance_by_state,
-    "approx_delivery_days_median_by_state": analytics.approx_delivery_days_median_by_state,
-    "seller_revenue_by_state": analytics.seller_revenue_by_state,
-    "category_revenue_english": analytics.category_revenue_english,
-    "payment_reconciliation": analytics.payment_reconciliation,
-    "review_score_by_delay": analytics.review_score_by_delay,
-    "repeat_buyers": analytics.repeat_buyers,
-    "monthly_gmv_rollup_by_state": analytics.monthly_gmv_rollup_by_state,
-    "top_sellers_per_state": analytics.top_sellers_per_state,
-    "products_bought_together": analytics.products_bought_together,
-    "buyer_cohort_retention": analytics.buyer_cohort_retention,
-    "state_to_state_flows": analytics.state_to_state_flows,
-    "light_product_sellers": analytics.light_product_sellers,
-    "light_product_sellers_reordered": analytics.light_product_sellers_reordered,
-    "seller_delivery_performance": analytics.seller_delivery_performance,
-    "installment_interest_by_plan": analytics.installment_interest_by_plan,
-    "approx_price_quantiles_by_category": analytics.approx_price_quantiles_by_category,
-    "price_to_freight_shift": price_changes.price_to_freight_shift,
-    "shipping_date_half_price": price_changes.shipping_date_half_price,
-    "uniform_price_change": price_changes.uniform_price_change,
-    "exam_update_sequence": price_changes.exam_update_sequence,
-    "apply_price_adjustments": price_changes.apply_price_adjustments,
-    "rejected_adjustment_batches": price_changes.rejected_adjustment_batches,
-    "adjustment_batch_effects": price_changes.adjustment_batch_effects,
-    "update_conflicts": price_changes.update_conflicts,
-    "customer_seller_distance": geo_analytics.customer_seller_distance,
-    "freight_per_km_by_state": geo_analytics.freight_per_km_by_state,
-    "delivery_lateness_by_distance": geo_analytics.delivery_lateness_by_distance,
-    "sellers_near_customers": geo_analytics.sellers_near_customers,
-    "nearest_seller_zone": geo_analytics.nearest_seller_zone,
-    "zip_point_outliers": geo_analytics.zip_point_outliers,
-    "zone_location_clusters": geo_analytics.zone_location_clusters,
-    "stream_orders_daily_counts": streams.stream_orders_daily_counts,
-    "stream_seller_revenue": streams.stream_seller_revenue,
-    "stream_review_scores_by_day": streams.stream_review_scores_by_day,
-    "stream_geolocation_first_per_zip": streams.stream_geolocation_first_per_zip,
-    "stream_apply_price_adjustments": streams.stream_apply_price_adjustments,
-    "review_score_model": modeling.review_score_model,
-    "csv_extract_load": extracts.csv_extract_load,
-    "cluster_customers_by_zone": extracts.cluster_customers_by_zone,
-}
+
+def _is_job(value, module) -> bool:
+    """Whether a value is a function of ``module`` that makes a DataFrame from a session and a data folder."""
+    if not inspect.isfunction(value) or value.__module__ != module.__name__ or value.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(value)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+
+
+# Every job by name.
+JOBS = {name: value for module in (analytics, buyers, cleaning, extracts, geo_analytics, integrity, locations, maintenance,
+                                   modeling, planning, price_changes, profiles, streams)
+        for name, value in vars(module).items() if _is_job(value, module)}
 
 
 def main(argv: list[str] | None = None) -> None:

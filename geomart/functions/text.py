@@ -35,8 +35,8 @@ def _name_key_udf(values: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(StringType())
-def _strip_accents_udf(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if v is None else strip_accents(v))
+def _decomposed_udf(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: None if v is None else unicodedata.normalize("NFKD", v))
 
 
 def name_key_col(c: Column | str) -> Column:
@@ -44,6 +44,8 @@ def name_key_col(c: Column | str) -> Column:
     return _name_key_udf(F.col(c) if isinstance(c, str) else c)
 
 
-def strip_accents_col(c: Column | str) -> Column:
-    """Column version of :func:`strip_accents`; NULL stays NULL."""
-    return _strip_accents_udf(F.col(c) if isinstance(c, str) else c)
+def words_col(c: Column | str) -> Column:
+    """The different words of a text without regard to case, accents and punctuation:
+    runs of letters and digits after Unicode decomposition (NFKD). NULL has none."""
+    plain = F.lower(F.regexp_replace(_decomposed_udf(F.col(c) if isinstance(c, str) else c), r"\p{M}+", ""))
+    return F.array_distinct(F.coalesce(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), F.lit(0)), F.array().cast("array<string>")))

@@ -70,6 +70,22 @@ def with_position(df: DataFrame, order_col: str, out_col: str, keys: list[str] |
             .drop("_range_key", "_range", "_offset"))
 
 
+def with_total_before(values: DataFrame, order_col: str, weight_col: str, out_col: str,
+                      rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+    """Add ``out_col``: the sum of ``weight_col`` over all rows with a smaller
+    ``order_col``, which is numeric and unique. Rows are summed range by range, as in
+    ``with_position``, so no task sees the whole table."""
+    splits = [float("-inf"), *(_range_bounds(values, order_col, rows_per_range) or [0.0]), float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol="_range_key", outputCol="_range").transform(
+        values.withColumn("_range_key", F.col(order_col).cast("double")))
+    sums = ranged.groupBy("_range").agg(F.sum(weight_col).alias("_weight"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = sums.select("_range", F.coalesce(F.sum("_weight").over(earlier), F.lit(0)).alias("_offset"))
+    smaller = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.coalesce(F.sum(weight_col).over(smaller), F.lit(0)) + F.col("_offset")
+    return ranged.join(F.broadcast(offsets), "_range").withColumn(out_col, total).drop("_range_key", "_range", "_offset")
+
+
 def keep_first(df: DataFrame, keys: list[str], order_col: str, bounded_groups: bool = False) -> DataFrame:
     """Per ``keys`` group, the whole row with the smallest ``order_col``.
 

@@ -285,19 +285,22 @@ def refuse_broken_keys(tables: dict[str, DataFrame]) -> None:
 
 
 def publish_clean_model(spark: SparkSession, data_dir: str, model_dir: str | None = None, source: list | None = None) -> Version:
+    """Publishes the cleaned model of the raw tables in ``data_dir`` (see ``publish_model``)."""
+    return publish_model(spark, read_tables(spark, data_dir), model_dir or default_model_dir(spark, data_dir),
+                         source or input_fingerprint(spark, data_dir))
+
+
+def publish_model(spark: SparkSession, raw: dict[str, DataFrame], model_dir: str, source: list | None = None) -> Version:
     """Clean, write, audit and publish the model as the next version in ``model_dir``.
 
     The nine cleaned tables, the quarantined rows and all received rows go into one
     new folder. The written tables are audited against all fourteen declared keys, and
     only when every count is zero does the version become visible. A run that fails
     removes its folder and catalog entries; after one that was killed, a rerun starts
-    in a new folder. The raw tables are only read.
+    in a new folder. The raw tables are only read; ``source`` tells which they were.
     """
-    root = model_dir or default_model_dir(spark, data_dir)
-    source = source or input_fingerprint(spark, data_dir)
-    raw = read_tables(spark, data_dir)
     buckets = order_bucket_count(raw["order_headers"].count())
-    with next_version(spark, root) as draft:
+    with next_version(spark, model_dir) as draft:
         folder = draft.folder
         try:
             model = clean_tables(typed_tables(raw), lambda name, df: write_model_table(df, f"{folder}/{name}", name, buckets))
@@ -311,7 +314,7 @@ def publish_clean_model(spark: SparkSession, data_dir: str, model_dir: str | Non
                       "tables": {n: f"{folder}/{n}" for n in MODEL_TABLES},
                       "received": {n: [f"{folder}/received/{n}"] for n in MODEL_TABLES},
                       "quarantine": {n: f"{folder}/quarantine/{n}" for n in ENTITY_KEYS}}
-    return latest(spark, root)
+    return latest(spark, model_dir)
 
 
 def clean_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

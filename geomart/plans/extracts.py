@@ -1,10 +1,11 @@
-"""Round trips through the operational database's CSV extract format, and a zone-clustered copy of customers."""
+"""Extracts for other systems: CSV round trips, nested order documents, and a zone-clustered copy of customers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geomart.plans.cleaning import cleaned_model
 from geomart.session import new_work_dir, run_concurrently
 from geomart.sources.extracts import load_csv, write_clustered, write_csv_extract
 from geomart.sources.model import conform
@@ -69,3 +70,34 @@ def cluster_customers_by_zone(spark: SparkSession, data_dir: str, out_dir: str |
     path = out_dir or new_work_dir(spark, "customers_by_zone")
     write_clustered(customers, path, "customer_zip_code_prefix")
     return spark.read.parquet(path).select(*customers.columns)
+
+
+def order_document_rows(m: dict[str, DataFrame]) -> DataFrame:
+    """One nested row per cleaned order: its buyer, and its items, payments and reviews
+    as ordered lists, which are empty where there are none."""
+    items = m["order_items"].join(m["products"].select("product_id", "product_category_name"), "product_id", "left")
+    lists = {
+        "items": (items, ("order_item_id", "product_id", "product_category_name", "seller_id", "price", "freight_value")),
+        "payments": (m["order_payments"], ("payment_sequential", "payment_type", "payment_installments", "payment_value")),
+        "reviews": (m["order_reviews"], ("review_id", "review_score", "review_comment_title", "review_comment_message")),
+    }
+    orders = m["order_headers"].select("order_id", "customer_id", "order_status", "order_purchase_timestamp",
+                                       "order_delivered_customer_date", "order_estimated_delivery_date")
+    for name, (rows, fields) in lists.items():
+        # Entries sort by their first field, which numbers or names them.
+        entries = rows.where("order_id IS NOT NULL").groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias(name))
+        empty = F.array().cast(entries.schema[name].dataType)
+        orders = orders.join(entries, "order_id", "left").withColumn(name, F.coalesce(name, empty))
+    buyers = m["customers"].select("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state")
+    return orders.join(buyers, "customer_id", "left").select(
+        "order_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date",
+        "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state", *lists)
+
+
+def order_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every cleaned order as one nested JSON document per line, for search and
+    customer service, and return the documents read back from the files."""
+    path = out_dir or new_work_dir(spark, "order_documents")
+    documents = order_document_rows(cleaned_model(spark, data_dir).tables)
+    documents.write.json(path)
+    return spark.read.schema(documents.schema).json(path, mode="FAILFAST")
