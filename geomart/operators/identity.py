@@ -70,6 +70,40 @@ def with_position(df: DataFrame, order_col: str, out_col: str, keys: list[str] |
             .drop("_range_key", "_range", "_offset"))
 
 
+def with_position_among(few: DataFrame, df: DataFrame, order_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col`` to ``few`` rows: their 1-based positions in ``df`` by ``order_col``.
+
+    For a bounded number of rows, such as one per zone. The rows of ``df`` that lie
+    between them are counted, not numbered or sorted. A value's position is one more
+    than the number of smaller ones.
+    """
+    own = sorted({r[0] for r in few.select(F.col(order_col).cast("double")).collect()})
+    if not own:
+        return few.withColumn(out_col, F.lit(None).cast("bigint"))
+    between = Bucketizer(splits=[float("-inf"), *own, float("inf")], inputCol="_value", outputCol="_gap")
+    counts = between.transform(df.select(F.col(order_col).cast("double").alias("_value"))).groupBy("_gap").agg(F.count(F.lit(1)).alias("_rows"))
+    total, places = 0, []
+    rows = {int(r["_gap"]): r["_rows"] for r in counts.collect()}  # one per own value
+    for gap, value in enumerate(own):
+        total += rows.get(gap, 0)
+        places.append((value, total + 1))
+    places = df.sparkSession.createDataFrame(places, f"_value double, {out_col} bigint")
+    return few.join(F.broadcast(places), few[order_col].cast("double") == F.col("_value")).drop("_value")
+
+
+def nth_smallest(df: DataFrame, order_col: str, n: int, rows_per_range: int = DEFAULT_ROWS_PER_RANGE):
+    """The ``n``-th smallest value of a numeric column without nulls. Only the range
+    of values that holds it is sorted."""
+    splits = [float("-inf"), *(_range_bounds(df, order_col, rows_per_range) or [0.0]), float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol="_value", outputCol="_range").transform(
+        df.select(order_col, F.col(order_col).cast("double").alias("_value")))
+    for at, rows in sorted(ranged.groupBy("_range").count().collect()):
+        if n <= rows:
+            return ranged.where(F.col("_range") == at).select(order_col).orderBy(order_col).limit(n).agg(F.max(order_col)).first()[0]
+        n -= rows
+    return None
+
+
 def with_total_before(values: DataFrame, order_col: str, weight_col: str, out_col: str,
                       rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
     """Add ``out_col``: the sum of ``weight_col`` over all rows with a smaller

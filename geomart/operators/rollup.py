@@ -3,9 +3,9 @@
 A plain rollup marks subtotal rows with NULLs that look like NULL data, and on
 an empty input it returns no rows at all. ``rollup_with_levels`` adds the
 ``grouping_id`` bitmask as a column and always returns exactly one grand-total
-row. The grand total is re-derived from the top-level subtotals of the same
-aggregate, so the input is still read and shuffled once (the two branches share
-one exchange).
+row. The finest groups are aggregated first; subtotals and the grand total both
+add up that aggregate, so Spark reads and shuffles the input once and reuses the
+exchange.
 """
 
 from __future__ import annotations
@@ -27,14 +27,11 @@ def rollup_with_levels(df: DataFrame, keys: list[str], measures: dict[str, Colum
     key from the right, ``2**len(keys) - 1`` for the grand total.
     """
     total_level = (1 << len(keys)) - 1
-    top_level = total_level >> 1
-    rolled = df.rollup(*keys).agg(F.grouping_id().cast("int").alias(level_col),
-                                  *[expr.alias(name) for name, expr in measures.items()])
-    partial = rolled.where(F.col(level_col) != total_level)
-    types = {f.name: f.dataType for f in rolled.schema.fields}
-    total = (partial.where(F.col(level_col) == top_level)
-             .agg(*[(F.coalesce(F.sum(name), F.lit(0)) if name in counts else F.sum(name))
-                    .cast(types[name]).alias(name) for name in measures]))
-    total = total.select(*[F.lit(None).cast(types[k]).alias(k) for k in keys],
-                         F.lit(total_level).alias(level_col), *measures.keys())
+    finest = df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in measures.items()])
+    types = {f.name: f.dataType for f in finest.schema.fields}
+    again = [F.sum(name).cast(types[name]).alias(name) for name in measures]
+    partial = finest.rollup(*keys).agg(F.grouping_id().cast("int").alias(level_col), *again).where(F.col(level_col) != total_level)
+    total = finest.agg(*again).select(
+        *[F.lit(None).cast(types[k]).alias(k) for k in keys], F.lit(total_level).alias(level_col),
+        *[(F.coalesce(name, F.lit(0)).cast(types[name]) if name in counts else F.col(name)).alias(name) for name in measures])
     return partial.unionByName(total)

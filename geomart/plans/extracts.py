@@ -65,7 +65,8 @@ def _round_trip(spark: SparkSession, data_dir: str, root: str, name: str) -> Dat
 
 def cluster_customers_by_zone(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write customers laid out by zone (block folders, range-sorted files) and read
-    the copy back with the table's own columns."""
+    the copy back with the table's own columns. Lookups by zone read few of its files
+    (``customers_in_zone`` and ``customers_below_zone`` with the copy's folder)."""
     customers = read_table(spark, data_dir, "customers")
     path = out_dir or new_work_dir(spark, "customers_by_zone")
     write_clustered(customers, path, "customer_zip_code_prefix")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from geomart.functions.geo import WGS84_SRID, haversine_km, make_point, set_srid
 from geomart.functions.text import name_key_col, strip_accents
-from geomart.operators.identity import keep_first, with_position
+from geomart.operators.identity import keep_first, nth_smallest, with_position, with_position_among
 from geomart.session import new_work_dir
 from geomart.sources.sinks import write_parquet
 from geomart.sources.tables import read_table
@@ -60,9 +60,8 @@ FROM geolocation
 
 def located_zone_table(geo: DataFrame) -> DataFrame:
     """First-loaded row of every zone with its dense load-order id."""
-    numbered = with_position(geo.select(*LOCATION_COLUMNS), "load_seq", "id")
-    first = keep_first(numbered, [ZONE], "load_seq", bounded_groups=True)
-    return first.select(ZONE, "load_seq", "id", "geolocation_lat", "geolocation_lng",
+    first = keep_first(geo.select(*LOCATION_COLUMNS), [ZONE], "load_seq", bounded_groups=True)
+    return with_position_among(first, geo, "load_seq", "id").select(ZONE, "load_seq", "id", "geolocation_lat", "geolocation_lng",
                         "geolocation_city", "geolocation_state")
 
 
@@ -110,9 +109,7 @@ def _half_cut(geo: DataFrame) -> int:
     n = geo.count()
     if n == 0:
         return 0
-    k = math.ceil(n / 2)
-    numbered = with_position(geo.select("load_seq"), "load_seq", "_pos")
-    return numbered.where(F.col("_pos") == k).select("load_seq").first()[0]
+    return nth_smallest(geo, "load_seq", math.ceil(n / 2))
 
 
 def merge_new_zones(spark: SparkSession, table_path: str, extract: DataFrame) -> int:
@@ -342,7 +339,8 @@ def pair_distances(a: DataFrame, b: DataFrame, spread: int) -> DataFrame:
     right = b.select(F.col("load_seq").alias("load_seq_b"), F.col("geolocation_lat").alias("lat_b"),
                      F.col("geolocation_lng").alias("lng_b"),
                      F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(spread - 1).cast("bigint"))).alias("_slot"))
-    return (left.join(right, "_slot")
+    # Dealt by number, as adaptive execution would put small slots into one task.
+    return (left.repartition(spread, "_slot").join(right.repartition(spread, "_slot"), "_slot")
             .select("load_seq_a", "load_seq_b",
                     haversine_km("lat_a", "lng_a", "lat_b", "lng_b").alias("distance_km")))
 

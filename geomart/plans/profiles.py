@@ -6,11 +6,12 @@ point and range lookups on zones, and the calendar rollup of orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.functions.dates import date_parts
 from geomart.operators.rollup import rollup_with_levels
+from geomart.sources.extracts import read_clustered
 from geomart.sources.tables import read_table
 
 
@@ -98,18 +99,23 @@ FROM customers
 """
 
 
-def customers_in_zone(spark: SparkSession, data_dir: str, zone: int = 1310) -> DataFrame:
-    """Point lookup: every customer row of one zone (the filter reaches the Parquet scan)."""
+def customers_in_zone(spark: SparkSession, data_dir: str, zone: int = 1310, clustered_dir: str | None = None) -> DataFrame:
+    """Point lookup: every customer row of one zone (the filter reaches the Parquet scan).
+    With ``clustered_dir``, a copy laid out by zone, only few of its files are read."""
+    if clustered_dir:
+        return read_clustered(spark, clustered_dir, "customer_zip_code_prefix", equal=zone)
     return read_table(spark, data_dir, "customers").where(F.col("customer_zip_code_prefix") == F.lit(zone))
 
 
 CUSTOMERS_IN_ZONE_SQL = "SELECT * FROM customers WHERE customer_zip_code_prefix = 1310"
 
 
-def customers_below_zone(spark: SparkSession, data_dir: str, bound: int = 1500) -> DataFrame:
-    """Range lookup: ids of customers whose zone is strictly below ``bound``."""
-    return (read_table(spark, data_dir, "customers")
-            .where(F.col("customer_zip_code_prefix") < F.lit(bound))
+def customers_below_zone(spark: SparkSession, data_dir: str, bound: int = 1500, clustered_dir: str | None = None) -> DataFrame:
+    """Range lookup: ids of customers whose zone is strictly below ``bound``, from the
+    table or from a copy laid out by zone."""
+    rows = (read_clustered(spark, clustered_dir, "customer_zip_code_prefix", below=bound) if clustered_dir
+            else read_table(spark, data_dir, "customers"))
+    return (rows.where(F.col("customer_zip_code_prefix") < F.lit(bound))
             .select("customer_id", "customer_unique_id"))
 
 
@@ -140,21 +146,11 @@ def first_rows_in_file_order(table: DataFrame, n: int) -> DataFrame:
     """The first ``n`` rows of a Parquet-backed table in stored order: by file
     name, then row position inside the file.
 
-    Rows are numbered with the range-split dense numbering, so a large ``n``
-    needs no single-task sort.
+    A row that ``n`` others precede in its file is out, and Spark keeps only the
+    first ``n`` of the rest in every task.
     """
-    from geomart.operators.identity import with_position
-    cols = table.columns
-    ordered = table.select("*", F.col("_metadata.file_path").alias("_file"),
-                           F.col("_metadata.row_index").alias("_row"))
-    # Files are ranked by name (one row per file, a small table), then each row's
-    # load position is (file rank, row index within the file).
-    file_rank = (ordered.select("_file").distinct()
-                 .withColumn("_file_rank", F.row_number().over(Window.orderBy("_file")) - 1))
-    ordered = ordered.join(file_rank, "_file")
-    load = F.col("_file_rank").cast("bigint") * F.lit(1 << 40) + F.col("_row")
-    numbered = with_position(ordered.withColumn("_load", load), "_load", "_pos")
-    return numbered.where(F.col("_pos") <= n).select(*cols)
+    ordered = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return ordered.where(F.col("_row") < n).orderBy("_file", "_row").limit(n).select(*table.columns)
 
 
 def keep_first_orders(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:

@@ -72,6 +72,18 @@ def write_clustered(df: DataFrame, path: str, key: str, block: int = 1000,
      .write.mode("errorifexists").partitionBy(block_col).parquet(path))
 
 
+def read_clustered(spark: SparkSession, path: str, key: str, equal: int | None = None, below: int | None = None,
+                   block: int = 1000, block_col: str = "_key_block") -> DataFrame:
+    """Rows of a clustered copy whose key equals a value or lies below a bound, without
+    the block column. Only the folders of matching blocks are read."""
+    rows = spark.read.parquet(path)
+    if equal is not None:
+        rows = rows.where(key_equals(key, equal, block, block_col))
+    if below is not None:
+        rows = rows.where(key_below(key, below, block, block_col))
+    return rows.drop(block_col)
+
+
 def key_equals(key: str, value: int, block: int = 1000, block_col: str = "_key_block"):
     """Predicate for a point lookup on a clustered copy (prunes block folders)."""
     return (F.col(block_col) == F.lit(value // block)) & (F.col(key) == F.lit(value))

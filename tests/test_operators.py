@@ -170,3 +170,14 @@ def test_date_parts_drop_time_of_day(spark):
                                "a timestamp_ntz, b timestamp_ntz")
     row = df.select(*date_parts("a"), days_between("b", "a").alias("d")).first()
     assert (row.year, row.month, row.day, row.d) == (2024, 2, 29, 1)
+
+
+def test_positions_and_nth_values_match_sorting(spark):
+    from geomart.operators.identity import nth_smallest, with_position_among
+    values = [(x * x * 7919) % 10007 for x in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "seq bigint")
+    few = df.where("seq % 11 = 3").distinct()
+    got = {r.seq: r.place for r in with_position_among(few, df, "seq", "place").collect()}
+    assert got and got == {v: 1 + sum(x < v for x in values) for v in got}
+    assert [nth_smallest(df, "seq", n, 50) for n in (1, 250, 500)] == [sorted(values)[n - 1] for n in (1, 250, 500)]
+    assert with_position_among(few.limit(0), df, "seq", "place").count() == 0 and nth_smallest(df.limit(0), "seq", 1) is None
