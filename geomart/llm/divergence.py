@@ -139,13 +139,15 @@ def term_counts(docs: DataFrame, least_documents: int = 3) -> tuple[DataFrame, d
             part.select(F.array_distinct("terms").alias("terms")).unionByName(blank))
         vocabulary = model.vocabulary
         known.update(tagged.partition(" ")[2] for tagged in vocabulary if tagged != " ")
-        vocabulary = spark.createDataFrame(pa.table({"index": pa.array(range(len(vocabulary)), pa.int64()), "tagged": vocabulary}))
+        index = np.arange(len(vocabulary))
+        # Ids are data, not part of the query, so every slice runs the same compiled code.
+        vocabulary = spark.createDataFrame(pa.table({"index": index, "id": index + (k << 32), "tagged": vocabulary}))
         sums = model.transform(part).select("lang", "source", "vector").mapInArrow(_summed, "lang string, source string, index long, count long")
         by_source = sums.repartition("index").groupBy("index", "lang", "source").agg(F.sum("count").alias("count"))
         by_term = by_source.groupBy("index", "lang").agg(F.sum("count").alias("in_lang"), F.collect_list(F.struct("source", "count")).alias("uses"))
         counted.append(f"{path}/{k}")
-        (by_term.join(F.broadcast(vocabulary), "index")
-         .select((F.col("index") + (k << 32)).alias("id"), "lang", F.substring_index("tagged", " ", 1).alias("term"), "in_lang", "uses").write.parquet(counted[-1]))
+        (by_term.join(vocabulary, "index")
+         .select("id", "lang", F.substring_index("tagged", " ", 1).alias("term"), "in_lang", "uses").write.parquet(counted[-1]))
     return spark.read.parquet(*counted), known
 
 
