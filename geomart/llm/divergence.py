@@ -34,7 +34,7 @@ from geomart.llm.wordhash import slices, text_bytes
 from geomart.session import new_work_dir
 from geomart.sources.tables import read_table
 
-SLICE_TERMS = 500_000  # different terms in a slice, about; those in enough documents pass through the driver
+SLICE_TERMS = 1_000_000  # different terms in a slice, about; those in enough documents pass through the driver
 SHARES = 256  # one share of all terms tells how many there are
 MERGED = 4_000_000  # entries of count vectors added up at once in a task
 PAIRS = 1_000_000  # uses of one term by two sources compared at once
@@ -53,13 +53,16 @@ def _split(part: pa.RecordBatch, n_slices: int, only_first: bool = False) -> pa.
     first), each term followed by a blank, which no term holds, and the language."""
     data, at = text_bytes(part["text"])
     letter = _LETTER[data]
-    edge = np.zeros(len(data) + 1, bool)
+    edge = np.ones(len(data) + 1, bool)  # where the character before can't belong to the same term
+    edge[1:-1] = ~letter[:-1]
     edge[at] = True
-    starts = np.flatnonzero(letter & (edge[:-1] | ~np.concatenate([[False], letter[:-1]])))
-    before = np.concatenate([[0], np.cumsum(letter)])
-    chars, place = _LOWER[data[letter]], np.append(before[starts], before[-1])
+    starts = np.flatnonzero(letter & edge[:-1])
+    edge[1:-1] = ~letter[1:]
+    edge[at] = True
+    stops = np.flatnonzero(letter & edge[1:]) + 1
+    chars, place = _LOWER[data[letter]], np.concatenate([[0], np.cumsum(stops - starts)])
     terms = pa.StringArray.from_buffers(len(starts), pa.py_buffer(place.astype(np.int32)), pa.py_buffer(chars))
-    row = np.searchsorted(at, starts, "right") - 1
+    row = np.repeat(np.arange(part.num_rows), np.diff(np.searchsorted(starts, at)))
     of = np.zeros(len(starts), np.int64)
     if n_slices > 1 and len(starts):
         first, last = place[:-1], place[1:] - 1
