@@ -8,13 +8,14 @@ documents agree on some segment whole. Documents are indexed by their segments:
 * Sizes fall into bands; a band's H and number of segments follow from it.
   Similar sizes lie in the same or neighbouring bands, so each document is
   indexed for its own band and the one below.
-* Long sets use whole segments, some more than needed. The spare ones pay for
-  skipping segments with fewer than two shingles, which common passages would
-  fill with unrelated documents; a document with too many of those keeps them.
-* Short sets use half as many segments, and each also without any one of its
-  shingles, so that one difference in a segment is allowed. So do long sets if
-  links need less than 85%: whole segments would be too small then. Long sets
-  have spare segments here too, for those with fewer than three shingles.
+* Short sets use about half as many segments, each whole and also without any
+  one of its shingles, so that one difference in a segment is allowed.
+* Long sets use whole segments, half as many again as may differ. So several
+  always agree, and a set need not be indexed by all of them: it leaves out as
+  many as it can, those first that most other sets have too. These hold
+  passages that many documents share, and would bring unrelated ones together.
+  As all sets follow one order of segments, the rarest segment on which two
+  similar sets agree stays in the index of both.
 
 Documents that share an index entry form candidate groups, in which all links
 are then computed exactly. Equal sets are one node throughout. Large candidate
@@ -31,7 +32,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geomart.llm.columns import fixed, in_small_batches
@@ -40,10 +41,9 @@ from geomart.llm.wordhash import mix, per_group, slices, word_hashes
 from geomart.sources.tables import read_table
 
 _BITS = 52  # of a shingle's hash; the rest numbers the documents of a slice
-_SHORT = 100  # sets up to this size allow one difference in a segment,
-_LOOSE = 85  # and all sets if links need a smaller percentage
+_SHORT = 100  # sets up to this size allow one difference in a segment
+MANY = 1 << 14  # sets that have a segment; beyond that its hash decides the order
 MARKS = 1 << 23  # bits that tell which texts may be in a candidate group
-WHOLE_MARKS = 1 << 24  # bits that tell which segments without a shingle may equal a whole one
 SLICE_BYTES = 1 << 20  # of text hashed at once
 BLOCK_SHINGLES, BLOCK_SETS = 1 << 20, 1024  # of a block of a candidate group
 
@@ -58,25 +58,18 @@ class Likeness:
 
 @cache
 def bands(percent: int) -> dict[str, np.ndarray]:
-    """Per band of sizes: the smallest, segments, how many of them always agree,
-    whether these may differ in one shingle, and the size below which segments
-    are skipped."""
+    """Per band of sizes: the smallest, how many shingles similar sets differ in,
+    segments, how many of them always agree, and whether these may differ in one
+    shingle."""
     low, rows = 1, []
     while low < 2 ** 31:
         high = low * 100 // percent
         apart = (100 - percent) * high // percent
-        less = high <= _SHORT or percent < _LOOSE
-        differ = apart // 2 if less else apart  # segments that may not agree
-        segments, least = differ + 1, 0 if high <= _SHORT else 3 if less else 2
-        while least and segments < 1.5 * differ:  # spare segments for the usual number of small ones
-            load = low / segments
-            few = segments * math.exp(-load) * sum(load ** k / math.factorial(k) for k in range(least))
-            if segments - differ >= few + 2 * math.sqrt(few):
-                break
-            segments += 1 + segments // 200
-        rows.append((low, apart, segments, segments - differ, less, least))
+        less = high <= _SHORT
+        segments = apart // 2 + 1 if less else apart + 1 + apart // 2
+        rows.append((low, apart, segments, 1 if less else segments - apart, less))
         low = high + 1
-    return dict(zip(("low", "apart", "segments", "agree", "less", "least"), map(np.array, zip(*rows))))
+    return dict(zip(("low", "apart", "segments", "agree", "less"), map(np.array, zip(*rows))))
 
 
 def shingle_sets(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,13 +97,12 @@ def set_keys(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(sums[stop] - sums[stop - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
-def index_entries(hashes: np.ndarray, rows: np.ndarray, sizes: np.ndarray, percent: int,
-                  marks: np.ndarray | None = None, only_whole: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """The index entries of every set, and their rows: those of whole segments,
-    and of segments without a shingle, of which ``marks`` lets only some pass."""
+def index_entries(hashes: np.ndarray, rows: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The index entries of every set, their rows, and twice the number of a
+    set's entries that may be left out, plus one for those of the band below."""
     by_band = bands(percent)
     own = np.searchsorted(by_band["low"], np.maximum(sizes, 1), "right") - 1
-    weight, out, of = mix(hashes + np.uint64(2)), [], []
+    weight, out, of, spare = mix(hashes + np.uint64(2)), [], [], []
     for below in (0, 1):
         band = own - below
         use = (sizes > 0) & (band >= 0) & (by_band["apart"][np.maximum(band, 0)] > 0)
@@ -126,63 +118,19 @@ def index_entries(hashes: np.ndarray, rows: np.ndarray, sizes: np.ndarray, perce
         total[slot[filled]] = np.add.reduceat(w, filled)
         doc = np.repeat(np.arange(len(sizes)), segments)
         salt = mix((band[doc] * 2 ** 32 + np.arange(len(doc)) - start[doc]).astype(np.uint64) + np.uint64(3))
-        less, least, agree = (by_band[name][np.maximum(band, 0)] for name in ("less", "least", "agree"))
-        few = np.bincount(doc, count < least[doc], minlength=len(sizes))
-        least = np.where(few >= agree, 0, least)
-        # The other set's segment may have one shingle less, and is then whole.
-        keep = count >= least[doc] - less[doc]
-        out.append(mix(total[keep] + salt[keep]))
-        of.append(doc[keep])
-        if only_whole:
-            continue
-        without = less[r] & (count[slot] >= least[r])
-        entries, without = mix(total[slot[without]] - w[without] + salt[slot[without]]), r[without]
-        if marks is not None:
-            word, bit = _place(entries)
-            passes = (marks[word] >> bit) & np.uint64(1) == 1
-            entries, without = entries[passes], without[passes]
-        out.append(entries)
-        of.append(without)
+        less, agree = by_band["less"][np.maximum(band, 0)], by_band["agree"][np.maximum(band, 0)]
+        # Empty segments are the most frequent and left out first, the last ones before others.
+        empty = np.cumsum(np.append(0, count == 0))
+        empties = empty[start + segments] - empty[start]
+        keep = (count > 0) | (empty[:-1] - empty[start[doc]] < (empties - agree + 1)[doc])
+        left = 2 * np.maximum(agree - 1 - empties, 0) + below
+        without = less[r]
+        out += [mix(total[keep] + salt[keep]), mix(total[slot[without]] - w[without] + salt[slot[without]])]
+        of += [doc[keep], r[without]]
+        spare += [left[doc[keep]], left[r[without]]]
     if not out:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(out), np.concatenate(of)
-
-
-def _place(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word and bit of each entry's mark."""
-    slot = entries & np.uint64(WHOLE_MARKS - 1)
-    return (slot >> np.uint64(6)).astype(np.int64), slot & np.uint64(63)
-
-
-def _mark_whole(batches: Iterator[pa.RecordBatch], when: Likeness) -> Iterator[pa.RecordBatch]:
-    marks = np.zeros(WHOLE_MARKS >> 6, np.uint64)
-    for batch in batches:
-        for part in slices(batch, "text", SLICE_BYTES):
-            word, bit = _place(index_entries(*shingle_sets(part["text"], when.words), when.percent, only_whole=True)[0])
-            np.bitwise_or.at(marks, word, np.uint64(1) << bit)
-    used = np.flatnonzero(marks)
-    for start in range(0, len(used), 1 << 16):
-        some = used[start:start + (1 << 16)]
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(marks[some].view(np.int64))], ["word", "bits"])
-
-
-def _whole_marks(docs: DataFrame, when: Likeness) -> np.ndarray:
-    """Marks of all whole segments. Two segments that differ in one shingle agree
-    as the smaller one, whole, and the larger one without a shingle; so what
-    equals no whole segment need not be indexed. The bit map has a fixed size: a
-    shared mark lets an entry pass, none is lost."""
-    found = (docs.select("text").mapInArrow(partial(_mark_whole, when=when), "word long, bits long")
-             .groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas())
-    marks = np.zeros(WHOLE_MARKS >> 6, np.uint64)
-    marks[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
-    return marks
-
-
-def _chain(entries: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First place of every entry in sorted order, and links between neighbours of equal entries."""
-    same = np.flatnonzero((entries[1:] == entries[:-1]) & (nodes[1:] != nodes[:-1])) + 1
-    links = np.unique(np.stack([nodes[same], nodes[same - 1]], 1), axis=0) if len(same) else np.zeros((0, 2), np.int64)
-    return np.flatnonzero(np.concatenate([[True], entries[1:] != entries[:-1]])), links[:, 0], links[:, 1]
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate(out), np.concatenate(of), np.concatenate(spare)
 
 
 def _sliced_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -200,40 +148,78 @@ def _sizes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
                                              ["id", "digest", "size", "node"])
 
 
-def _rows(entry, node, other) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([entry, node, other], ["entry", "node", "other"])
-
-
-def _entries(batches: Iterator[pa.RecordBatch], when: Likeness, marks: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Index entries, one per slice of documents, and links found inside it."""
+def _entries(batches: Iterator[pa.RecordBatch], when: Likeness) -> Iterator[pa.RecordBatch]:
+    """Index entries, those of equal sets once per slice of documents."""
     for batch in batches:
         for part in slices(batch, "text", SLICE_BYTES):
             hashes, rows, sizes = shingle_sets(part["text"], when.words)
-            entries, of = index_entries(hashes, rows, sizes, when.percent, marks)
-            if not len(entries):
-                continue
-            order = np.argsort(entries)
-            entries, nodes = entries[order], set_keys(hashes, sizes)[of[order]]
-            first, a, b = _chain(entries, nodes)
-            yield _rows(pa.array(entries[first].view(np.int64)), pa.array(nodes[first]), pa.nulls(len(first), pa.int64()))
-            yield _rows(pa.nulls(len(a), pa.int64()), pa.array(a), pa.array(b))
+            nodes = set_keys(hashes, sizes)
+            once = np.zeros(len(sizes), bool)
+            once[np.unique(nodes, return_index=True)[1]] = True
+            entries, of, spare = index_entries(hashes[once[rows]], rows[once[rows]], np.where(once, sizes, 0), when.percent)
+            yield pa.RecordBatch.from_arrays([pa.array(entries.view(np.int64)), pa.array(nodes[of]), pa.array(spare, pa.int32())],
+                                             ["entry", "node", "spare"])
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of a partition sorted by entry and node, without repeats and entries
+    of a single node, and with ``uses``: the number of the entry's nodes, up to
+    ``MANY``. No more rows than that wait for the end of their entry."""
+    names = ["entry", "node", "spare"]
+    wait, many = [np.zeros(0, np.int64)] * 3, None  # rows of the last entry; that entry, if it has many
+    last = None
+
+    def counted(rows: list[np.ndarray]) -> pa.RecordBatch:
+        starts = np.flatnonzero(np.diff(rows[0], prepend=rows[0][0] - 1 if len(rows[0]) else 0))
+        size = np.diff(np.append(starts, len(rows[0])))
+        uses = np.repeat(np.minimum(size, MANY), size)
+        if many is not None:
+            uses[rows[0] == many] = MANY
+        keep = uses > 1
+        return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (*rows, uses)], [*names, "uses"])
+
+    for batch in batches:
+        rows = [batch[name].to_numpy().astype(np.int64) for name in names]
+        if not len(rows[0]):
+            continue
+        new = np.append(last != (rows[0][0], rows[1][0]), (np.diff(rows[0]) != 0) | (np.diff(rows[1]) != 0))
+        last = rows[0][-1], rows[1][-1]
+        rows = [np.concatenate([w, c[new]]) for w, c in zip(wait, rows)]
+        if not len(rows[0]):
+            continue
+        end = int(np.searchsorted(rows[0] == rows[0][-1], True))
+        if len(rows[0]) - end >= MANY or rows[0][-1] == many:
+            ready, wait, now = rows, [c[:0] for c in rows], rows[0][-1]
+        else:
+            ready, wait, now = [c[:end] for c in rows], [c[end:] for c in rows], None
+        yield counted(ready)
+        many = now
+    yield counted(wait)
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between neighbours in a partition sorted by entry; links pass."""
+    """Links between neighbours in a partition sorted by entry."""
     last_entry, last_node = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
-        linked = batch.filter(batch["other"].is_valid())
-        yield pa.RecordBatch.from_arrays([linked["node"], linked["other"]], ["a", "b"])
-        rest = batch.filter(batch["entry"].is_valid())
-        if rest.num_rows:
-            entries = np.concatenate([last_entry, rest["entry"].to_numpy()])
-            nodes = np.concatenate([last_node, rest["node"].to_numpy()])
-            _, a, b = _chain(entries, nodes)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        if batch.num_rows:
+            entries = np.concatenate([last_entry, batch["entry"].to_numpy()])
+            nodes = np.concatenate([last_node, batch["node"].to_numpy()])
+            same = np.flatnonzero(entries[1:] == entries[:-1])
+            links = np.unique(np.stack([nodes[same + 1], nodes[same]], 1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
             last_entry, last_node = entries[-1:], nodes[-1:]
 
 
+def candidate_links(docs: DataFrame, when: Likeness) -> DataFrame:
+    """Links ``(a, b)`` that connect all sets which share an entry of the index."""
+    entries = docs.select("text").mapInArrow(partial(_entries, when=when), "entry long, node long, spare int")
+    shared = (entries.repartition("entry").sortWithinPartitions("entry", "node")
+              .mapInArrow(_shared, "entry long, node long, spare long, uses long"))
+    most_used = Window.partitionBy("node", "spare").orderBy(F.desc("uses"), "entry")
+    index = shared.withColumn("place", F.row_number().over(most_used)).where("place > shiftright(spare, 1)")
+    return index.select("entry", "node").repartition("entry").sortWithinPartitions("entry", "node").mapInArrow(_links, "a long, b long")
+
+
 def linked_sets(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     """The smallest row to which each row is connected by links, comparing all
     pairs: shared shingles are counted by matrix products over the rows."""
@@ -315,11 +301,7 @@ def similar_groups(docs: DataFrame, when: Likeness = Likeness(), id_col: str = "
     """
     docs = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sized = fixed(docs.withColumn("digest", F.xxhash64("text")).mapInArrow(partial(_sizes, length=when.words), "id long, digest long, size long, node long"))
-    marks = _whole_marks(docs, when) if when.percent < _LOOSE else None  # else few segments lack a shingle
-    found = (docs.select("text").mapInArrow(partial(_entries, when=when, marks=marks), "entry long, node long, other long")
-             .repartition(F.coalesce("entry", "node")).sortWithinPartitions("entry", "node")
-             .mapInArrow(_links, "a long, b long"))
-    near = connected_components(found)
+    near = connected_components(candidate_links(docs, when))
     # One document stands for each node; blocks bound what a task compares.
     stand = sized.groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"))
     near = stand.join(near, "node")
