@@ -39,14 +39,16 @@ from geomart.sources.tables import read_table
 
 SPACE = 32
 _TABLE_BITS = 20
+_FREE, _BEGINS = -2, -1  # no piece begins like this; some do, but none is just this
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces as bytes, their log-probabilities, and a hash table over them."""
+    """Pieces as bytes, their log-probabilities, and a hash table over them and
+    all their beginnings."""
 
     pieces: list[bytes]
-    slots: np.ndarray  # piece id by hash, -1 if none
+    slots: np.ndarray  # piece id by hash, or one of the marks above
     keys: np.ndarray  # the full hash in each slot
     logp: np.ndarray
     byte_ids: np.ndarray
@@ -54,11 +56,16 @@ class Vocabulary:
     longest: int  # bytes of a piece, a space being one
 
 
-def _hash(data: bytes) -> int:
-    total = 0
-    for i, b in enumerate(data):
-        total += (b + 1) * pow(int(_BASE), i, 2 ** 64)
-    return total % 2 ** 64
+def _prefix_keys(pieces: dict[bytes, int]) -> dict[int, int]:
+    """Hashes of the pieces, with their ids, and of all their beginnings."""
+    powers, begins = _power(_BASE, max(map(len, pieces), default=1)), {}
+    for piece, i in pieces.items():
+        values = np.frombuffer(piece, np.uint8).astype(np.uint64) + np.uint64(1)
+        *shorter, whole = np.cumsum(values * powers[:len(piece)]).tolist()
+        for value in shorter:
+            begins.setdefault(value, _BEGINS)
+        begins[whole] = i
+    return dict(zip(mix(np.array(list(begins), np.uint64)).tolist(), begins.values()))
 
 
 def load_vocabulary(path: str) -> Vocabulary:
@@ -71,8 +78,8 @@ def load_vocabulary(path: str) -> Vocabulary:
     n = len(model)
     scores = np.array([model.get_score(i) for i in range(n)])
     pieces, byte_ids = [b""] * n, np.zeros(256, np.int64)
-    slots, keys = np.full(1 << _TABLE_BITS, -1, np.int32), np.zeros(1 << _TABLE_BITS, np.uint64)
-    inner = np.zeros(256, bool)
+    slots, keys = np.full(1 << _TABLE_BITS, _FREE, np.int32), np.zeros(1 << _TABLE_BITS, np.uint64)
+    inner, named = np.zeros(256, bool), {}
     ranks = bool((scores == np.round(scores)).all())
     logp = -np.log(np.maximum(-scores, 0) + 2) - math.log(math.log(n)) if ranks else scores
     for i in range(n):
@@ -84,27 +91,28 @@ def load_vocabulary(path: str) -> Vocabulary:
             piece = model.id_to_piece(i).replace("▁", " ").encode()
             if b" " in piece.lstrip(b" "):
                 continue
-            key = int(mix(np.array([_hash(piece)], np.uint64))[0])
-            slot = key >> (64 - _TABLE_BITS)
-            while slots[slot] >= 0:
-                slot = (slot + 1) % len(slots)
-            slots[slot], keys[slot], pieces[i] = i, key, piece
+            named[piece], pieces[i] = i, piece
             if len(piece) > 1:
                 inner[list(piece)] = True
+    for key, i in _prefix_keys(named).items():
+        slot = key >> (64 - _TABLE_BITS)
+        while slots[slot] != _FREE:
+            slot = (slot + 1) % len(slots)
+        slots[slot], keys[slot] = i, key
     return Vocabulary(pieces, slots, keys, logp.astype(np.float32), byte_ids, inner, max(map(len, pieces), default=1))
 
 
 def _find(vocabulary: Vocabulary, keys: np.ndarray) -> np.ndarray:
-    """Piece ids of hashes, -1 where there is none."""
+    """Piece ids of hashes, or one of the marks."""
     slot = (keys >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
-    found = np.full(len(keys), -1, np.int32)
-    open_ = np.flatnonzero(vocabulary.slots[slot] >= 0)
+    found = np.full(len(keys), _FREE, np.int32)
+    open_ = np.flatnonzero(vocabulary.slots[slot] != _FREE)
     while len(open_):
         hit = vocabulary.keys[slot[open_]] == keys[open_]
         found[open_[hit]] = vocabulary.slots[slot[open_[hit]]]
         open_ = open_[~hit]
         slot[open_] = (slot[open_] + 1) % len(vocabulary.slots)
-        open_ = open_[vocabulary.slots[slot[open_]] >= 0]
+        open_ = open_[vocabulary.slots[slot[open_]] != _FREE]
     return found
 
 
@@ -139,17 +147,19 @@ class Lattice:
         total = int(self.stop[-1]) if len(size) else 0
         left = np.repeat(self.stop, size) - np.arange(total)
         place = np.arange(total) + np.repeat(start - self.start, size)
-        hits = []
+        hits, fits = [], np.arange(total)
         for length in range(1, vocabulary.longest + 1):
-            fits = np.flatnonzero(left >= length)
+            fits = fits[left[fits] >= length]
             if not len(fits):
                 break
             p = place[fits]
             ids = _find(vocabulary, mix((sums[p + length] - sums[p]) * inverse[p]))
+            begins = ids != _FREE
             if length == 1:
                 ids = np.where(ids < 0, vocabulary.byte_ids[text[p]], ids)
             hit = np.flatnonzero(ids >= 0)
             hits.append((fits[hit], ids[hit]))
+            fits = fits[begins]  # places whose bytes still begin a piece
         # As wide as the longest piece that occurs.
         longest = max((i + 1 for i, (at, _) in enumerate(hits) if len(at)), default=1)
         self.piece = np.full((total, longest), -1, np.int32)
@@ -164,8 +174,8 @@ class Lattice:
         for lo, hi in zip(groups, groups[1:]):
             i = order[lo:hi]
             ways = min(longest, int(left[i[0]]))
-            value = score[i, :ways]
-            ahead = np.stack([onward[i + k] for k in range(1, ways + 1)], 1)
+            value = score.take(i, 0)[:, :ways]
+            ahead = onward.take(i[:, None] + np.arange(1, ways + 1))
             ahead[:, -1] = 0 if left[i[0]] <= longest else ahead[:, -1]
             value = value + ahead
             top = value.max(1)
@@ -185,10 +195,11 @@ class Lattice:
             noise = mix(noise + np.uint64(1))
             i = place[active]
             u = (noise >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
-            length = (self.upto[i] <= u[:, None]).sum(1)
-            steps.append((active, self.piece[i, length]))
+            length = (self.upto.take(i, 0) <= u[:, None]).argmin(1)  # the first way whose running sum is above u
+            way = i * self.piece.shape[1] + length
+            steps.append((active, self.piece.take(way)))
             count[active] += 1
-            total[active] += self.logp[i, length]
+            total[active] += self.logp.take(way)
             place[active] += length + 1
             on = place[active] < stop[active]
             active, noise = active[on], noise[on]
