@@ -42,3 +42,15 @@ def test_a_copy_without_its_last_sixth_is_a_near_duplicate(spark):
 
 def test_run_on_the_given_tables(spark, odd_dir):
     assert pipeline.run(spark, odd_dir).count() > 0
+
+
+def test_extra_columns_may_be_named_like_those_of_a_stage(spark):
+    # The password is made up for the test.
+    row = (1, "the cat password = hunter22x", "en", "a", 28, "s", 2, "x", "y")
+    docs = spark.createDataFrame([row, (2, "12 34", None, "a", 5, None, None, None, None)],
+                                 "doc_id long, text string, lang string, source string, n_chars long, score string, langs int, lang_pred string, secrets string")
+    known = pipeline.keep_known_languages(spark, docs, "")
+    assert [tuple(r) for r in known.collect()] == [row]
+    clean = pipeline.remove_secrets(spark, known, "")
+    assert clean.columns == docs.columns
+    assert [tuple(r) for r in clean.collect()] == [(1, "the cat [REDACTED]", "en", "a", 18, "s", 2, "x", "y")]
