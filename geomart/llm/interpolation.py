@@ -7,50 +7,36 @@ buckets by frequency, and each bucket's weights are learned by
 expectation-maximisation on held-out counts. Every training occurrence is held
 out once, by taking it off the counts that predict it.
 
-Counts cover the whole corpus, so they are never gathered in one place. Each
-slice of documents is turned into arrays of word occurrences, grouped by word;
-a part of the vocabulary then meets all its occurrences in one task, which has
-the counts and returns sums per document. Words that make up more than a
-65,536th of the corpus are spread further by their context. Contexts are
-counted by an 18-bit hash, which keeps their table at a fixed size.
+All words and word pairs are counted exactly, and no table of counts is held
+anywhere. Documents are dealt into slices of a few megabytes. A slice sends each
+of its different words and pairs once, with its own count, to the part of the
+vocabulary that adds them up, and gets the corpus's counts back in the same
+order. So a word or pair costs one entry per slice, however frequent it is. The
+documents are then written with the counts of their words and pairs, from which
+both the weights and the scores follow.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomart.llm.columns import fixed
-from geomart.llm.wordhash import mix, per_group, slices, word_hashes
+from geomart.llm.columns import in_small_batches
+from geomart.llm.wordhash import mix, per_group, word_hashes
+from geomart.session import new_work_dir
 from geomart.sources.tables import read_table
 
-_BITS = 18
-CONTEXTS = 1 << _BITS
-FREQUENT = 1 << 16  # words with a larger share than one in so many are spread by context
-PART_TOKENS = 2_000_000
+SLICE_BYTES = 6 << 20
+PART_BYTES = 12 << 20  # text for each part of the vocabulary
 END = np.uint64(0x5851F42D4C957F2D)  # the end of a text, a word like others; also the context of a first word
 BUCKETS, RATIOS = 40, 80
-_ROWS = 1 << (31 - _BITS)  # documents of a slice, beside a context and a bit for held out
-
-
-@dataclass(frozen=True)
-class Counts:
-    """What every task knows: bounded tables over the whole training corpus."""
-
-    total: int  # training tokens
-    words: int  # distinct ones
-    contexts: np.ndarray  # occurrences per context hash
-    frequent: np.ndarray  # frequent words, sorted, and their occurrences
-    frequent_n: np.ndarray
-    parts: int
+_SMALL = 1 << 15
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,169 +49,133 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return out, before, np.repeat(rows, counts + 1)
 
 
-def _context(words: np.ndarray) -> np.ndarray:
-    return (mix(words) >> np.uint64(64 - _BITS)).astype(np.int64)
+def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, then of all pairs of a word and the one
+    before it; and the text of each word."""
+    words, before, rows = _tokens(column)
+    return np.concatenate([words, mix(words + mix(before))]), rows
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tokens = [_tokens(part["text"])[0] for part in slices(batch, "text")]
-        if tokens:
-            words, n = np.unique(np.concatenate(tokens), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
-def count_corpus(texts: DataFrame) -> Counts:
-    """Counts over all training ``text``. Only the context table and the
-    frequent words, both of bounded size, reach the driver."""
-    words = fixed(texts.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = words.where(F.col("n") * FREQUENT >= total).toPandas()
-    order = np.argsort(frequent["word"].to_numpy(np.int64).view(np.uint64))
+def _flat(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    column = table[name]
+    return (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).flatten().to_numpy()
 
-    def by_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slot = _context(batch["word"].to_numpy().view(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(slot), batch["n"]], ["slot", "n"])
 
-    sums = words.mapInArrow(by_context, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    contexts = np.zeros(CONTEXTS, np.float32)  # exact to 2^24, then to seven digits
-    contexts[sums["slot"].to_numpy(np.int64)] = sums["n"]
-    return Counts(int(total), int(distinct), contexts, frequent["word"].to_numpy(np.int64).view(np.uint64)[order],
-                  frequent["n"].to_numpy(np.int64)[order], max(1, math.ceil(total / PART_TOKENS)))
+def _sizes(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    return pa.compute.list_value_length(table[name]).to_numpy().astype(np.int64)
 
 
-_OCCURRENCES = ("part long, slice long, ids array<long>, held array<boolean>, tokens array<long>, "
-                "words array<long>, runs array<int>, places array<int>")
+_OWN = "slice long, part long, low array<int>, high array<short>, n array<int>"
 
 
-def _frequent_at(words: np.ndarray, counts: Counts) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(counts.frequent, words), max(len(counts.frequent) - 1, 0))
-    return at, (counts.frequent[at] == words if len(counts.frequent) else np.zeros(len(words), bool))
+def _own_counts(docs: pa.Table, parts: int) -> pa.Table:
+    """The different terms of a slice with their training occurrences there, per
+    part of the vocabulary. Parts are ranges of hashes; 48 more bits tell the
+    terms of one part apart."""
+    terms, rows = _terms(docs["text"].combine_chunks())
+    training = ~docs["held_out"].to_numpy()[rows]
+    distinct, place = np.unique(terms, return_inverse=True)
+    n = np.bincount(place, np.tile(training, 2), len(distinct)).astype(np.int32)
+    of = ((distinct >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    found, start = np.unique(of, return_index=True)
+    offsets = np.append(start, len(of))
+    return pa.table({"slice": np.full(len(found), docs["slice"][0].as_py()), "part": found,
+                     "low": _lists(offsets, distinct.astype(np.uint32).view(np.int32)),
+                     "high": _lists(offsets, (distinct >> np.uint64(32)).astype(np.uint16).view(np.int16)), "n": _lists(offsets, n)})
 
 
-def _parts_of(words: np.ndarray, context: np.ndarray, counts: Counts) -> np.ndarray:
-    """The part of the vocabulary that counts each occurrence."""
-    spread = np.where(_frequent_at(words, counts)[1], mix(words + context.astype(np.uint64)), words)
-    return (spread >> np.uint64(32)).astype(np.int64) % counts.parts
+_ALL = "slice long, part long, small array<short>, large array<long>"
 
 
-def _by_part(of: np.ndarray, words: np.ndarray, counts: Counts, last: np.ndarray | int = 0, bits: int = 0) -> np.ndarray:
-    """An order by part, then word, then ``last`` (of so many bits)."""
-    high = counts.parts.bit_length()
-    key = (of.astype(np.uint64) << np.uint64(64 - high)) | (words >> np.uint64(high + bits) << np.uint64(bits)) | np.uint64(last)
-    return np.argsort(key)
+def _all_counts(group: pa.Table) -> pa.Table:
+    """Adds up the counts of a part of the vocabulary, and answers every slice in
+    the order of its terms. Large counts are -1 in ``small`` and follow apart."""
+    terms = _flat(group, "high").view(np.uint16).astype(np.uint64) << np.uint64(32) | _flat(group, "low").view(np.uint32)
+    _, place = np.unique(terms, return_inverse=True)
+    n = np.bincount(place, _flat(group, "n")).astype(np.int64)[place]
+    offsets = np.append(0, np.cumsum(_sizes(group, "low")))
+    large = n >= _SMALL
+    return pa.table({"slice": group["slice"], "part": group["part"], "small": _lists(offsets, np.where(large, -1, n).astype(np.int16)),
+                     "large": _lists(np.append(0, np.cumsum(large))[offsets], n[large])})
 
 
-def _lists(of: np.ndarray, first: np.ndarray, words: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
-    """The parts in ``of`` (in order), and per part a list of the distinct words,
-    of how many entries each has, and of each column's entries."""
-    parts, start = np.unique(of, return_index=True)
-    by_word = pa.array(np.append(np.searchsorted(first, start), len(first)), pa.int32())
-    by_entry = pa.array(np.append(start, len(of)), pa.int32())
-    runs = np.diff(np.append(first, len(of))).astype(np.int32)
-    return parts, [pa.ListArray.from_arrays(by_word, pa.array(words[first].view(np.int64))), pa.ListArray.from_arrays(by_word, pa.array(runs)),
-                   *[pa.ListArray.from_arrays(by_entry, pa.array(c)) for c in columns]]
+_COUNTED = "id long, held_out boolean, words array<long>, pairs array<long>"
 
 
-_PAIRS = "part long, words array<long>, runs array<int>, contexts array<int>, n array<int>"
+def _with_counts(docs: pa.Table, counts: pa.Table) -> pa.Table:
+    """The documents of a slice with the training count of every word, and of
+    every pair of a word and the one before it."""
+    counts = counts.sort_by("part")
+    n = _flat(counts, "small").astype(np.int64)
+    n[n < 0] = _flat(counts, "large")
+    terms, rows = _terms(docs["text"].combine_chunks())
+    n = n[np.unique(terms, return_inverse=True)[1]]
+    offsets = np.append(0, np.cumsum(np.bincount(rows, minlength=docs.num_rows)))
+    return pa.table({"id": docs["id"], "held_out": docs["held_out"],
+                     "words": _lists(offsets, n[:len(rows)]), "pairs": _lists(offsets, n[len(rows):])})
 
 
-def _pairs(batches: Iterator[pa.RecordBatch], counts: Counts) -> Iterator[pa.RecordBatch]:
-    """How often each word follows each context in a slice of documents, per
-    part of the vocabulary."""
-    for batch in batches:
-        for part in slices(batch, "text", 6 << 20):
-            words, before, _ = _tokens(part["text"])
-            context = _context(before)
-            of = _parts_of(words, context, counts)
-            order = _by_part(of, words, counts, context.astype(np.uint64), _BITS)
-            words, of, context = words[order], of[order], context[order]
-            new_word = np.concatenate([[True], (words[1:] != words[:-1]) | (of[1:] != of[:-1])])
-            pair = np.flatnonzero(new_word | np.concatenate([[True], context[1:] != context[:-1]]))
-            n = np.diff(np.append(pair, len(words))).astype(np.int32)
-            parts, lists = _lists(of[pair], np.flatnonzero(new_word[pair]), words[pair], context[pair].astype(np.int32), n)
-            yield pa.RecordBatch.from_arrays([pa.array(parts), *lists], ["part", "words", "runs", "contexts", "n"])
-
-
-def _occurrences(batches: Iterator[pa.RecordBatch], counts: Counts) -> Iterator[pa.RecordBatch]:
-    """Per slice of documents: a row with its documents, and one for each part of
-    the vocabulary with the distinct words, how often each follows, and per
-    occurrence its document, whether that is held out, and the context."""
-    number = TaskContext.get().partitionId() << 32
+def with_counts(docs: DataFrame) -> DataFrame:
+    """All rows of ``(id, text, held_out)`` with the training counts of their
+    words and pairs in text order, written to the shared folder."""
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    of = F.pmod(F.xxhash64("id", "text"), F.lit(size // SLICE_BYTES + 1))
+    slices = docs.select(of.alias("slice"), "id", "text", "held_out").groupBy("slice")
+    own = slices.applyInArrow(per_group(_own_counts, parts=size // PART_BYTES + 1), _OWN)
+    counts = own.groupBy("part").applyInArrow(_all_counts, _ALL)
+    path = new_work_dir(docs.sparkSession, "word_counts")
+    slices.cogroup(counts.groupBy("slice")).applyInArrow(_with_counts, _COUNTED).write.parquet(path)
+    return in_small_batches(docs.sparkSession.read.parquet(path))
+
+
+@dataclass(frozen=True)
+class Corpus:
+    total: int  # training tokens
+    words: int  # distinct ones
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text", 6 << 20, _ROWS):
-            number += 1
-            words, before, rows = _tokens(part["text"])
-            context = _context(before)
-            held = part["held_out"].to_numpy(zero_copy_only=False)
-            of = _parts_of(words, context, counts)
-            order = _by_part(of, words, counts)
-            words, of = words[order], of[order]
-            places = ((rows << (_BITS + 1)) | (held[rows].astype(np.int64) << _BITS) | context)[order].astype(np.uint32).view(np.int32)
-            first = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (of[1:] != of[:-1])]))
-            parts, lists = _lists(of, first, words, places)
-            none = lambda kind: pa.nulls(len(parts), pa.list_(kind))
-            names = ["part", "slice", "ids", "held", "tokens", "words", "runs", "places"]
-            yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(np.full(len(parts), number)), none(pa.int64()), none(pa.bool_()),
-                                              none(pa.int64()), *lists], names)
-            one = lambda values: pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), values)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([number % counts.parts]), pa.array([number]), one(part["id"]), one(part["held_out"]),
-                one(pa.array(np.bincount(rows, minlength=part.num_rows))), *[pa.nulls(1, pa.list_(k)) for k in (pa.int64(), pa.int32(), pa.int32())]], names)
-
-
-@dataclass
-class _Part:
-    """All occurrences of a part of the vocabulary, with their counts."""
-
-    n_word: np.ndarray
-    n_pair: np.ndarray
-    n_context: np.ndarray
-    held: np.ndarray
-    row: np.ndarray
-    per_slice: np.ndarray  # occurrences of each slice
-
-
-def _counted(group: pa.Table, counts: Counts) -> _Part:
-    words, runs = (group[c].combine_chunks().flatten().to_numpy() for c in ("words", "runs"))
-    places = group["places"].combine_chunks()
-    packed = places.flatten().to_numpy().view(np.uint32)
-    context, held, row = (packed & np.uint32(CONTEXTS - 1)).astype(np.int64), (packed >> np.uint32(_BITS)) & np.uint32(1) == 1, (packed >> np.uint32(_BITS + 1)).astype(np.int64)
-    words = words.view(np.uint64)
-    distinct, place = np.unique(words, return_inverse=True)
-    place = np.repeat(place, runs)
-    n_word = np.bincount(place, ~held, len(distinct)).astype(np.int64)
-    at, known = _frequent_at(distinct, counts)
-    n_word[known] = counts.frequent_n[at[known]]
-    _, pair = np.unique(place * CONTEXTS + context, return_inverse=True)
-    n_pair = np.bincount(pair, ~held).astype(np.int64)
-    sizes = pa.compute.list_value_length(places).to_numpy(zero_copy_only=False)
-    return _Part(n_word[place], n_pair[pair], counts.contexts[context], held, row, sizes.astype(np.int64))
+        n = _flat(batch, "words")
+        yield pa.RecordBatch.from_pydict({"total": [len(n)], "words": [float(np.sum(1 / n))]})
+
+
+def measure_corpus(counted: DataFrame) -> Corpus:
+    """Training tokens and different words: the occurrences of a word, each
+    divided by their number, add up to one."""
+    sums = counted.where("NOT held_out").select("words").mapInArrow(_measure, "total long, words double")
+    total, words = sums.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0.0))).first()
+    return Corpus(total, round(words))
+
+
+def _occurrences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Counts of each occurrence's word, pair and context, and where texts start.
+    The context of a first word is the end, which is the last word of every text."""
+    words, pairs, sizes = _flat(batch, "words"), _flat(batch, "pairs"), _sizes(batch, "words")
+    start = np.cumsum(sizes) - sizes
+    contexts = np.roll(words, 1)
+    contexts[start] = words[start + sizes - 1]
+    return words, pairs, contexts, start
 
 
 def _bucket(n_context: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(n_context + 1.0).astype(np.int64), BUCKETS - 1)
 
 
-def _ratios(group: pa.Table, counts: Counts) -> pa.Table:
+def _cells(batches: Iterator[pa.RecordBatch], corpus: Corpus) -> Iterator[pa.RecordBatch]:
     """How many held-out occurrences fall into each cell of context bucket and
     rounded ratios of the mixture's parts."""
-    words, runs, contexts, n = (group[c].combine_chunks().flatten().to_numpy() for c in ("words", "runs", "contexts", "n"))
-    distinct, place = np.unique(words.view(np.uint64), return_inverse=True)
-    place = np.repeat(place, runs)
-    n_word = np.bincount(place, n, len(distinct))
-    at, known = _frequent_at(distinct, counts)
-    n_word[known] = counts.frequent_n[at[known]]
-    pairs, place = np.unique(place * CONTEXTS + contexts, return_inverse=True)
-    n_pair = np.bincount(place, n)
-    context = counts.contexts[pairs % CONTEXTS] - 1
-    pair = np.where(context > 0, (n_pair - 1) / np.maximum(context, 1), 0)
-    word = (n_word[pairs // CONTEXTS] - 1) / max(counts.total - 1, 1)
-    level = lambda p: np.where(p > 0, np.clip(np.rint(2 * np.log2(np.maximum(p * (counts.words + 1), 1e-30))) + RATIOS // 4, 1, RATIOS - 1), 0).astype(np.int64)
-    cells, place = np.unique((_bucket(context) * RATIOS + level(pair)) * RATIOS + level(word), return_inverse=True)
-    n = np.bincount(place, n_pair).astype(np.int64)
-    return pa.table({"cell": cells, "n": n})
+    level = lambda p: np.where(p > 0, np.clip(np.rint(2 * np.log2(np.maximum(p * (corpus.words + 1), 1e-30))) + RATIOS // 4, 1, RATIOS - 1), 0).astype(np.int64)
+    for batch in batches:
+        words, pairs, contexts, _ = _occurrences(batch)
+        pair = (pairs - 1) / np.maximum(contexts - 1, 1)
+        word = (words - 1) / max(corpus.total - 1, 1)
+        cells, n = np.unique((_bucket(contexts - 1) * RATIOS + level(pair)) * RATIOS + level(word), return_counts=True)
+        yield pa.RecordBatch.from_pydict({"cell": cells, "n": n})
 
 
 def learn_weights(cells: np.ndarray, n: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -241,57 +191,28 @@ def learn_weights(cells: np.ndarray, n: np.ndarray, rounds: int = 100) -> np.nda
     return weights
 
 
-_SUMS = "slice long, ids array<long>, held array<boolean>, tokens array<long>, known array<long>, base array<double>, score array<double>"
+def word_chances(words: np.ndarray, pairs: np.ndarray, contexts: np.ndarray, corpus: Corpus, weights: np.ndarray) -> np.ndarray:
+    """The model's probability of each occurrence, from its training counts."""
+    weight = weights[_bucket(contexts)]
+    # Without the context the other parts share its weight.
+    rest = np.where(contexts > 0, 1.0, 1 / (weight[:, 1] + weight[:, 2]))
+    single = weight[:, 1] * words / max(corpus.total, 1) + weight[:, 2] / (corpus.words + 1)
+    return np.minimum(weight[:, 0] * pairs / np.maximum(contexts, 1) + rest * single, 1)
 
 
-def _score_part(group: pa.Table, counts: Counts, weights: np.ndarray) -> pa.Table:
-    """Sums per document of every slice over a part of the vocabulary."""
-    docs = group.filter(group["ids"].is_valid()).select(["slice", "ids", "held", "tokens"])
-    group = group.filter(group["words"].is_valid())
-    n = docs.num_rows
-    kinds = {"known": pa.int64(), "base": pa.float64(), "score": pa.float64()}
-    for name, kind in kinds.items():
-        docs = docs.append_column(name, pa.nulls(n, pa.list_(kind)))
-    if not group.num_rows:
-        return docs
-    part = _counted(group, counts)
-    weight = weights[_bucket(part.n_context)]
-    # Without the context the other parts share its weight.
-    pair = np.where(part.n_context > 0, part.n_pair / np.maximum(part.n_context, 1), 0)
-    rest = np.where(part.n_context > 0, 1.0, 1 / (weight[:, 1] + weight[:, 2]))
-    chance = weight[:, 0] * pair + rest * (weight[:, 1] * part.n_word / max(counts.total, 1) + weight[:, 2] / (counts.words + 1))
-    base = np.log10((part.n_word + 1) / (counts.total + counts.words + 1))
-    at = np.repeat(np.arange(group.num_rows) * _ROWS, part.per_slice) + part.row
-    used, place = np.unique(at, return_inverse=True)
-    width = np.zeros(group.num_rows, np.int64)
-    np.maximum.at(width, used // _ROWS, used % _ROWS + 1)
-    offsets = pa.array(np.append(0, np.cumsum(width)), pa.int32())
-    target = (np.cumsum(width) - width)[used // _ROWS] + used % _ROWS
-
-    def sums(values: np.ndarray, kind: pa.DataType) -> pa.Array:
-        out = np.zeros(int(width.sum()))
-        out[target] = np.bincount(place, values)
-        return pa.ListArray.from_arrays(offsets, pa.array(out).cast(kind))
-
-    m = group.num_rows
-    out = pa.table([group["slice"], pa.nulls(m, pa.list_(pa.int64())), pa.nulls(m, pa.list_(pa.bool_())), pa.nulls(m, pa.list_(pa.int64())),
-                    sums(part.n_word > 0, pa.int64()), sums(base, pa.float64()), sums(np.log10(np.minimum(chance, 1)), pa.float64())], names=docs.schema.names)
-    return pa.concat_tables([docs, out])
-
-
-def _gather(group: pa.Table) -> pa.Table:
-    """The documents of a slice with their sums over all parts."""
-    docs = group.filter(group["ids"].is_valid())
-    ids, held, tokens = (docs[c].combine_chunks().flatten() for c in ("ids", "held", "tokens"))
-    parts = group.filter(group["known"].is_valid())
-    out = {}
-    for name in ("known", "base", "score"):
-        column = parts[name].combine_chunks()
-        sizes = pa.compute.list_value_length(column).to_numpy(zero_copy_only=False).astype(np.int64)
-        at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        out[name] = np.bincount(at, column.flatten().to_numpy(), len(ids))
-    return pa.table({"id": ids, "held_out": held, "n_tokens": tokens, "n_known": out["known"].astype(np.int64),
-                     "base_score": out["base"], "score": out["score"]})
+_SCORES = "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+
+
+def _score(batches: Iterator[pa.RecordBatch], corpus: Corpus, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            words, pairs, contexts, start = _occurrences(batch)
+            sums = lambda values: np.add.reduceat(values, start)
+            yield pa.RecordBatch.from_arrays([
+                batch["id"], batch["held_out"], pa.array(_sizes(batch, "words")), pa.array(sums((words > 0).astype(np.int64))),
+                pa.array(sums(np.log10((words + 1) / (corpus.total + corpus.words + 1)))),
+                pa.array(sums(np.log10(word_chances(words, pairs, contexts, corpus, weights))))],
+                ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -302,15 +223,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     is that of single words with one added to each count. Null counts as empty.
     Ids may repeat or be null.
     """
-    docs = docs.select("id", "text", "held_out")
-    counts = count_corpus(docs.where("NOT held_out"))
-    pairs = docs.where("NOT held_out").select("text").mapInArrow(partial(_pairs, counts=counts), _PAIRS)
-    cells = pairs.groupBy("part").applyInArrow(per_group(_ratios, counts=counts), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counted = with_counts(docs)
+    corpus = measure_corpus(counted)
+    cells = (counted.where("NOT held_out").select("words", "pairs").mapInArrow(partial(_cells, corpus=corpus), "cell long, n long")
+             .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
     weights = learn_weights(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(np.float64))
-    parts = docs.mapInArrow(partial(_occurrences, counts=counts), _OCCURRENCES).groupBy("part")
-    sums = parts.applyInArrow(per_group(_score_part, counts=counts, weights=weights), _SUMS)
-    rows = sums.groupBy("slice").applyInArrow(_gather, "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-    return rows.withColumn("train_tokens", F.lit(counts.total).cast("long"))
+    scores = counted.mapInArrow(partial(_score, corpus=corpus, weights=weights), _SCORES)
+    return scores.withColumn("train_tokens", F.lit(corpus.total).cast("long"))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
