@@ -128,7 +128,7 @@ def with_counts(docs: DataFrame) -> DataFrame:
     own = slices.applyInArrow(per_group(_own_counts, parts=size // PART_BYTES + 1), _OWN)
     counts = own.groupBy("part").applyInArrow(_all_counts, _ALL)
     path = new_work_dir(docs.sparkSession, "word_counts")
-    slices.cogroup(counts.groupBy("slice")).applyInArrow(_with_counts, _COUNTED).write.parquet(path)
+    slices.cogroup(counts.groupBy("slice")).applyInArrow(_with_counts, _COUNTED).write.parquet(path, compression="zstd")
     return in_small_batches(docs.sparkSession.read.parquet(path))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomart.llm.columns import lower_ascii, regex_spans, split_words
+from geomart.llm.columns import BLOCK, lower_ascii, regex_spans, split_words
 from geomart.sources.tables import read_table
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -132,13 +132,12 @@ def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
                       for i, (label, keyword, pattern, sure) in enumerate(signature_rules())])
     line = F.col("_line")
 
-    def word_at(char: Column) -> Column:
-        before = F.substring(line, F.lit(1), char)
-        return F.length(before) - F.length(F.replace(before, F.lit(" ")))
+    # Words are one blank apart, so the blanks before a place number its word.
+    blanks = lambda part: F.length(part) - F.length(F.replace(part, F.lit(" ")))
 
     def detect(rule: Column) -> Column:
-        return F.transform(regex_spans(line, rule["pattern"]), lambda s: F.struct(
-            word_at(s["start"]).alias("start"), (-word_at(s["stop"])).alias("last"), rule["rank"].alias("rank"),
+        return F.transform(regex_spans(line, rule["pattern"], measure=blanks), lambda s: F.struct(
+            s["start"].alias("start"), (-s["stop"]).alias("last"), rule["rank"].alias("rank"),
             rule["label"].alias("label"), rule["sure"].alias("sure")))
 
     none = F.array().cast("array<struct<start:int,last:int,rank:int,label:string,sure:double>>")
@@ -146,9 +145,21 @@ def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     docs = docs.withColumn("_all", F.when(line.isNotNull(), F.array_sort(F.flatten(F.transform(gated, detect)))).otherwise(none))
     docs = docs.withColumn("phrase_starts", F.transform(F.filter("_all", lambda d: d["rank"] < len(PHRASES)), lambda d: d["start"]))
     # In order of start, then longest, then rank: what ends no later than an
-    # earlier detection lies inside it.
-    outer = F.aggregate("_all", none, lambda kept, d: F.when(
-        F.coalesce(-F.try_element_at(kept, F.lit(-1))["last"], F.lit(-1)) >= -d["last"], kept).otherwise(F.concat(kept, F.array(d))))
+    # earlier detection lies inside it. Detections are taken in blocks, as each
+    # step copies the list of those kept so far.
+    reach = lambda kept, before: F.coalesce(-F.try_element_at(kept, F.lit(-1))["last"], before)
+
+    def keep_outer(state: Column, i: Column) -> Column:
+        block = F.slice(F.col("_all"), i, F.lit(BLOCK))
+        kept = F.aggregate(block, none, lambda kept, d: F.when(
+            reach(kept, state["reach"]) >= -d["last"], kept).otherwise(F.concat(kept, F.array(d))))
+        return F.struct(F.concat(state["kept"], F.array(kept)).alias("kept"),
+                        F.greatest(state["reach"], -F.array_min(F.transform(block, lambda d: d["last"]))).alias("reach"))
+
+    start = F.struct(F.array().cast("array<array<struct<start:int,last:int,rank:int,label:string,sure:double>>>").alias("kept"),
+                     F.lit(-1).alias("reach"))
+    outer = F.when(F.size("_all") == 0, none).otherwise(F.flatten(F.aggregate(
+        F.sequence(F.lit(1), F.size("_all"), F.lit(BLOCK)), start, keep_outer, lambda s: s["kept"])))
     return (docs.withColumn("licenses", F.transform(outer, lambda d: d.withField("last", -d["last"])))
             .withColumn("phrase_labels", F.array_sort(F.array_distinct(F.transform(
                 F.filter("_all", lambda d: d["rank"] < len(PHRASES)), lambda d: d["label"]))))
