@@ -371,3 +371,45 @@ FROM (SELECT a.load_seq AS load_seq_a, b.load_seq AS load_seq_b,
                * pow(sin(radians(b.geolocation_lng - a.geolocation_lng) / 2), 2) AS h
       FROM a, b)
 """
+
+
+HELD_BACK = 7  # zones ending in this digit are estimated as if they had no location
+
+
+def estimate_points(points: DataFrame, parties: DataFrame) -> DataFrame:
+    """A point for every zone of ``parties`` (``zone``, ``state``) that ``points``
+    (``zone``, ``state``, ``lat``, ``lng``) lacks, and, as a test, for those whose number
+    ends in 7, whose own rows are not used: ``(zip_code_prefix, is_test, lat, lng)``.
+
+    Zones with near numbers lie near each other. The estimate is the mean point of the
+    known zones that share all but the last two digits, else all but the last three, else
+    the state that most parties there name, else of all zones.
+    """
+    held = F.col("zone") % 10 == HELD_BACK
+    known = points.where(~held & F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    tests = points.where(held).select("zone", F.lit(True).alias("is_test"))
+    missing = parties.select("zone").distinct().join(points, "zone", "left_anti").select("zone", F.lit(False).alias("is_test"))
+    named = parties.where("zone IS NOT NULL").groupBy("zone", "state").agg(F.count(F.lit(1)).alias("n"))
+    states = named.groupBy("zone").agg(F.max_by("state", F.struct("n", "state")).alias("state"))
+    wanted = tests.union(missing.where("zone IS NOT NULL")).join(states, "zone", "left")
+    digits = lambda n: F.floor(F.col("zone") / 10 ** n)
+    middle = F.struct(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
+    keys = {"hundred": digits(2), "thousand": digits(3), "state": F.col("state")}
+    for name, key in keys.items():
+        near = known.groupBy(key.alias(name)).agg(middle.alias(f"by_{name}"))
+        wanted = wanted.withColumn(name, key).join(near, name, "left")
+    everywhere = known.agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng")).first()
+    last = F.struct(*[F.lit(everywhere[c]).cast("double").alias(c) for c in ("lat", "lng")])
+    point = F.coalesce(*[F.col(f"by_{name}") for name in keys], last)
+    return wanted.select(F.col("zone").alias("zip_code_prefix"), "is_test", point["lat"].alias("lat"), point["lng"].alias("lng"))
+
+
+def missing_zone_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimated point for every buyer or seller zone without a location row, so that
+    these parties and their orders need not be removed, and for held-back known zones."""
+    points = geolocation_dedup(spark, data_dir).select(
+        F.col("geolocation_zip_code_prefix").alias("zone"), F.col("geolocation_state").alias("state"),
+        F.col("geolocation_lat").alias("lat"), F.col("geolocation_lng").alias("lng"))
+    party = lambda table, kind: read_table(spark, data_dir, table).select(
+        F.col(f"{kind}_zip_code_prefix").alias("zone"), F.col(f"{kind}_state").alias("state"))
+    return estimate_points(points, party("customers", "customer").union(party("sellers", "seller")))

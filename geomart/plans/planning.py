@@ -150,3 +150,37 @@ SELECT CAST(zoom AS INTEGER) AS zoom, CAST(floor(pow(2, zoom) * (lng + 180) / 36
        count(*) AS orders, CAST(sum(sold) AS DECIMAL(29, 2)) AS revenue
 FROM points, range(13) z(zoom) GROUP BY ALL
 """
+
+
+MATURE = 60  # days after which nearly every order has arrived
+PROMISE_DAYS = 90
+
+
+def promise_days(orders: DataFrame, share: float = 0.9, least: int = 200) -> DataFrame:
+    """``(order_id, promised_days)`` for the orders of the last 90 days, learned from
+    those before: within how many days ``share`` of them arrived.
+
+    ``orders`` has ``order_id``, ``customer_state``, ``purchased``, ``estimated`` and
+    ``delivered``. A buyer's state counts by itself if it has ``least`` deliveries. Only
+    orders old enough to have arrived by the first of those days are used, as slow ones
+    are still missing among younger ones. Without any, the estimate stands.
+    """
+    last = orders.agg(F.max("purchased")).first()[0]
+    cut = F.date_sub(F.lit(last).cast("date"), PROMISE_DAYS - 1)  # the first day to promise for
+    known = orders.where((F.col("purchased") < F.date_sub(cut, MATURE)) & (F.col("delivered") < cut))
+    days = F.percentile_approx(F.datediff("delivered", "purchased"), share, 10_000)
+    levels = known.rollup("customer_state").agg(days.alias("days"), F.count(F.lit(1)).alias("n"), F.grouping("customer_state").alias("whole"))
+    everywhere = levels.where("whole = 1").first()
+    states = levels.where((F.col("whole") == 0) & (F.col("n") >= least)).select("customer_state", "days")
+    found = F.coalesce("days", F.lit(everywhere["days"] if everywhere else None).cast("int"), F.datediff("estimated", "purchased"))
+    return orders.where(F.col("purchased") >= cut).join(states, "customer_state", "left").select(
+        "order_id", F.greatest(found, F.lit(0)).cast("int").alias("promised_days"))
+
+
+def delivery_promises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days to promise a buyer at purchase so that nine in ten orders arrive in time, for
+    the orders of the last 90 days."""
+    m = cleaned_model(spark, data_dir).tables
+    orders = m["order_headers"].join(m["customers"].select("customer_id", "customer_state"), "customer_id", "left")
+    return promise_days(orders.select("order_id", "customer_state", *[F.to_date(c).alias(name) for name, c in (
+        ("purchased", "order_purchase_timestamp"), ("estimated", "order_estimated_delivery_date"), ("delivered", "order_delivered_customer_date"))]))
