@@ -24,14 +24,16 @@ def _renamed(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops texts in no language: null ones and those without a letter. A
+    """Drops texts in no language (null ones and those without a letter) and texts
+    that are mainly in another language than the one they are filed under. A
     missing language is filled in, or stays null if no document names one to
     learn from."""
     written = docs.where(F.col("text").rlike(r"\p{L}"))
     written, names = _renamed(written)
     found = languages.identify(written, languages.learn(docs), names["text"], keep=tuple(written.columns))
     named = F.nullif("lang_pred", F.lit(languages.UNKNOWN))
-    return found.withColumn(names["lang"], F.coalesce(names["lang"], named)).select(*written.columns).toDF(*docs.columns)
+    found = found.withColumn(names["lang"], F.coalesce(names["lang"], named))
+    return found.where(F.col(names["lang"]).eqNullSafe(named)).select(*written.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -33,6 +33,15 @@ def test_documents_stay_when_none_names_its_language(spark):
     assert sorted(map(tuple, kept)) == rows[:2]
 
 
+def test_texts_filed_under_another_language_are_dropped(spark):
+    english = "the cat and the dog were in the house with them when it began to rain over the hills"
+    german = "die Katze und der Hund waren mit ihnen im Haus, als es über den Hügeln zu regnen begann"
+    rows = [(i, t, lang) for i, (t, lang) in enumerate([(english, "en"), (german, "de")] * 5 + [(german, "en"), (german, None)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == [*rows[:10], (11, german, "de")]
+
+
 def test_a_copy_without_its_last_sixth_is_a_near_duplicate(spark):
     words = [f"w{i}" for i in range(600)]
     texts = [words[:300], words[:250], words[300:], words[300:545], words[:150] + words[450:]]
