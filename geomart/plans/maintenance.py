@@ -35,6 +35,7 @@ from geomart.sources.versions import latest, next_version, publish
 # What the cleaning decides about together: all rows with one value of this column.
 UNITS = {"geolocation": ZONE, "product_category_name_translation": "product_category_name", **ENTITY_KEYS,
          "order_items": "order_id", "order_payments": "order_id"}
+FEW_MARKS = 1_000_000  # hashes that are sent to every executor
 REFRESH_ORDER = sorted(MODEL_TABLES, key=["geolocation", "product_category_name_translation", "products", "sellers", "customers",
                                           "order_headers", "order_items", "order_payments", "order_reviews"].index)
 
@@ -49,6 +50,21 @@ def _saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _unseen(name: str, typed: DataFrame, received: DataFrame) -> DataFrame:
+    """The rows of a conformed table that are not among ``received``.
+
+    Locations are by far the longest table and hardly ever come twice, so their hashes are
+    compared first, and only rows whose hash was received are compared whole."""
+    if name != "geolocation":
+        return received_rows(typed, name).subtract(received)
+    marked, known = (rows.withColumn("_mark", F.xxhash64(*typed.columns)) for rows in (typed, received))
+    marks = _saved(marked.select("_mark").join(known.select("_mark"), "_mark", "left_semi").distinct())
+    if marks.count() > FEW_MARKS:
+        return typed.subtract(received)
+    of_marks = lambda rows, how: rows.join(F.broadcast(marks), "_mark", how).drop("_mark")
+    return of_marks(marked, "left_anti").unionByName(of_marks(marked, "left_semi").subtract(of_marks(known, "left_semi")))
+
+
 def refresh_model(spark: SparkSession, model_dir: str, extract: dict[str, DataFrame]) -> DataFrame:
     """Brings the model in ``model_dir`` up to date with raw tables that arrived since.
 
@@ -67,7 +83,7 @@ def refresh_model(spark: SparkSession, model_dir: str, extract: dict[str, DataFr
         unseen = {}
         for name in MODEL_TABLES:
             path = f"{folder}/received/{name}"
-            write_parquet(received_rows(typed[name], name).subtract(received[name]), path)
+            write_parquet(_unseen(name, typed[name], received[name]), path)
             unseen[name] = spark.read.parquet(path)
         news = {n: rows.count() for n, rows in unseen.items()}
         received = {n: received[n].unionByName(unseen[n]) for n in MODEL_TABLES}
@@ -91,9 +107,10 @@ def refresh_model(spark: SparkSession, model_dir: str, extract: dict[str, DataFr
                     summary.append((name, rows, 0, 0, rows))
                     continue
                 now = {n: read_model_table(spark, path, n, buckets) for n, path in tables.items()}
-                again = _of_keys(received[name], unit, keys)
-                kept = _saved(clean_table(name, again, now))
                 was = _saved(_of_keys(before[name], unit, keys))
+                # A zone's first row is the first of the kept one and the new ones, which are all touched.
+                again = was.unionByName(unseen[name]) if name == "geolocation" else _of_keys(received[name], unit, keys)
+                kept = _saved(clean_table(name, again, now))
                 tables[name] = f"{folder}/{name}"
                 write_model_table(_of_keys(before[name], unit, keys, "left_anti").unionByName(kept), tables[name], name, buckets)
                 added, removed = kept.subtract(was).count(), was.subtract(kept).count()

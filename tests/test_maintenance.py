@@ -60,6 +60,23 @@ def test_refresh_equals_full_cleaning(spark, which, small_dir, odd_dir, tmp_path
     assert not any(r.added or r.removed for r in again) and versions.latest(spark, model) == now
 
 
+def test_refresh_takes_only_kept_and_new_locations(spark, small_dir, tmp_path, monkeypatch):
+    """Rows that a zone's first row replaced are not cleaned again; known ones are not received again."""
+    tables, model = read_tables(spark, small_dir), str(tmp_path / "model")
+    geo = tables["geolocation"]
+    half, known = geo.agg(F.percentile_approx("load_seq", 0.5), F.min("load_seq")).first()
+    start = cleaning.publish_model(spark, {**tables, "geolocation": geo.where(F.col("load_seq") <= half)}, model)
+    zones = cleaning.read_published(spark, start)["geolocation"].count()
+    given, clean_table = {}, maintenance.clean_table
+    monkeypatch.setattr(maintenance, "clean_table", lambda name, rows, now: given.update({name: rows.count()}) or clean_table(name, rows, now))
+    new = geo.where(F.col("load_seq") > half)
+    again = new.unionByName(geo.where(F.col("load_seq") == known))
+    maintenance.refresh_model(spark, model, {**{n: rows.limit(0) for n, rows in tables.items()}, "geolocation": again})
+    assert new.count() < given["geolocation"] <= zones + new.count()
+    received = versions.latest(spark, model).info["received"]["geolocation"]
+    assert spark.read.parquet(*received).count() == geo.count()
+
+
 def test_failed_refresh_leaves_the_version_before(spark, small_dir, tmp_path, monkeypatch):
     model = str(tmp_path / "model")
     start = cleaning.publish_clean_model(spark, small_dir, model)
