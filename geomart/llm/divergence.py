@@ -5,10 +5,9 @@ Documents become sparse count vectors over it, whose sums per source are smoothe
 whole-number rates. Sources are compared by how far these rates lie apart, summed over
 the vocabulary, and each source's most typical terms stand out against its language.
 
-Terms carry their language, so that one count vectoriser serves all languages and
-counts documents for each of them apart. Its vocabulary passes through the driver;
-terms are therefore dealt into slices of bounded size, each with a vectoriser of its
-own. Texts are split once, whatever the number of slices.
+Vectors are summed where the texts are read, before it is known which terms enough
+documents contain. Only these sums are shuffled, by language and term, and the
+vocabulary is a table like any other: no term passes through the driver.
 
 Most terms are rare, so pairs of sources are never compared term by term: both
 sources' rates for absent terms give a base, to which only the terms that a source
@@ -17,15 +16,12 @@ has add their difference.
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,24 +30,20 @@ from geomart.llm.wordhash import slices, text_bytes
 from geomart.session import new_work_dir
 from geomart.sources.tables import read_table
 
-SLICE_TERMS = 1_000_000  # different terms in a slice, about; those in enough documents pass through the driver
-SHARES = 256  # one share of all terms tells how many there are
-MERGED = 4_000_000  # entries of count vectors added up at once in a task
+SLICE_TERMS = 1_000_000  # sums of usual terms that a task holds before it hands them on; fewer of long ones
+TERM_BYTES = 40  # of such a sum
 PAIRS = 1_000_000  # uses of one term by two sources compared at once
 FEW_SOURCES = 100_000  # sources whose totals are sent to every executor
 RATE = 1_000_000_000
-EVERY_TERM = 2 ** 31 - 1
 _LETTER = np.ones(256, bool)  # ASCII other than letters separates terms
 _LETTER[[*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_VALUE = np.random.RandomState(11).randint(1, 2 ** 40, 256)
 
 
-def _split(part: pa.RecordBatch, n_slices: int, only_first: bool = False) -> pa.RecordBatch:
-    """The terms of each text, one row per document and slice (all slices, or the
-    first), each term followed by a blank, which no term holds, and the language."""
-    data, at = text_bytes(part["text"])
+def _terms(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    """All terms of the texts in order, and the row of each."""
+    data, at = text_bytes(texts)
     letter = _LETTER[data]
     edge = np.ones(len(data) + 1, bool)  # where the character before can't belong to the same term
     edge[1:-1] = ~letter[:-1]
@@ -62,96 +54,55 @@ def _split(part: pa.RecordBatch, n_slices: int, only_first: bool = False) -> pa.
     stops = np.flatnonzero(letter & edge[1:]) + 1
     chars, place = _LOWER[data[letter]], np.concatenate([[0], np.cumsum(stops - starts)])
     terms = pa.StringArray.from_buffers(len(starts), pa.py_buffer(place.astype(np.int32)), pa.py_buffer(chars))
-    row = np.repeat(np.arange(part.num_rows), np.diff(np.searchsorted(starts, at)))
-    of = np.zeros(len(starts), np.int64)
-    if n_slices > 1 and len(starts):
-        first, last = place[:-1], place[1:] - 1
-        # Some of a term's characters and its length tell its slice.
-        of = _VALUE[chars[first]] + 3 * _VALUE[chars[last]] + 5 * _VALUE[chars[(first + last) // 2]] + 7 * _VALUE[chars[np.minimum(first + 1, last)]]
-        of = ((of + 11 * _VALUE[(last - first) & 255]) >> 8) % n_slices
-        order = np.flatnonzero(of == 0) if only_first else np.argsort(row * n_slices + of, kind="stable")
-        terms, row, of = terms.take(pa.array(order)), row[order], of[order]
-    terms = pc.binary_join_element_wise(terms, part["lang"].take(pa.array(row)), " ")
-    cuts = np.flatnonzero(np.diff(row * n_slices + of, prepend=-1))
-    lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(row)), pa.int32()), terms)
-    docs = pa.array(row[cuts])
-    return pa.RecordBatch.from_arrays([part["lang"].take(docs), part["source"].take(docs), pa.array(of[cuts]), lists], ["lang", "source", "slice", "terms"])
-
-
-def _split_all(batches: Iterator[pa.RecordBatch], n_slices: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            yield _split(part, n_slices)
-
+    return terms, np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, at)))
 
-def _some_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different terms of one of ``SHARES`` slices."""
-    for batch in batches:
-        for part in slices(batch, "text"):
-            yield pa.RecordBatch.from_arrays([_split(part, SHARES, only_first=True)["terms"].flatten().unique()], ["term"])
 
+def _summed(rows: pa.Table) -> pa.Table:
+    """One row per group and term."""
+    sums = rows.group_by(["group", "term"], use_threads=False).aggregate([("count", "sum"), ("documents", "sum")])
+    return pa.table({"group": sums["group"], "term": sums["term"], "count": sums["count_sum"], "documents": sums["documents_sum"]})
 
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of sparse vectors per language and source, over as many of them as fit."""
-    numbers, keys, totals = {}, [], []
 
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        found, back = np.unique(np.concatenate(keys), return_inverse=True)
-        return found, np.bincount(back, np.concatenate(totals), len(found))
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each source uses each term, and in how many documents: the sums of
+    its documents' count vectors, over as many of them as fit."""
+    numbers, sums = {}, []
 
-    def rows() -> pa.RecordBatch:
-        found, total = merged()
-        of, names = pa.array(found >> 32), list(numbers)
-        return pa.RecordBatch.from_arrays([pa.array([x[0] for x in names], pa.string()).take(of), pa.array([x[1] for x in names], pa.string()).take(of),
-                                           pa.array(found & 0xFFFFFFFF), pa.array(total.astype(np.int64))], ["lang", "source", "index", "count"])
+    def rows(found: pa.Table) -> Iterator[pa.RecordBatch]:
+        lang, source = (pa.array([x[k] for x in numbers], pa.string()) for k in (0, 1))
+        for part in (x for batch in found.to_batches() for x in slices(batch, "term", most_rows=50_000)):
+            yield pa.RecordBatch.from_arrays([lang.take(part["group"]), source.take(part["group"]), *part.columns[1:]], ["lang", "source", "term", "count", "documents"])
 
     for batch in batches:
-        indices = batch["vector"].field("indices")
-        group = np.array([numbers.setdefault(x, len(numbers)) for x in zip(batch["lang"].to_pylist(), batch["source"].to_pylist())], np.int64)
-        keys.append((np.repeat(group, pc.list_value_length(indices).to_numpy()) << 32) + indices.flatten().to_numpy())
-        totals.append(batch["vector"].field("values").flatten().to_numpy())
-        if sum(map(len, keys)) > MERGED:
-            found, total = merged()
-            if len(found) > MERGED // 2:
-                yield rows()
-                keys, totals = [], []
-            else:
-                keys, totals = [found], [total]
-    if keys:
-        yield rows()
-
-
-def term_counts(docs: DataFrame, least_documents: int = 3) -> tuple[DataFrame, dict[str, int]]:
+        for part in slices(batch, "text"):
+            group = np.array([numbers.setdefault(x, len(numbers)) for x in zip(part["lang"].to_pylist(), part["source"].to_pylist())], np.int64)
+            terms, row = _terms(part["text"])
+            terms = terms.dictionary_encode()
+            size = max(1, len(terms.dictionary))
+            entries, count = np.unique(row * size + terms.indices.to_numpy(), return_counts=True)  # of the documents' vectors
+            found = _summed(pa.table({"group": group[entries // size], "term": entries % size, "count": count, "documents": np.ones(len(entries), np.int64)}))
+            sums.append(found.set_column(1, "term", terms.dictionary.take(found["term"].combine_chunks())))
+            if sum(x.nbytes for x in sums) > SLICE_TERMS * TERM_BYTES:
+                sums = [_summed(pa.concat_tables(sums))]
+                if sums[0].nbytes > SLICE_TERMS * TERM_BYTES // 2:
+                    yield from rows(sums.pop())
+    if sums:
+        yield from rows(_summed(pa.concat_tables(sums)))
+
+
+def term_counts(docs: DataFrame, least_documents: int = 3) -> DataFrame:
     """``(id, lang, term, in_lang, uses)`` for each term that at least so many
     documents of a language contain: how often the language and each of its sources
-    (``source``, ``count``) use it; and the number of these terms for each language.
-    ``docs`` has the text columns ``text``, ``lang`` and ``source`` without nulls."""
-    spark = docs.sparkSession
-    docs = in_small_batches(docs).select("text", "lang", "source")
-    different = docs.mapInArrow(_some_terms, "term string").distinct().count() * SHARES
-    n_slices = max(1, math.ceil(different / SLICE_TERMS))
-    split, path = new_work_dir(spark, "source_terms"), new_work_dir(spark, "source_term_counts")
-    schema = "lang string, source string, slice long, terms array<string>"
-    docs.mapInArrow(partial(_split_all, n_slices=n_slices), schema).write.partitionBy("slice").parquet(split)
-    # A blank term, which no text has, keeps a slice's vocabulary from being empty.
-    blank = spark.createDataFrame([([" "],)] * least_documents, "terms array<string>")
-    counted, known = [], Counter()
-    for k in range(n_slices):
-        part = spark.read.schema(schema).parquet(split).where(F.col("slice") == k)
-        model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(least_documents), vocabSize=EVERY_TERM).fit(
-            part.select(F.array_distinct("terms").alias("terms")).unionByName(blank))
-        vocabulary = model.vocabulary
-        known.update(tagged.partition(" ")[2] for tagged in vocabulary if tagged != " ")
-        index = np.arange(len(vocabulary))
-        # Ids are data, not part of the query, so every slice runs the same compiled code.
-        vocabulary = spark.createDataFrame(pa.table({"index": index, "id": index + (k << 32), "tagged": vocabulary}))
-        sums = model.transform(part).select("lang", "source", "vector").mapInArrow(_summed, "lang string, source string, index long, count long")
-        by_source = sums.repartition("index").groupBy("index", "lang", "source").agg(F.sum("count").alias("count"))
-        by_term = by_source.groupBy("index", "lang").agg(F.sum("count").alias("in_lang"), F.collect_list(F.struct("source", "count")).alias("uses"))
-        counted.append(f"{path}/{k}")
-        (by_term.join(vocabulary, "index")
-         .select("id", "lang", F.substring_index("tagged", " ", 1).alias("term"), "in_lang", "uses").write.parquet(counted[-1]))
-    return spark.read.parquet(*counted), known
+    (``source``, ``count``) use it. ``docs`` has the text columns ``text``, ``lang``
+    and ``source`` without nulls."""
+    spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "source_term_counts")
+    sums = in_small_batches(docs).select("text", "lang", "source").mapInArrow(_counted, "lang string, source string, term string, count long, documents long")
+    # Terms come before languages, as Spark sorts by the first key's bytes before it compares whole keys.
+    by_source = sums.repartition("term", "lang").groupBy("term", "lang", "source").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+    by_term = by_source.groupBy("term", "lang").agg(F.sum("documents").alias("documents"), F.sum("count").alias("in_lang"), F.collect_list(F.struct("source", "count")).alias("uses"))
+    kept = by_term.where(F.col("documents") >= least_documents)
+    kept.select(F.monotonically_increasing_id().alias("id"), "lang", "term", "in_lang", "uses").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _rate(count: str | Column, total: str) -> Column:
@@ -222,10 +173,10 @@ def compare_sources(docs: DataFrame, most_terms: int = 200) -> DataFrame:
     and sources count as empty. Ranks start with the largest value; ties go by item.
     """
     docs = docs.select(*[F.coalesce(name, F.lit("")).alias(name) for name in ("text", "lang", "source")])
-    counts, known = term_counts(docs)
+    counts = term_counts(docs)
     uses = counts.select("id", "lang", "term", "in_lang", F.explode("uses").alias("use")).select("id", "lang", "term", "in_lang", "use.*")
     totals = uses.groupBy("lang", "source").agg(F.sum("count").alias("used"))
-    terms = docs.sparkSession.createDataFrame(list(known.items()), "lang string, terms long")
+    terms = counts.groupBy("lang").agg(F.count("*").alias("terms"))
     groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(terms, "lang", "left").fillna(0, ["used", "terms"])
     whole = Window.partitionBy("lang")  # one row per source
     groups = groups.withColumn("total", F.greatest(F.col("used") + F.col("terms"), F.lit(1))).withColumn("lang_total", F.sum("used").over(whole) + F.col("terms"))

@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from geomart.llm import divergence
@@ -56,3 +57,26 @@ def test_no_terms_and_no_rows(spark):
     rows = [("a b", "en", "x"), (None, "en", "y")]
     assert run(spark, rows) == plain(rows) == [("en", "x", "pair", "y", 0, 1), ("en", "y", "pair", "x", 0, 1)]
     assert run(spark, []) == []
+
+
+def test_terms_never_pass_through_the_driver(spark, monkeypatch):
+    df = spark.createDataFrame(ROWS, "text string, lang string, source string")
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("rows pass through the driver")
+
+    with monkeypatch.context() as m:
+        m.setattr(type(spark), "createDataFrame", refuse)
+        for name in ("collect", "toPandas", "toArrow", "toLocalIterator"):
+            m.setattr(type(df), name, refuse)
+        found = divergence.compare_sources(df)
+    assert sorted(tuple(r) for r in found.collect()) == plain(ROWS)
+
+
+def test_long_terms_are_handed_on_early(monkeypatch):
+    monkeypatch.setattr(divergence, "SLICE_TERMS", 100_000)
+    texts = [chr(0x4E00 + i) * 1_000_000 for i in range(8)]  # made up: each text is one term of 3 MB
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["zh"] * 8, "source": ["a"] * 8})
+    parts = list(divergence._counted(iter([batch])))
+    assert max(part.nbytes for part in parts) < 5_000_000
+    assert sorted(t for part in parts for t in part["term"].to_pylist()) == texts
